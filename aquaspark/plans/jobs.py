@@ -246,3 +246,66 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what each job returns, over views named like the tables."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+# ---------------------------------------------------------------- vocabulary
+
+from aquaspark.operators import spatial, vocabulary  # noqa: E402
+
+
+def select_characteristics(spark: SparkSession, base: str) -> DataFrame:
+    """Names of the requested groups with their vocabulary check; warns about invalid names."""
+    selected = vocabulary.select_characteristics(_crosswalk(spark, base), _vocab(spark, base), GROUPS)
+    vocabulary.warn_invalid(selected)
+    return selected
+
+
+def validate_characteristics(spark: SparkSession, base: str) -> DataFrame:
+    checked = vocabulary.validate_characteristics(_crosswalk(spark, base), _vocab(spark, base))
+    vocabulary.warn_invalid(checked, "crosswalk names")
+    return checked
+
+
+def similar_characteristics(spark: SparkSession, base: str) -> DataFrame:
+    return vocabulary.similar_characteristics(_crosswalk(spark, base), _vocab(spark, base), GROUPS)
+
+
+def ambiguous_crosswalk_names(spark: SparkSession, base: str) -> DataFrame:
+    return vocabulary.ambiguous_crosswalk_names(_crosswalk(spark, base))
+
+
+# ---------------------------------------------------------------- spatial
+
+
+def _vertices(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_table(spark, base, "aoi_vertices")
+
+
+def aoi_polygons(spark: SparkSession, base: str) -> DataFrame:
+    return spatial.aoi_polygons(_vertices(spark, base))
+
+
+def harmonize_datum(spark: SparkSession, base: str) -> DataFrame:
+    return spatial.harmonize_datum(_stations(spark, base)).select("site_id", "lon", "lat", "datum")
+
+
+def site_bbox(spark: SparkSession, base: str) -> DataFrame:
+    return spatial.site_bbox(_stations(spark, base))
+
+
+def assign_cells(spark: SparkSession, base: str) -> DataFrame:
+    return spatial.assign_cells(_stations(spark, base))
+
+
+def cells_in_aoi(spark: SparkSession, base: str) -> DataFrame:
+    return spatial.cells_in_aoi(spark, _vertices(spark, base), DEFAULT_REQUEST.aoi_id, 0.0)
+
+
+def sites_in_aoi(spark: SparkSession, base: str) -> DataFrame:
+    stations = _stations(spark, base).select("site_id", "lon", "lat", "datum")
+    return spatial.sites_in_aoi(stations, _vertices(spark, base), DEFAULT_REQUEST.aoi_id)
+
+
+def sites_near_aoi(spark: SparkSession, base: str) -> DataFrame:
+    stations = _stations(spark, base).select("site_id", "lon", "lat", "datum")
+    return spatial.sites_near_aoi(stations, _vertices(spark, base), DEFAULT_REQUEST.aoi_id, 5000.0)
