@@ -9,13 +9,20 @@ folder below the session's ``spark.checkpoint.dir`` and return what they wrote,
 from __future__ import annotations
 
 import logging
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaspark.operators import duplicates, harmonize as hz, profiles, units
+from aquaspark.operators import duplicates, harmonize as hz, profiles, spatial, units, vocabulary
 from aquaspark.plans.harmonize_phase import read_record_summary, record_summary, run_harmonize
+from aquaspark.plans.inputs import GROUPS, GROUPS_WITH_NITRATE, harmonized
+from aquaspark.plans.inputs import crosswalk as _crosswalk
+from aquaspark.plans.inputs import fetch_log as _fetch_log
+from aquaspark.plans.inputs import mapped as _mapped
+from aquaspark.plans.inputs import results as _results
+from aquaspark.plans.inputs import stations as _stations
+from aquaspark.plans.inputs import vertices as _vertices
+from aquaspark.plans.inputs import vocab as _vocab
 from aquaspark.plans.request import DEFAULT_REQUEST
 from aquaspark.schema import RESULT_COLUMNS
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
@@ -24,33 +31,6 @@ from aquaspark.sources.storage import write_summary_csv
 
 log = logging.getLogger(__name__)
 
-GROUPS = list(DEFAULT_REQUEST.groups)
-GROUPS_WITH_NITRATE = GROUPS + ["nitrate"]
-
-
-def _results(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "wq_results")
-
-
-def _stations(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "wq_stations")
-
-
-def _crosswalk(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "param_crosswalk")
-
-
-def _vocab(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "char_vocab")
-
-
-def _fetch_log(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "fetch_log")
-
-
-def _mapped(spark: SparkSession, base: str, groups: list[str]) -> DataFrame:
-    return hz.map_parameters(hz.format_columns(_results(spark, base)), _crosswalk(spark, base), groups)
-
 
 # ---------------------------------------------------------------- ingest and formatting
 
@@ -151,11 +131,6 @@ def harmonize_records(spark: SparkSession, base: str) -> DataFrame:
     return run.table
 
 
-def harmonized(spark: SparkSession, base: str) -> DataFrame:
-    """Lazy harmonized table, for jobs that build on it."""
-    return hz.harmonize(_results(spark, base), _crosswalk(spark, base), GROUPS)
-
-
 def harmonized_record_summary(spark: SparkSession, base: str) -> DataFrame:
     """Record summary of the harmonized table, saved as a CSV log."""
     summary = record_summary(harmonized(spark, base))
@@ -238,20 +213,8 @@ def load_characteristic_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return tables.load_vocabulary(_vocab(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL
-
-SQL_DIR = Path(__file__).with_name("sql")
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL stating what each job returns, over views named like the tables."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-
-
 # ---------------------------------------------------------------- vocabulary
 
-from aquaspark.operators import spatial, vocabulary  # noqa: E402
-
 
 def select_characteristics(spark: SparkSession, base: str) -> DataFrame:
     """Names of the requested groups with their vocabulary check; warns about invalid names."""
@@ -277,10 +240,6 @@ def ambiguous_crosswalk_names(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- spatial
 
 
-def _vertices(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "aoi_vertices")
-
-
 def aoi_polygons(spark: SparkSession, base: str) -> DataFrame:
     return spatial.aoi_polygons(_vertices(spark, base))
 
