@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLES = ["wq_results", "wq_stations", "fetch_log", "char_vocab", "param_crosswalk", "aoi_vertices"]
 
@@ -18,7 +20,9 @@ def duckdb_rows(sql: str, base: str) -> pd.DataFrame:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names)
 
 
 def _norm(v):
@@ -29,19 +33,23 @@ def _norm(v):
             return None
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return _norm(v.asDict())
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -58,7 +66,16 @@ def spark_rows(df) -> pd.DataFrame:
 
 
 def assert_same_rows(df, sql: str, base: str) -> None:
-    expected = duckdb_rows(sql, base)
+    """Rows of ``df`` equal the SQL's rows; when the SQL fails on its own guard, the job must
+    fail as well."""
+    try:
+        expected = duckdb_rows(sql, base)
+    except duckdb.Error as exc:
+        if "maps to several parameters" not in str(exc):
+            raise
+        with pytest.raises(Exception, match="maps to several parameters"):
+            df.collect()
+        return
     actual = spark_rows(df)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = rows_of(actual), rows_of(expected)
