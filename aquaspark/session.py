@@ -32,7 +32,7 @@ def build_session(master: str | None = None, app_name: str = "aquaspark", **conf
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``) where jobs write their outputs."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -49,3 +49,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/aquaspark/_checkpoints")
+
+
+def use_scratch_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    """For local runs and tests only: use ``folder`` as the shared root when the session has no
+    ``spark.checkpoint.dir`` of its own."""
+    if not spark.sparkContext.getConf().get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)

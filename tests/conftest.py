@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from aquaspark.session import RECOMMENDED_CONF
+from aquaspark.session import RECOMMENDED_CONF, use_scratch_checkpoint_dir
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -23,8 +23,7 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aquaspark-tests-"))
+    use_scratch_checkpoint_dir(session, tempfile.mkdtemp(prefix="aquaspark-tests-"))
     yield session
     session.stop()
 
