@@ -26,13 +26,35 @@ def extract_batches(results: DataFrame, plan: DataFrame, row_filter=None) -> Dat
     return src.join(pairs, ["site_id", "characteristic"]).select(*results.columns, "download_grp")
 
 
-def empty_batches(plan: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Planned batches that yielded no rows, with how many records the plan expected."""
+def batch_completeness(plan: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Per planned batch: expected and extracted records and a status, 'empty' when nothing came
+    back, 'short' or 'surplus' when counts differ, else 'complete'. Batches that are not
+    complete form the next plan; one failed batch does not hold up the others."""
     expected = plan.groupBy("download_grp").agg(
         F.count(F.lit(1)).alias("n_units"), F.sum("results_count").cast("long").alias("n_records_expected")
     )
-    got = extracted.select("download_grp").distinct()
-    return expected.join(got, "download_grp", "left_anti")
+    got = extracted.groupBy("download_grp").agg(F.count(F.lit(1)).alias("n_records_actual"))
+    joined = expected.join(got, "download_grp", "left").withColumn(
+        "n_records_actual", F.coalesce("n_records_actual", F.lit(0)).cast("long")
+    )
+    status = (
+        F.when(F.col("n_records_actual") == 0, F.lit("empty"))
+        .when(F.col("n_records_actual") < F.col("n_records_expected"), F.lit("short"))
+        .when(F.col("n_records_actual") > F.col("n_records_expected"), F.lit("surplus"))
+        .otherwise(F.lit("complete"))
+    )
+    return joined.withColumn("status", status)
+
+
+def empty_batches(plan: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Planned batches that yielded no rows, with how many records the plan expected."""
+    return batch_completeness(plan, extracted).where(F.col("status") == "empty").drop("n_records_actual", "status")
+
+
+def retry_plan(plan: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Plan rows of the batches that did not come back complete."""
+    redo = batch_completeness(plan, extracted).where(F.col("status") != "complete").select("download_grp")
+    return plan.join(redo, "download_grp", "left_semi")
 
 
 def extract_summary(extracted: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ from aquaspark.plans.request import Request
 
 
 def stream_stations(stations: DataFrame, request: Request) -> DataFrame:
-    """Stations whose site type equals the request's exactly (all stations when it is None)."""
-    if request.site_type is None:
-        return stations
-    return stations.where(F.col("site_type") == F.lit(request.site_type))
+    """Stations of the requested site type (exact text) that pass the request's optional station
+    filters (ids, box, watershed prefixes, states)."""
+    return stations.where(request.station_predicate())
 
 
 def request_filter(results: DataFrame, stations: DataFrame, names: list[str], request: Request) -> DataFrame:
@@ -112,9 +111,8 @@ def work_units(
     The pairs are generated by exploding the (configuration-sized) name list on each cell, and
     counts come from the request's rows placed in their station's cell, with no area clipping.
     """
-    units = cells.select("grid_id").distinct().withColumn(
-        "characteristic", F.explode(F.array(*[F.lit(n) for n in sorted(names)]))
-    ) if names else cells.select("grid_id", F.lit(None).cast("string").alias("characteristic")).limit(0)
+    name_array = F.array(*[F.lit(n) for n in sorted(names)]) if names else F.array().cast("array<string>")
+    units = cells.select("grid_id").distinct().withColumn("characteristic", F.explode(name_array))
     matched = results.where(request.result_predicate(all_names))
     located = stream_stations(stations, request).select(
         "site_id", spatial.cell_id("lon", "lat").alias("grid_id")

@@ -143,7 +143,10 @@ def run_extract(spark: SparkSession, base: str, out_dir: str, plan: DataFrame |
             spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out_dir}/plan"
         )
     records = write_batches(spark, extract_frame(spark, base, plan), f"{out_dir}/records")
-    empty = _write_read(spark, extract.empty_batches(plan, records), f"{out_dir}/empty_batches")
+    status = _write_read(spark, extract.batch_completeness(plan, records), f"{out_dir}/batch_status")
+    empty = _write_read(
+        spark, status.where("status = 'empty'").drop("n_records_actual", "status"), f"{out_dir}/empty_batches"
+    )
     n_empty = empty.count()
     if n_empty:
         log.warning("%d planned batches returned no records; see %s/empty_batches", n_empty, out_dir)
@@ -245,3 +248,11 @@ def end_to_end_request(spark: SparkSession, base: str) -> DataFrame:
 
 def read_inventory_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_summary_csv(spark, path, INVENTORY_SUMMARY_SCHEMA)
+
+
+def batch_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per planned batch of the default request: expected and extracted records and whether the
+    batch came back complete, empty, short or with a surplus; incomplete batches are retried."""
+    ensure_checkpoint_dir(spark)
+    run = run_extract(spark, base, new_output_dir(spark, "batch_completeness"))
+    return extract.batch_completeness(run.plan, run.records)

@@ -26,6 +26,32 @@ class Request:
     min_results: int = 1
     aoi_id: str = "aoi_piedmont"
     buffer_m: float = 0.0
+    # Optional station-side filters, the portal's documented alternatives to an area: exact site
+    # ids, a WGS84 box (xmin, ymin, xmax, ymax) on stored coordinates, watershed code prefixes and
+    # state codes. None means no filter.
+    site_ids: tuple[str, ...] | None = None
+    bbox: tuple[float, float, float, float] | None = None
+    huc8_prefixes: tuple[str, ...] | None = None
+    state_codes: tuple[str, ...] | None = None
+
+    def station_predicate(self) -> Column:
+        """Site type and the optional station filters, as one predicate on the station table."""
+        pred = F.lit(True)
+        if self.site_type is not None:
+            pred = pred & (F.col("site_type") == F.lit(self.site_type))
+        if self.site_ids is not None:
+            pred = pred & F.col("site_id").isin(list(self.site_ids))
+        if self.bbox is not None:
+            xmin, ymin, xmax, ymax = self.bbox
+            pred = pred & F.col("lon").between(xmin, xmax) & F.col("lat").between(ymin, ymax)
+        if self.huc8_prefixes is not None:
+            hit = F.lit(False)
+            for prefix in self.huc8_prefixes:
+                hit = hit | F.col("huc8").startswith(prefix)
+            pred = pred & hit
+        if self.state_codes is not None:
+            pred = pred & F.col("state_code").isin(list(self.state_codes))
+        return F.coalesce(pred, F.lit(False))
 
     def date_predicate(self, column: str = "start_date") -> Column:
         c = F.col(column)
