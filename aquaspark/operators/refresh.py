@@ -1,9 +1,10 @@
 """Incremental refresh: find the cell x characteristic units whose records changed between two
 snapshots, and recompute only those units of a per-unit output.
 
-A unit's content is the multiset of its rows. Each row is hashed (two independent 64-bit hashes
-of its JSON text, so nulls and column boundaries are part of the hash), and a unit is summarized
-by its row count and the sums of both hashes as exact decimals. Equal multisets always give equal
+A unit's content is the multiset of its rows. Each row is hashed twice with 64-bit xxHash over its
+columns in two orders, together with a mask of which columns are null (the hash alone skips
+nulls, so ``(null, 'a')`` and ``('a', null)`` would collide), and a unit is summarized by its row
+count and the sums of both hashes as exact decimals. Equal multisets always give equal
 summaries; different ones collide only with negligible probability. Only these per-unit
 summaries are shuffled, never the rows.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaspark.operators import spatial
@@ -30,11 +31,18 @@ def place_in_cells(results: DataFrame, stations: DataFrame) -> DataFrame:
     return results.join(cells, "site_id").select(*results.columns, "grid_id")
 
 
+def row_hashes(row_columns: list[str]):
+    """Two 64-bit hashes of a row (as exact decimals), sensitive to which columns are null."""
+    cols = [F.col(c) for c in row_columns]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    h1 = F.xxhash64(*cols, mask).cast("decimal(38,0)")
+    h2 = F.xxhash64(mask, *reversed(cols)).cast("decimal(38,0)")
+    return h1, h2
+
+
 def unit_fingerprints(placed: DataFrame, row_columns: list[str]) -> DataFrame:
     """Per unit: rows and two decimal sums of row hashes."""
-    text = F.to_json(F.struct(*[F.col(c) for c in row_columns]))
-    h1 = F.xxhash64(text).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.concat(F.lit("\u0001"), text)).cast("decimal(38,0)")
+    h1, h2 = row_hashes(row_columns)
     return placed.groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )
@@ -67,6 +75,28 @@ def changed_units(old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
+def changed_units_since(results: DataFrame, stations: DataFrame, in_old: Column) -> DataFrame:
+    """As :func:`changed_units` when the old snapshot is the rows of ``results`` matching
+    ``in_old`` (for example everything loaded before a cutoff): both snapshots are summarized in
+    one pass over the rows."""
+    columns = results.columns
+    placed = place_in_cells(results, stations).withColumn("__old", F.coalesce(in_old, F.lit(False)))
+    h1, h2 = row_hashes(columns)
+    placed = placed.withColumns({"__h1": h1, "__h2": h2})
+    old = F.col("__old")
+    sums = placed.groupBy(*UNIT_KEY).agg(
+        F.count_if(old).alias("n_old"), F.count(F.lit(1)).alias("n_new"),
+        F.sum(F.when(old, F.col("__h1"))).alias("o1"), F.sum(F.when(old, F.col("__h2"))).alias("o2"),
+        F.sum("__h1").alias("n1"), F.sum("__h2").alias("n2"),
+    )
+    status = (
+        F.when(F.col("n_old") == 0, F.lit("added"))
+        .when((F.col("o1") == F.col("n1")) & (F.col("o2") == F.col("n2")) & (F.col("n_old") == F.col("n_new")), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    return sums.select(*UNIT_KEY, status.alias("status"), F.col("n_old").cast("long"), F.col("n_new").cast("long"))
+
+
 def refresh_output(
     spark: SparkSession,
     output_path: str,

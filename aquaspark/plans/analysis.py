@@ -115,12 +115,16 @@ REFRESH_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 def refresh_changed_units(spark: SparkSession, base: str) -> DataFrame:
     """Units changed between the snapshot before 2024 and the full table, after refreshing a
-    per-unit summary built from the old snapshot so that it equals a rebuild from the new one."""
+    per-unit summary built from the old snapshot so that it equals a rebuild from the new one.
+
+    The new snapshot contains the old one, so no unit is removed here; :func:`refresh.changed_units`
+    handles two independent snapshots, removals included."""
     ensure_checkpoint_dir(spark)
     results = inputs.results(spark, base)
     stations = inputs.stations(spark, base)
-    old = results.where(F.col("loaded_at") < F.lit(REFRESH_CUTOFF))
-    changes = refresh.changed_units(old, results, stations).checkpoint()
+    in_old = F.col("loaded_at") < F.lit(REFRESH_CUTOFF)
+    old = results.where(in_old)
+    changes = refresh.changed_units_since(results, stations, in_old).checkpoint()
     out = new_output_dir(spark, "refresh_changed_units")
     refresh.write_unit_output(refresh.unit_summary(refresh.place_in_cells(old, stations)), f"{out}/unit_summary")
     refresh.refresh_output(

@@ -55,16 +55,17 @@ def run_harmonize(
     write_partitioned(harmonized, table_path, ["parameter"])
     table = read_partitioned(spark, table_path, schema, columns)
     n_input = results.count()
-    n_output = table.count()
+    # The record summary is one small pass over the written table; its total is the row count.
+    summary = record_summary(table).cache()
+    n_output = summary.agg(F.coalesce(F.sum("n_records"), F.lit(0))).first()[0]
     log.info("harmonization removed %d exact duplicate rows of %d", n_input - n_output, n_input)
     run = HarmonizeRun(table, table_path, n_input, n_output)
     spark.createDataFrame(
         [(n_input, n_output, n_input - n_output)], "n_input bigint, n_output bigint, n_removed bigint"
     ).coalesce(1).write.mode("overwrite").json(f"{out_dir}/dedup_count")
     if write_summary:
-        run.summary_path = write_summary_csv(
-            record_summary(table), f"{out_dir}/record_summary", ["parameter", "characteristic", "unit"]
-        )
+        run.summary_path = write_summary_csv(summary, f"{out_dir}/record_summary", ["parameter", "characteristic", "unit"])
+    summary.unpersist()
     return run
 
 

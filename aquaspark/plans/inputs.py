@@ -17,7 +17,7 @@ GROUPS_WITH_NITRATE = GROUPS + ["nitrate"]
 
 
 def results(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "wq_results")
+    return tables.spread_scan(tables.read_table(spark, base, "wq_results"))
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:

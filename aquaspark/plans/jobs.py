@@ -60,11 +60,18 @@ def flag_missing_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Exact deduplication of formatted, mapped rows; logs the number of rows removed."""
-    mapped = _mapped(spark, base, GROUPS)
-    report = hz.dedup_report(mapped).agg(F.sum("n_removed")).first()[0]
-    log.info("exact deduplication removes %s rows", report)
-    return hz.exact_dedup(mapped)
+    """Exact deduplication of formatted, mapped rows; logs the number of rows removed.
+
+    The deduplicated rows are checkpointed once, so the report (input rows minus rows left)
+    and the returned table come from the same computation.
+    """
+    ensure_checkpoint_dir(spark)
+    results = _results(spark, base)
+    mapped = hz.map_parameters(hz.format_columns(results), _crosswalk(spark, base), GROUPS)
+    deduped = hz.exact_dedup(mapped).checkpoint()
+    n_in, n_out = results.count(), deduped.count()
+    log.info("exact deduplication removed %d of %d rows", n_in - n_out, n_in)
+    return deduped
 
 
 def dedup_report(spark: SparkSession, base: str) -> DataFrame:

@@ -49,16 +49,18 @@ def merge_into(
     plus the updates (both with the bucket column) into the new rows of those buckets."""
     columns = updates.columns
     staged = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    if _exists(spark, path):
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.schema(
-            T.StructType(list(updates.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        ).parquet(path).where(F.col(BUCKET).isin(touched))
-        combined = current.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
-    else:
-        combined = staged
+    if not _exists(spark, path):
+        # A new table: nothing is read back, so no lineage needs cutting before the write.
+        reduce(staged).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    # The touched buckets are at most n_buckets small integers.
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.schema(
+        T.StructType(list(updates.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    ).parquet(path).where(F.col(BUCKET).isin(touched))
+    combined = current.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
     merged = reduce(combined).select(*columns, BUCKET).checkpoint()
     (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer input partitions than the cluster has cores.
+
+    A small file with one row group is read by one task, which then does all the per-row work
+    (parsing, flags, partial aggregation) alone. Large inputs already have at least as many
+    splits as cores and are returned unchanged, so this adds a shuffle only where it is cheap.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def results_schema(extra: Sequence[str] = ()) -> T.StructType:
     fields = [
         T.StructField(c, T.TimestampType() if c == "loaded_at" else T.StringType())
