@@ -12,8 +12,11 @@ one cell for one characteristic) and in parallel across groups.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,10 @@ from aquaspark.operators.inventory import SITE_COUNT_KEY
 MAX_SITES = 500
 MAX_RESULTS = 250_000
 
+# The packing function runs in Python workers, which need not have this package installed:
+# ship this module's code with the task instead of a reference to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def bad_site_ids(stations: DataFrame, pattern: str = WELL_FORMED_ID) -> DataFrame:
     """Distinct malformed site ids: ids that differ from their first match of ``pattern``."""

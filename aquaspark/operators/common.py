@@ -11,9 +11,15 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark."""
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark.
+
+    The check computes the (configuration-sized) table, so it is cached and the join reads it
+    from memory instead of computing it again.
+    """
     if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+        small = df.cache()
+        small.count()
+        return F.broadcast(small)
     return df
 
 

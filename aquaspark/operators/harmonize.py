@@ -74,19 +74,16 @@ def group_crosswalk(crosswalk: DataFrame, groups: list[str] | None) -> DataFrame
     return cw.groupBy("char_name").agg(F.array_sort(F.collect_set("parameter")).alias("parameters"))
 
 
-def map_parameters(
-    df: DataFrame,
-    crosswalk: DataFrame,
-    groups: list[str] | None = None,
-    name_column: str = "characteristic",
-) -> DataFrame:
-    """Add ``parameter`` by exact name; null when unmapped.
+def parameter_lookup(crosswalk: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """The crosswalk of the chosen groups, one row per name, ready to broadcast; build it once
+    and reuse it across micro-batches or jobs."""
+    return bounded_broadcast(group_crosswalk(crosswalk, groups)).withColumnRenamed("char_name", "__name")
 
-    Fails when a row's name is listed under two parameters of the chosen groups, since the
-    join would otherwise add rows.
-    """
-    names = bounded_broadcast(group_crosswalk(crosswalk, groups)).withColumnRenamed("char_name", "__name")
-    joined = df.join(names, df[name_column] == names["__name"], "left")
+
+def attach_parameters(df: DataFrame, lookup: DataFrame, name_column: str = "characteristic") -> DataFrame:
+    """Add ``parameter`` from a :func:`parameter_lookup` table; null when unmapped, and a failure
+    when a row's name is listed under two parameters."""
+    joined = df.join(lookup, df[name_column] == lookup["__name"], "left")
     parameter = (
         F.when(
             F.size("parameters") > 1,
@@ -101,6 +98,20 @@ def map_parameters(
     return joined.withColumn("parameter", parameter).drop("__name", "parameters")
 
 
+def map_parameters(
+    df: DataFrame,
+    crosswalk: DataFrame,
+    groups: list[str] | None = None,
+    name_column: str = "characteristic",
+) -> DataFrame:
+    """Add ``parameter`` by exact name; null when unmapped.
+
+    Fails when a row's name is listed under two parameters of the chosen groups, since the
+    join would otherwise add rows.
+    """
+    return attach_parameters(df, parameter_lookup(crosswalk, groups), name_column)
+
+
 def flag_missing_results(
     df: DataFrame, comment_phrases: list[str] | None = None, condition_phrase: str = NOT_REPORTED_PHRASE
 ) -> DataFrame:

@@ -120,7 +120,7 @@ def refresh_changed_units(spark: SparkSession, base: str) -> DataFrame:
     The new snapshot contains the old one, so no unit is removed here; :func:`refresh.changed_units`
     handles two independent snapshots, removals included."""
     ensure_checkpoint_dir(spark)
-    results = inputs.results(spark, base)
+    results = inputs.all_results(spark, base)
     stations = inputs.stations(spark, base)
     in_old = F.col("loaded_at") < F.lit(REFRESH_CUTOFF)
     old = results.where(in_old)

@@ -17,7 +17,14 @@ GROUPS_WITH_NITRATE = GROUPS + ["nitrate"]
 
 
 def results(spark: SparkSession, base: str) -> DataFrame:
-    return tables.spread_scan(tables.read_table(spark, base, "wq_results"))
+    """The results table as scanned; for jobs that filter first, so the scan prunes early."""
+    return tables.read_table(spark, base, "wq_results")
+
+
+def all_results(spark: SparkSession, base: str) -> DataFrame:
+    """The results table for jobs that parse every row: spread over all cores when the scan
+    yields fewer splits than that (see :func:`tables.spread_scan`)."""
+    return tables.spread_scan(results(spark, base))
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:
@@ -42,9 +49,9 @@ def vertices(spark: SparkSession, base: str) -> DataFrame:
 
 def mapped(spark: SparkSession, base: str, groups: list[str]) -> DataFrame:
     """Formatted results with their parameter."""
-    return hz.map_parameters(hz.format_columns(results(spark, base)), crosswalk(spark, base), groups)
+    return hz.map_parameters(hz.format_columns(all_results(spark, base)), crosswalk(spark, base), groups)
 
 
 def harmonized(spark: SparkSession, base: str) -> DataFrame:
     """The lazy harmonized table of all results (default groups)."""
-    return hz.harmonize(results(spark, base), crosswalk(spark, base), GROUPS)
+    return hz.harmonize(all_results(spark, base), crosswalk(spark, base), GROUPS)

@@ -19,7 +19,7 @@ from aquaspark.plans.inputs import GROUPS, GROUPS_WITH_NITRATE, harmonized
 from aquaspark.plans.inputs import crosswalk as _crosswalk
 from aquaspark.plans.inputs import fetch_log as _fetch_log
 from aquaspark.plans.inputs import mapped as _mapped
-from aquaspark.plans.inputs import results as _results
+from aquaspark.plans.inputs import all_results as _results
 from aquaspark.plans.inputs import stations as _stations
 from aquaspark.plans.inputs import vertices as _vertices
 from aquaspark.plans.inputs import vocab as _vocab

@@ -124,10 +124,10 @@ def harmonize_stream(
     so it always follows deduplication, as in the batch job.
     """
     spark = stream.sparkSession
-    groups = list(groups)
+    lookup = hz.parameter_lookup(crosswalk, list(groups))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mapped = hz.map_parameters(hz.format_columns(batch), crosswalk, groups)
+        mapped = hz.attach_parameters(hz.format_columns(batch), lookup)
         flagged = hz.flag_missing_results(mapped)
         merge_into(spark, target, flagged, ["result_id"], distinct_rows, n_buckets)
 
