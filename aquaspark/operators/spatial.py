@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aquaspark.functions import geo
-from aquaspark.operators.common import bounded_broadcast
 
 # ------------------------------------------------------------------ grid
 
@@ -167,61 +168,98 @@ def aoi_polygons(vertices: DataFrame) -> DataFrame:
     return grouped.select("aoi_id", "ring", closed.alias("vertices"), "n_points")
 
 
-def _ring_edges(vertices: Column) -> Column:
-    idx = F.sequence(F.lit(0), F.size(vertices) - 2)
-    return F.transform(idx, lambda i: geo.edge_struct(
-        geo.unit_vector(vertices[i]["lon"], vertices[i]["lat"]),
-        geo.unit_vector(vertices[i + 1]["lon"], vertices[i + 1]["lat"]),
-    ))
+# Area outlines are configuration: at most this many vertices are read into the driver to build
+# their shapes; larger inputs are refused.
+MAX_AREA_VERTICES = 200_000
 
+SHAPE_SCHEMA = T.StructType([
+    T.StructField("aoi_id", T.StringType()),
+    T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType()), T.StructField("cz", T.DoubleType()),
+    T.StructField("cap_rad", T.DoubleType()),
+    T.StructField("rings", T.ArrayType(T.ArrayType(T.StructType(
+        [T.StructField(f, T.DoubleType()) for f in ["ax", "ay", "az", "bx", "by", "bz", "nx", "ny", "nz"]]
+    )))),
+])
 
-def aoi_shapes(vertices: DataFrame) -> DataFrame:
-    """Per area: rings as edge arrays and a bounding cap (unit centre, angular radius)."""
-    rings = aoi_polygons(vertices)
-    outer = rings.where(F.col("ring") == 0)
-    pts = outer.select("aoi_id", F.explode("vertices").alias("v"))
-    u = geo.unit_vector(F.col("v.lon"), F.col("v.lat"))
-    centre = pts.groupBy("aoi_id").agg(F.sum(u[0]).alias("sx"), F.sum(u[1]).alias("sy"), F.sum(u[2]).alias("sz"))
-    n = F.sqrt(F.col("sx") ** 2 + F.col("sy") ** 2 + F.col("sz") ** 2)
-    centre = centre.select("aoi_id", (F.col("sx") / n).alias("cx"), (F.col("sy") / n).alias("cy"), (F.col("sz") / n).alias("cz"))
-    all_pts = rings.select("aoi_id", F.explode("vertices").alias("v")).join(centre, "aoi_id")
-    c = (F.col("cx"), F.col("cy"), F.col("cz"))
-    radius = all_pts.groupBy("aoi_id", "cx", "cy", "cz").agg(
-        F.max(geo.angle_between(geo.unit_vector(F.col("v.lon"), F.col("v.lat")), c)).alias("cap_rad")
-    )
-    edges = rings.groupBy("aoi_id").agg(
-        F.array_sort(F.collect_list(F.struct("ring", _ring_edges(F.col("vertices")).alias("edges")))).alias("__r")
-    )
-    return radius.join(edges, "aoi_id").select(
-        "aoi_id", "cx", "cy", "cz", "cap_rad",
-        F.transform("__r", lambda r: r["edges"]).alias("rings"),
-    )
 
+def _unit(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    lam, phi = np.radians(lon), np.radians(lat)
+    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=-1)
 
-def cap_cells(shapes: DataFrame, pad_rad: float = 0.0, dx: float = 2.0, dy: float = 2.0) -> DataFrame:
-    """(aoi_id, grid_id) for every grid cell overlapping the bounding box of an area's cap,
-    widened by ``pad_rad``. Bounded by the areas' size, not by the data."""
+
+def aoi_shapes(vertices: DataFrame, max_vertices: int = MAX_AREA_VERTICES) -> DataFrame:
+    """Per area: rings (outline first, then holes) as arrays of great-circle edges, and a bounding
+    cap (unit centre and angular radius) holding every vertex, hence every edge of an area smaller
+    than a hemisphere.
+
+    The vertex table is configuration with a checked size, so the shapes are built with numpy on
+    the driver and enter the plan as a small local table that joins broadcast.
+    """
+    rows = vertices.select("aoi_id", "ring", "seq", "lon", "lat").distinct().limit(max_vertices + 1).collect()
+    if len(rows) > max_vertices:
+        raise ValueError(f"more than {max_vertices} area vertices; areas are configuration-sized")
+    by_ring: dict[tuple[str, int], list] = {}
+    for r in rows:
+        by_ring.setdefault((r["aoi_id"], r["ring"]), []).append((r["seq"], r["lon"], r["lat"]))
+    shapes = []
+    for aoi_id in sorted({k[0] for k in by_ring}):
+        rings, points = [], []
+        for ring in sorted(k[1] for k in by_ring if k[0] == aoi_id):
+            pts = sorted(by_ring[(aoi_id, ring)])
+            lonlat = np.array([(p[1], p[2]) for p in pts], dtype=float)
+            if len(lonlat) and not np.array_equal(lonlat[0], lonlat[-1]):
+                lonlat = np.vstack([lonlat, lonlat[:1]])
+            u = _unit(lonlat[:, 0], lonlat[:, 1])
+            a, b = u[:-1], u[1:]
+            n = np.cross(a, b)
+            rings.append([tuple(float(x) for x in np.concatenate([a[i], b[i], n[i]])) for i in range(len(a))])
+            points.append(u)
+        outline = points[0] if points else np.zeros((0, 3))
+        centre = outline.sum(axis=0)
+        norm = float(np.linalg.norm(centre))
+        if norm == 0.0:
+            continue
+        centre = centre / norm
+        every = np.vstack(points)
+        cap = float(np.max(np.arctan2(np.linalg.norm(np.cross(every, centre), axis=1), every @ centre)))
+        shapes.append((aoi_id, float(centre[0]), float(centre[1]), float(centre[2]), cap, rings))
+    return vertices.sparkSession.createDataFrame(shapes, SHAPE_SCHEMA)
+
+
+def cap_cells(shapes: DataFrame, pad_rad: float = 0.0, dx: float = 2.0, dy: float = 2.0) -> list[tuple[str, int, int]]:
+    """(aoi_id, i, j) of every grid cell overlapping the bounding box of an area's cap widened
+    by ``pad_rad``; i counts columns from -180, j rows from -90. Computed from the small shape
+    table, so the result is bounded by the areas' size, not by the data."""
     nx, ny = _check_grid(dx, dy)
-    r = F.col("cap_rad") + F.lit(pad_rad)
-    lat_c = F.degrees(F.asin(F.col("cz")))
-    lon_c = F.degrees(F.atan2(F.col("cy"), F.col("cx")))
-    lat_lo = F.greatest(lat_c - F.degrees(r), F.lit(-90.0))
-    lat_hi = F.least(lat_c + F.degrees(r), F.lit(90.0))
-    polar = (lat_c + F.degrees(r) >= 90.0) | (lat_c - F.degrees(r) <= -90.0) | (r >= F.lit(math.pi / 2))
-    dlon = F.degrees(F.asin(F.least(F.sin(r) / F.cos(F.radians(lat_c)), F.lit(1.0))))
-    lon_lo = F.when(polar, F.lit(-180.0)).otherwise(lon_c - dlon)
-    lon_hi = F.when(polar, F.lit(180.0)).otherwise(lon_c + dlon)
-    i_lo = F.floor((lon_lo + F.lit(180.0)) / F.lit(float(dx))).cast("int")
-    i_hi = F.floor((lon_hi + F.lit(180.0)) / F.lit(float(dx))).cast("int")
-    j_lo = F.least(F.floor((lat_lo + F.lit(90.0)) / F.lit(float(dy))), F.lit(ny - 1)).cast("int")
-    j_hi = F.least(F.floor((lat_hi + F.lit(90.0)) / F.lit(float(dy))), F.lit(ny - 1)).cast("int")
-    cells = (
-        shapes.select("aoi_id", i_lo.alias("i_lo"), i_hi.alias("i_hi"), j_lo.alias("j_lo"), j_hi.alias("j_hi"))
-        .withColumn("i", F.explode(F.sequence("i_lo", "i_hi")))
-        .withColumn("j", F.explode(F.sequence("j_lo", "j_hi")))
-        .select("aoi_id", (F.col("j") * nx + F.pmod("i", F.lit(nx)) + 1).cast("long").cast("string").alias("grid_id"))
-    )
-    return cells.distinct()
+    out = set()
+    for row in shapes.select("aoi_id", "cx", "cy", "cz", "cap_rad").collect():
+        r = row["cap_rad"] + pad_rad
+        lat_c = math.degrees(math.asin(max(-1.0, min(1.0, row["cz"]))))
+        lon_c = math.degrees(math.atan2(row["cy"], row["cx"]))
+        lat_lo, lat_hi = max(lat_c - math.degrees(r), -90.0), min(lat_c + math.degrees(r), 90.0)
+        polar = lat_c + math.degrees(r) >= 90.0 or lat_c - math.degrees(r) <= -90.0 or r >= math.pi / 2
+        if polar:
+            lon_lo, lon_hi = -180.0, 180.0
+        else:
+            dlon = math.degrees(math.asin(min(math.sin(r) / math.cos(math.radians(lat_c)), 1.0)))
+            lon_lo, lon_hi = lon_c - dlon, lon_c + dlon
+        i_lo, i_hi = math.floor((lon_lo + 180.0) / dx), math.floor((lon_hi + 180.0) / dx)
+        j_lo = min(math.floor((lat_lo + 90.0) / dy), ny - 1)
+        j_hi = min(math.floor((lat_hi + 90.0) / dy), ny - 1)
+        for i in range(i_lo, i_hi + 1):
+            for j in range(j_lo, j_hi + 1):
+                out.add((row["aoi_id"], i % nx, j))
+    return sorted(out)
+
+
+def cap_cell_table(spark: SparkSession, cells: list[tuple[str, int, int]], dx: float = 2.0, dy: float = 2.0) -> DataFrame:
+    """The cap cells as a table of aoi_id, grid_id and the cell bounds."""
+    nx, _ = _check_grid(dx, dy)
+    rows = [
+        (a, str(j * nx + i + 1), -180.0 + i * dx, -90.0 + j * dy, -180.0 + (i + 1) * dx, min(-90.0 + (j + 1) * dy, 90.0))
+        for a, i, j in cells
+    ]
+    return spark.createDataFrame(rows, "aoi_id string, grid_id string, xmin double, ymin double, xmax double, ymax double")
 
 
 def _point(lon: str = "lon", lat: str = "lat") -> geo.Vec:
@@ -232,12 +270,14 @@ def stations_near_shapes(points: DataFrame, shapes: DataFrame, buffer_m: float =
     """Pairs of point rows and shapes whose cap (widened by the buffer) holds the point, with
     ``distance_m`` to the region (0 inside). Meets points and shapes on grid cells."""
     pad = buffer_m / geo.EARTH_RADIUS_M
-    cells = cap_cells(shapes, pad)
+    spark = points.sparkSession
+    cells = cap_cell_table(spark, cap_cells(shapes, pad)).select("aoi_id", F.col("grid_id").alias("__cell"))
     keyed = points.withColumn("__cell", cell_id("lon", "lat"))
-    shape_cells = bounded_broadcast(cells.join(shapes, "aoi_id").withColumnRenamed("grid_id", "__cell"))
+    # Both small tables are built on the driver from configuration, so their size is known:
+    # points meet the cells of each area's cap, then the area's shape, through broadcasts.
     p = _point()
     c = (F.col("cx"), F.col("cy"), F.col("cz"))
-    joined = keyed.join(shape_cells, "__cell").where(
+    joined = keyed.join(F.broadcast(cells), "__cell").join(F.broadcast(shapes), "aoi_id").where(
         geo.dot(p, c) >= F.cos(F.least(F.col("cap_rad") + F.lit(pad), F.lit(math.pi)))
     )
     return joined.withColumn("distance_m", geo.distance_to_region_m(p, F.col("rings"))).drop(
@@ -288,9 +328,8 @@ def cells_in_aoi(
     verts = vertices if aoi_id is None else vertices.where(F.col("aoi_id") == F.lit(aoi_id))
     shapes = aoi_shapes(verts)
     pad = buffer_m / geo.EARTH_RADIUS_M + math.radians(max(dx, dy)) * 1.5
-    candidates = cap_cells(shapes, pad, dx, dy)
-    grid = global_grid(spark, dx, dy)
-    cells = grid.join(candidates, "grid_id").join(F.broadcast(shapes), "aoi_id")
+    candidates = cap_cell_table(spark, cap_cells(shapes, pad, dx, dy), dx, dy)
+    cells = candidates.join(F.broadcast(shapes), "aoi_id")
     corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
     cu = [geo.unit_vector(F.col(x), F.col(y)) for x, y in corners]
     cell_edges = F.array(*[geo.edge_struct(cu[k], cu[(k + 1) % 4]) for k in range(4)])
