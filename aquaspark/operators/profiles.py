@@ -51,9 +51,9 @@ def org_contribution(results: DataFrame) -> DataFrame:
         F.count_distinct("site_id").alias("n_sites"),
         F.count_distinct("characteristic").alias("n_characteristics"),
     )
-    # One row per organization, so the total is taken over a small table.
-    total = F.sum("n_records").over(Window.partitionBy())
-    return per_org.withColumn("share", F.col("n_records") / total)
+    # The table's row count is one number (read from Parquet footers for a plain scan).
+    total = results.count()
+    return per_org.withColumn("share", F.col("n_records") / F.lit(float(total) if total else None))
 
 
 def orphan_result_sites(results: DataFrame, stations: DataFrame) -> DataFrame:
@@ -67,22 +67,30 @@ def orphan_result_sites(results: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(results: DataFrame, late_days: int = 365) -> DataFrame:
-    """Days from sampling to arrival per organization and sample year."""
+    """Days from sampling to arrival per organization and sample year.
+
+    Lags are whole days in a range bounded by the calendar, so rows are first reduced to counts
+    per (organization, year, lag) with partial aggregation; the exact lower median, the late
+    count and the maximum come from those counts. No group's rows are ever held together.
+    """
     dated = results.select(
         "org_id", iso_date("start_date").alias("d"), utc_date("loaded_at").alias("load_date")
     ).where(F.col("d").isNotNull())
-    lag = F.datediff("load_date", "d")
-    return (
-        dated.withColumn("lag_days", lag)
-        .groupBy("org_id", F.year("d").alias("sample_year"))
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_if(F.col("lag_days") > late_days).alias("n_late"),
-            # Lower median: the smallest lag with at least half of the rows at or below it.
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_days)").cast("int").alias("median_lag_days"),
-            F.max("lag_days").cast("int").alias("max_lag_days"),
-        )
-    )
+    per_lag = dated.groupBy(
+        "org_id", F.year("d").alias("sample_year"), F.datediff("load_date", "d").alias("lag_days")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("org_id", "sample_year")
+    running = per_lag.withColumns({
+        "__cum": F.sum("n").over(group.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__total": F.sum("n").over(group),
+    })
+    # Lower median: the smallest lag with at least half of the group's rows at or below it.
+    return running.groupBy("org_id", "sample_year").agg(
+        F.sum("n").alias("n_records"),
+        F.coalesce(F.sum(F.when(F.col("lag_days") > F.lit(late_days), F.col("n"))), F.lit(0)).cast("long").alias("n_late"),
+        F.min(F.when(F.col("__cum") * 2 >= F.col("__total"), F.col("lag_days"))).cast("int").alias("median_lag_days"),
+        F.max("lag_days").cast("int").alias("max_lag_days"),
+    ).select("org_id", F.col("sample_year").cast("int"), F.col("n_records").cast("long"), "n_late", "median_lag_days", "max_lag_days")
 
 
 def station_quality_report(stations: DataFrame) -> DataFrame:

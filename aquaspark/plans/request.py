@@ -51,7 +51,9 @@ class Request:
             pred = pred & hit
         if self.state_codes is not None:
             pred = pred & F.col("state_code").isin(list(self.state_codes))
-        return F.coalesce(pred, F.lit(False))
+        # Used in where(): a null result drops the row like false, and the plain predicate can
+        # still be pushed to the Parquet scan.
+        return pred
 
     def date_predicate(self, column: str = "start_date") -> Column:
         c = F.col(column)
