@@ -1,11 +1,11 @@
-"""Text, number and date expressions for portal exports, whose columns all arrive as strings."""
+"""Text, number and date expressions for bulk result exports, whose columns all arrive as strings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values the portal writes for an empty cell.
+# Values bulk exports write for an empty cell.
 BLANK_MARKERS = ["", " ", "<Blank>"]
 
 # A plain decimal number, optionally signed, with an optional exponent. Anything else

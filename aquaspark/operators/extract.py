@@ -68,7 +68,7 @@ def reconcile(expected: DataFrame, actual: DataFrame, how: str = "full") -> Data
     """Expected minus extracted sites and records per characteristic, with a status.
 
     ``how="full"`` lists characteristics of either side (a missing side counts 0); ``"left"``
-    starts from the extracted side only, as the original check did.
+    starts from the extracted side only, so a characteristic missing from the extract is not listed.
     """
     e = expected.select(
         "characteristic", F.col("n_sites").alias("n_sites_expected"), F.col("n_records").alias("n_records_expected")

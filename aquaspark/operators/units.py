@@ -53,7 +53,7 @@ class ParameterRules:
 
     ``borrow_limit_unit`` reads the detection limit's unit when the result has none, and keeps
     that borrowed unit when no rule matches. ``unitless="erase"`` instead nulls the value of a
-    row that has a value but no unit (the behaviour of the original conductivity cleaner).
+    row that has a value but no unit (strict mode: a value whose unit is unknown is dropped).
     """
 
     parameter: str
@@ -78,7 +78,7 @@ CONDUCTIVITY_RULES = ParameterRules(
     borrow_limit_unit=True,
 )
 
-# The original conductivity cleaner: a value without a unit is erased.
+# Strict conductivity rules: a value without a unit is erased.
 CONDUCTIVITY_RULES_LITERAL = ParameterRules(
     "conductivity", CONDUCTIVITY_RULES.rules, borrow_limit_unit=False, unitless="erase"
 )
@@ -130,8 +130,7 @@ def apply_cleaners(
 ) -> DataFrame:
     """Run each parameter's cleaner on its rows; other rows pass through unchanged.
 
-    ``unregistered="error"`` fails on rows whose parameter has no cleaner, as the original
-    dispatch did.
+    ``unregistered="error"`` fails on rows whose parameter (null included) has no cleaner.
     """
     cleaners = DEFAULT_CLEANERS if cleaners is None else cleaners
     rule_sets = [c for c in cleaners.values() if isinstance(c, ParameterRules)]

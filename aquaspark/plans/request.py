@@ -26,7 +26,7 @@ class Request:
     min_results: int = 1
     aoi_id: str = "aoi_piedmont"
     buffer_m: float = 0.0
-    # Optional station-side filters, the portal's documented alternatives to an area: exact site
+    # Optional station-side filters, the usual alternatives to an area: exact site
     # ids, a WGS84 box (xmin, ymin, xmax, ymax) on stored coordinates, watershed code prefixes and
     # state codes. None means no filter.
     site_ids: tuple[str, ...] | None = None

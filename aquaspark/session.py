@@ -14,7 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Null and empty markers are handled explicitly; keep the session clock in UTC so that
-    # timestamps print the way the portal stores them.
+    # timestamps print as they are stored.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

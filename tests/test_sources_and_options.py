@@ -1,4 +1,4 @@
-"""Sources, request filters and the options that reproduce the original code's literal behaviour."""
+"""Sources, request filters and the strict options of the harmonization, datum and reconciliation steps."""
 
 from dataclasses import replace
 
