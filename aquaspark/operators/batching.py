@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions.text import WELL_FORMED_ID, is_bad_id
-from aquaspark.operators.common import with_global_position
+from aquaspark.operators.common import cut_lineage, with_global_position
 from aquaspark.operators.inventory import SITE_COUNT_KEY
 
 MAX_SITES = 500
@@ -90,7 +90,7 @@ def plan_batches(
     over all cells (0 when there is none). The label is ``<grid_id>_<number>``, the number
     zero-padded to the digit count of the largest number in the plan.
     """
-    flagged = site_counts.withColumn("__bad", is_bad_id("site_id", pattern)).checkpoint()
+    flagged = cut_lineage(site_counts.withColumn("__bad", is_bad_id("site_id", pattern)))
     good = flagged.where(~F.col("__bad")).drop("__bad")
     bad = flagged.where(F.col("__bad")).drop("__bad")
 
@@ -100,7 +100,7 @@ def plan_batches(
         "task_num",
         F.dense_rank().over(Window.partitionBy("grid_id").orderBy("characteristic", "bin")).cast("long"),
     )
-    good_plan = binned.join(numbered_bins, ["grid_id", "characteristic", "bin"]).drop("bin").checkpoint()
+    good_plan = cut_lineage(binned.join(numbered_bins, ["grid_id", "characteristic", "bin"]).drop("bin"))
     max_good = good_plan.agg(F.max("task_num")).first()[0] or 0
 
     ranked_bad = with_global_position(
@@ -109,9 +109,9 @@ def plan_batches(
     )
     bad_plan = ranked_bad.withColumn("task_num", F.col("__pos") + F.lit(int(max_good))).drop("__pos")
 
-    plan = good_plan.withColumn("pull_by_id", F.lit(True)).unionByName(
+    plan = cut_lineage(good_plan.withColumn("pull_by_id", F.lit(True)).unionByName(
         bad_plan.withColumn("pull_by_id", F.lit(False))
-    ).checkpoint()
+    ))
     largest = plan.agg(F.max("task_num")).first()[0] or 0
     width = len(str(int(largest)))
     label = F.concat(F.col("grid_id"), F.lit("_"), F.lpad(F.col("task_num").cast("string"), width, "0"))

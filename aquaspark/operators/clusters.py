@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.functions import geo
+from aquaspark.operators.common import cut_lineage
 from aquaspark.operators.spatial import harmonize_datum
 
 LINK_M = 10.0
@@ -33,10 +34,10 @@ def colocated_clusters(stations: DataFrame, link_m: float = LINK_M) -> DataFrame
     h = theta / math.sqrt(3.0) * (1.0 - 1e-9)
     pts = harmonize_datum(stations).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     x, y, z = geo.unit_vector(F.col("lon"), F.col("lat"))
-    located = pts.select(
+    located = cut_lineage(pts.select(
         "site_id", "org_id", "lon", "lat",
         x.alias("x"), y.alias("y"), z.alias("z"),
-    ).withColumns({"cx": _cube(F.col("x"), h), "cy": _cube(F.col("y"), h), "cz": _cube(F.col("z"), h)}).checkpoint()
+    ).withColumns({"cx": _cube(F.col("x"), h), "cy": _cube(F.col("y"), h), "cz": _cube(F.col("z"), h)}))
 
     cube_key = ["cx", "cy", "cz"]
     cubes = located.groupBy(*cube_key).agg(F.min("site_id").alias("label"))
@@ -63,17 +64,17 @@ def colocated_clusters(stations: DataFrame, link_m: float = LINK_M) -> DataFrame
     edges = linked.select(
         F.struct(*cube_key).alias("a"), F.struct(F.col("px").alias("cx"), F.col("py").alias("cy"), F.col("pz").alias("cz")).alias("b")
     ).distinct()
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    both = cut_lineage(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
 
-    labels = cubes.select(F.struct(*cube_key).alias("node"), "label").checkpoint()
+    labels = cut_lineage(cubes.select(F.struct(*cube_key).alias("node"), "label"))
     while True:
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("offer")
         )
-        updated = labels.join(offered, "node", "left").select(
+        updated = cut_lineage(labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("__changed"),
-        ).checkpoint()
+        ))
         if updated.where(F.col("__changed")).isEmpty():
             labels = updated.drop("__changed")
             break

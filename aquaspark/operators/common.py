@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aquaspark.session import ensure_checkpoint_dir
+
 # Configuration tables (crosswalk, vocabulary, areas, datum shifts) are broadcast only while they
 # stay under this many rows; beyond it the join falls back to a shuffle.
 MAX_BROADCAST_ROWS = 200_000
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint under the session's shared folder, so later
+    steps (and retries after a lost executor) start from the written data."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark.
 
@@ -61,9 +70,9 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     numbered rows are checkpointed first so both passes see the same partitioning.
     """
     ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
+    local = cut_lineage(ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order))
-    ).checkpoint()
+    ))
     sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__offset",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaspark.operators import spatial
-from aquaspark.operators.common import null_safe_join
+from aquaspark.operators.common import cut_lineage, null_safe_join
 
 UNIT_KEY = ["grid_id", "characteristic"]
 
@@ -124,7 +124,7 @@ def refresh_output(
         new_placed, dirty.where(F.col("status").isin("added", "changed")).select(*UNIT_KEY), UNIT_KEY, "left_semi"
     )
     fresh = compute(fresh_rows).withColumn("unit_hash", unit_bucket())
-    replacement = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
+    replacement = cut_lineage(kept.unionByName(fresh.select(*kept.columns)))
     emptied = sorted(set(dirty_buckets) - {r[0] for r in replacement.select("unit_hash").distinct().collect()})
     (
         replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

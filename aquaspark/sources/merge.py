@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aquaspark.session import ensure_checkpoint_dir
+
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
@@ -61,6 +63,7 @@ def merge_into(
         T.StructType(list(updates.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
     ).parquet(path).where(F.col(BUCKET).isin(touched))
     combined = current.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
+    ensure_checkpoint_dir(spark)
     merged = reduce(combined).select(*columns, BUCKET).checkpoint()
     (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -48,6 +48,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     return path
 
 
+def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> str:
+    """Write CSV with a header, one folder per value of ``partition_by`` (for example one per
+    download batch), keeping text exactly: no trimming, quotes doubled, no null marker."""
+    (
+        df.sortWithinPartitions(*partition_by).write.mode(mode).options(**_EXACT_CSV)
+        .partitionBy(*partition_by).csv(path)
+    )
+    return path
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
     """Read partitioned Parquet with an explicit schema, so digit-only partition values such as
     cell ids or watershed codes stay text, and restore the column order."""

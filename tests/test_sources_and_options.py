@@ -113,3 +113,16 @@ def test_map_parameters_fails_only_when_an_ambiguous_name_is_used(spark):
     with pytest.raises(Exception, match="several parameters"):
         hz.map_parameters(used, cw, ["a", "b"]).collect()
     assert [r["parameter"] for r in hz.map_parameters(unused, cw, ["a", "b"]).collect()] == ["a"]
+
+
+def test_per_batch_csv_keeps_text_exactly(spark, tmp_path):
+    from aquaspark.sources.storage import write_partitioned_csv
+
+    # Made-up batch rows with awkward text.
+    rows = [("g_1", " lead", 'q"x'), ("g_1", "trail ", "a,b"), ("g_2", "line\nbreak", None)]
+    df = spark.createDataFrame(rows, "download_grp string, site_id string, note string")
+    path = write_partitioned_csv(df, str(tmp_path / "batches"), ["download_grp"])
+    assert sorted(p.name for p in (tmp_path / "batches").iterdir() if p.is_dir()) == ["download_grp=g_1", "download_grp=g_2"]
+    back = spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).schema("site_id string, note string, download_grp string").csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted((s, n, g) for g, s, n in rows)
