@@ -1,9 +1,9 @@
 """Keyed merges into Parquet tables without a table format.
 
-A merged table is stored partitioned by ``bucket = pmod(xxhash64(key), n_buckets)``. A merge
-reads only the buckets its updates touch (partition pruning), reduces their rows together with
-the updates, cuts the lineage with a reliable checkpoint, and overwrites just those buckets with
-dynamic partition overwrite. Every reduction used here (latest version per key, distinct rows,
+A merged table is stored partitioned by ``bucket = pmod(xxhash64(key), n_buckets)``, optionally
+below the day the rows were loaded. A merge reads only the partitions its updates touch
+(partition pruning), reduces their rows together with the updates, cuts the lineage with a
+reliable checkpoint, and overwrites just those partitions with dynamic partition overwrite. Every reduction used here (latest version per key, distinct rows,
 replacement of a key's row) is idempotent and independent of arrival order, so replaying a batch
 after a failure, or merging the same deliveries again, leaves the table unchanged.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aquaspark.functions.text import utc_date
 from aquaspark.session import ensure_checkpoint_dir
 
 BUCKET = "bucket"
@@ -33,10 +34,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a merged table with its data schema (the bucket column is dropped)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).drop(BUCKET)
+# Optional coarse partition written above the bucket: the UTC period in which a row was loaded.
+# Rows that can only meet rows of the same load time (exact copies) stay within one period, so a
+# merge of recent deliveries reads and rewrites only the periods it touches.
+LOAD_PERIOD = "load_period"
+PERIODS = ("year", "month", "day", "hour")
+
+
+def load_period(period: str) -> Column:
+    """The UTC load period of a row as text, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col("loaded_at"))
+    if period == "hour":
+        return F.floor(seconds / F.lit(3600)).cast("string")
+    if period == "day":
+        return utc_date("loaded_at").cast("string")
+    if period == "month":
+        return F.date_format(utc_date("loaded_at"), "yyyy-MM")
+    if period == "year":
+        return F.year(utc_date("loaded_at")).cast("string")
+    raise ValueError(f"load period must be one of {PERIODS}")
+
+
+def period_for_rows(n_rows: int, rows_per_partition: int = 1_000_000, years: float = 6.0) -> str | None:
+    """The finest load period whose partitions hold about ``rows_per_partition`` rows or more
+    for ``n_rows`` rows spread over ``years``; None (buckets only) for small tables."""
+    for period, per_year in (("hour", 8766), ("day", 365.25), ("month", 12), ("year", 1)):
+        if n_rows / (years * per_year) >= rows_per_partition:
+            return period
+    return None
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, period: str | None = None) -> DataFrame:
+    """Read a merged table with its data schema (the partition columns are dropped)."""
+    parts = [T.StructField(LOAD_PERIOD, T.StringType())] if period else []
+    full = T.StructType(list(schema.fields) + parts + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(full).parquet(path).drop(BUCKET, LOAD_PERIOD)
 
 
 def merge_into(
@@ -46,28 +78,42 @@ def merge_into(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
     n_buckets: int = DEFAULT_BUCKETS,
+    period: str | None = None,
 ) -> None:
-    """Merge ``updates`` into the table at ``path``; ``reduce`` turns the touched buckets' rows
-    plus the updates (both with the bucket column) into the new rows of those buckets."""
+    """Merge ``updates`` into the table at ``path``; ``reduce`` turns the touched partitions' rows
+    plus the updates (both with the partition columns) into the new rows of those partitions.
+
+    ``period`` adds the load period above the bucket; use it only when rows that the reduction
+    combines always share their ``loaded_at`` (as exact copies do). A table keeps the layout it
+    was created with.
+    """
     columns = updates.columns
+    parts = ([LOAD_PERIOD] if period else []) + [BUCKET]
     staged = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
+    if period:
+        staged = staged.withColumn(LOAD_PERIOD, load_period(period))
     if not _exists(spark, path):
         # A new table: nothing is read back, so no lineage needs cutting before the write.
-        reduce(staged).select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        reduce(staged).select(*columns, *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
         return
-    # The touched buckets are at most n_buckets small integers.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    # The touched partitions are at most (load periods of the batch) x n_buckets small values.
+    touched = staged.select(*parts).distinct().collect()
     if not touched:
         return
-    current = spark.read.schema(
-        T.StructType(list(updates.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    ).parquet(path).where(F.col(BUCKET).isin(touched))
-    combined = current.select(*columns, BUCKET).unionByName(staged.select(*columns, BUCKET))
+    stored = T.StructType(
+        list(updates.schema.fields)
+        + ([T.StructField(LOAD_PERIOD, T.StringType())] if period else [])
+        + [T.StructField(BUCKET, T.IntegerType())]
+    )
+    current = spark.read.schema(stored).parquet(path)
+    for c in parts:
+        current = current.where(F.col(c).isin(sorted({r[c] for r in touched})))
+    combined = current.select(*columns, *parts).unionByName(staged.select(*columns, *parts))
     ensure_checkpoint_dir(spark)
-    merged = reduce(combined).select(*columns, BUCKET).checkpoint()
+    merged = reduce(combined).select(*columns, *parts).checkpoint()
     (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
+        .partitionBy(*parts).parquet(path)
     )
 
 
@@ -83,5 +129,6 @@ def latest_by(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFram
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Reduction keeping one copy of every distinct row."""
+    """Reduction keeping one copy of every distinct row (partition columns included, which are
+    functions of the row)."""
     return df.distinct()

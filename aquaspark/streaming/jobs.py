@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquaspark.plans import inputs
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.merge import read_merged
+from aquaspark.sources.merge import period_for_rows, read_merged
 from aquaspark.streaming import results as sr
 
 RESULTS_FILE = "wq_results.parquet"
@@ -43,9 +43,14 @@ def stream_arrival_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_harmonize_records(spark: SparkSession, base: str) -> DataFrame:
+    """The table's layout is chosen once from the size of the deliveries: load-period partitions
+    above the buckets once there are enough rows to fill them."""
     out = new_output_dir(spark, "stream_harmonize_records")
     stream = _stream(spark, base)
     crosswalk = inputs.crosswalk(spark, base)
-    sr.harmonize_stream(stream, crosswalk, f"{out}/table", f"{out}/checkpoint", inputs.GROUPS).awaitTermination()
+    period = period_for_rows(inputs.results(spark, base).count())
+    sr.harmonize_stream(
+        stream, crosswalk, f"{out}/table", f"{out}/checkpoint", inputs.GROUPS, period=period
+    ).awaitTermination()
     schema = sr.harmonized_schema(spark, stream.schema, crosswalk, inputs.GROUPS)
-    return sr.read_harmonized(spark, f"{out}/table", schema)
+    return sr.read_harmonized(spark, f"{out}/table", schema, period=period)

@@ -114,13 +114,14 @@ ARRIVAL_SCHEMA = T.StructType([
 
 def harmonize_stream(
     stream: DataFrame, crosswalk: DataFrame, target: str, checkpoint: str,
-    groups=("temperature", "conductivity"), n_buckets: int = DEFAULT_BUCKETS,
+    groups=("temperature", "conductivity"), n_buckets: int = DEFAULT_BUCKETS, period: str | None = None,
     available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the deduplicated, formatted, mapped and flagged rows current in ``target``.
 
-    Exact duplicates share their result_id, so they meet in one bucket and are removed across
-    micro-batches. Unit conversion is a projection applied on read (see :func:`read_harmonized`),
+    Exact duplicates share their result_id and load time, so they meet in one partition and are
+    removed across micro-batches. With a load ``period`` (see :func:`merge.period_for_rows`) a
+    micro-batch rewrites only the buckets of the load periods it holds, not the whole table. Unit conversion is a projection applied on read (see :func:`read_harmonized`),
     so it always follows deduplication, as in the batch job.
     """
     spark = stream.sparkSession
@@ -129,7 +130,7 @@ def harmonize_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         mapped = hz.attach_parameters(hz.format_columns(batch), lookup)
         flagged = hz.flag_missing_results(mapped)
-        merge_into(spark, target, flagged, ["result_id"], distinct_rows, n_buckets)
+        merge_into(spark, target, flagged, ["result_id"], distinct_rows, n_buckets, period)
 
     return _start(stream.writeStream.foreachBatch(merge).outputMode("append"), checkpoint, available_now, processing_time)
 
@@ -139,6 +140,8 @@ def harmonized_schema(spark: SparkSession, results_schema: T.StructType, crosswa
     return hz.flag_missing_results(hz.map_parameters(hz.format_columns(empty), crosswalk, list(groups))).schema
 
 
-def read_harmonized(spark: SparkSession, target: str, schema: T.StructType, cleaners=None) -> DataFrame:
+def read_harmonized(
+    spark: SparkSession, target: str, schema: T.StructType, cleaners=None, period: str | None = None
+) -> DataFrame:
     """The analysis table kept by :func:`harmonize_stream`, with units converted."""
-    return apply_cleaners(read_merged(spark, target, schema), cleaners)
+    return apply_cleaners(read_merged(spark, target, schema, period), cleaners)

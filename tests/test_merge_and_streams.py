@@ -89,11 +89,21 @@ def test_stream_harmonize_dedups_across_batches(spark, base, tmp_path):
     crosswalk = spark.read.parquet(f"{base}/param_crosswalk.parquet")
     target, ck = str(tmp_path / "h"), str(tmp_path / "h_ck")
     groups = ["temperature", "conductivity"]
-    sr.harmonize_stream(_stream(spark, src, schema), crosswalk, target, ck, groups, n_buckets=8).awaitTermination()
+    sr.harmonize_stream(_stream(spark, src, schema), crosswalk, target, ck, groups, n_buckets=8, period="year").awaitTermination()
     # a replay of every delivery after a lost checkpoint leaves the table unchanged
-    sr.harmonize_stream(_stream(spark, src, schema), crosswalk, target, str(tmp_path / "h_ck2"), groups, n_buckets=8).awaitTermination()
+    sr.harmonize_stream(
+        _stream(spark, src, schema), crosswalk, target, str(tmp_path / "h_ck2"), groups, n_buckets=8, period="year"
+    ).awaitTermination()
     hs = sr.harmonized_schema(spark, schema, crosswalk, groups)
-    same(sr.read_harmonized(spark, target, hs), reference_sql()["harmonize_records"], base)
+    same(sr.read_harmonized(spark, target, hs, period="year"), reference_sql()["harmonize_records"], base)
+
+
+def test_load_period_choice():
+    from aquaspark.sources.merge import period_for_rows
+
+    assert period_for_rows(300_000) is None
+    assert period_for_rows(100_000_000) == "month"
+    assert period_for_rows(100_000_000_000) == "hour"
 
 
 def test_refresh_equals_full_rebuild(spark, base, tmp_path):
