@@ -12,6 +12,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquaspark.operators import batching, extract, inventory, spatial, vocabulary
 from aquaspark.plans import inputs
@@ -40,6 +41,12 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_plan(spark: SparkSession, plan: DataFrame, path: str) -> DataFrame:
+    """Write a batch plan in label order (a sort of site-level rows, at the sink only)."""
+    ordered = plan.orderBy(F.col("download_grp"), F.col("characteristic"), F.col("site_id"))
+    return _write_read(spark, ordered, path)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -85,7 +92,7 @@ def plan_download_batches(spark: SparkSession, base: str) -> DataFrame:
     """The batch plan of the default request, written as a table."""
     ensure_checkpoint_dir(spark)
     plan = batching.plan_batches(inventory.site_counts(inventory_frame(spark, base)))
-    return _write_read(spark, plan, new_output_dir(spark, "plan_download_batches"))
+    return write_plan(spark, plan, new_output_dir(spark, "plan_download_batches"))
 
 
 def plan_diagnostics(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +146,7 @@ def run_extract(spark: SparkSession, base: str, out_dir: str, plan: DataFrame |
     empty; an empty batch does not stop the others."""
     ensure_checkpoint_dir(spark)
     if plan is None:
-        plan = _write_read(
+        plan = write_plan(
             spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out_dir}/plan"
         )
     records = write_batches(spark, extract_frame(spark, base, plan), f"{out_dir}/records")
@@ -172,7 +179,7 @@ def fetch_station_info(spark: SparkSession, base: str) -> DataFrame:
     """Station rows of every planned site, in groups of 500, with legacy alias columns."""
     ensure_checkpoint_dir(spark)
     out = new_output_dir(spark, "fetch_station_info")
-    plan = _write_read(
+    plan = write_plan(
         spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out}/plan"
     )
     info = extract.station_info(inputs.stations(spark, base), extract.planned_site_groups(plan))
@@ -185,7 +192,7 @@ def reconcile_extract(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "reconcile_extract")
     inv = _write_read(spark, inventory_frame(spark, base), f"{out}/inventory")
     expected = inventory.inventory_summary(inv)
-    run = run_extract(spark, base, out, _write_read(spark, batching.plan_batches(inventory.site_counts(inv)), f"{out}/plan"))
+    run = run_extract(spark, base, out, write_plan(spark, batching.plan_batches(inventory.site_counts(inv)), f"{out}/plan"))
     actual = extract.extract_summary(run.records)
     write_summary_csv(actual, f"{out}/extract_summary", ["characteristic"])
     reconciled = extract.reconcile(expected, actual)
@@ -225,7 +232,7 @@ def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUE
     expected = inventory.inventory_summary(inv)
     write_summary_csv(expected, f"{out}/inventory_summary", ["characteristic"])
 
-    plan = _write_read(spark, batching.plan_batches(inventory.site_counts(inv)), f"{out}/plan")
+    plan = write_plan(spark, batching.plan_batches(inventory.site_counts(inv)), f"{out}/plan")
     run = run_extract(spark, base, out, plan)
     stations = _write_read(
         spark, extract.station_info(inputs.stations(spark, base), extract.planned_site_groups(plan)), f"{out}/stations"
