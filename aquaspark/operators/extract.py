@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.operators.batching import site_groups
 from aquaspark.operators.common import null_safe_join
+from aquaspark.operators.spatial import cell_id, harmonize_datum
 from aquaspark.schema import STATION_ALIASES, STATION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -116,3 +117,42 @@ def station_info(stations: DataFrame, groups: DataFrame) -> DataFrame:
     joined = stations.join(groups, "site_id")
     aliases = [F.col(src).alias(alias) for alias, src in STATION_ALIASES]
     return joined.select(*aliases, *[c for c in STATION_COLUMNS], "site_group")
+
+
+def extract_by_box(
+    results: DataFrame, stations: DataFrame, plan: DataFrame, pad_deg: float = 0.005, row_filter=None
+) -> DataFrame:
+    """The box route for batches that cannot be requested by id (``pull_by_id`` false).
+
+    Each such batch is widened to the padded WGS84 box of its planned sites; stations whose
+    harmonized point lies in a batch's box are selected with a broadcast range join (one box per
+    batch, a plan-sized table), their records taken, and then only the planned (site_id,
+    characteristic) pairs are kept, as an id request would. Rows carry their batch label.
+
+    Boxes meet stations through an equi-join on the 2-degree cells each box overlaps, then the
+    exact box test, so no side needs to be small enough to broadcast.
+    """
+    by_box = plan.where(~F.col("pull_by_id"))
+    located = harmonize_datum(stations.select("site_id", "lon", "lat", "datum")).where(
+        F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    )
+    boxes = by_box.select("site_id", "download_grp").join(located, "site_id").groupBy("download_grp").agg(
+        (F.min("lon") - F.lit(pad_deg)).alias("xmin"), (F.min("lat") - F.lit(pad_deg)).alias("ymin"),
+        (F.max("lon") + F.lit(pad_deg)).alias("xmax"), (F.max("lat") + F.lit(pad_deg)).alias("ymax"),
+    )
+    def cells(lo: str, hi: str, offset: float, last: int):
+        first = F.floor((F.col(lo) + F.lit(offset)) / F.lit(2.0)).cast("int")
+        end = F.least(F.floor((F.col(hi) + F.lit(offset)) / F.lit(2.0)).cast("int"), F.lit(last))
+        return F.sequence(F.greatest(first, F.lit(0)), F.greatest(end, F.lit(0)))
+
+    keyed_boxes = boxes.withColumn("__i", F.explode(cells("xmin", "xmax", 180.0, 179))).withColumn(
+        "__j", F.explode(cells("ymin", "ymax", 90.0, 89))
+    ).withColumn("__cell", (F.col("__j") * 180 + F.col("__i") + 1).cast("long").cast("string"))
+    keyed_stations = located.withColumn("__cell", cell_id("lon", "lat"))
+    in_box = keyed_stations.join(keyed_boxes, "__cell").where(
+        F.col("lon").between(F.col("xmin"), F.col("xmax")) & F.col("lat").between(F.col("ymin"), F.col("ymax"))
+    ).select("site_id").distinct()
+    src = results if row_filter is None else results.where(row_filter)
+    candidates = src.join(in_box, "site_id", "left_semi")
+    pairs = by_box.select("site_id", "characteristic", "download_grp").distinct()
+    return candidates.join(pairs, ["site_id", "characteristic"]).select(*results.columns, "download_grp")

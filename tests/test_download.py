@@ -163,3 +163,22 @@ def test_inventory_summary_nulls_when_a_count_is_null(spark):
     inv = spark.createDataFrame([("a", "T", 3), ("b", "T", None), ("c", "C", 2)], "site_id string, characteristic string, result_count bigint")
     got = {r["characteristic"]: tuple(r)[1:] for r in inventory.inventory_summary(inv).collect()}
     assert got == {"T": (2, None), "C": (1, 2)}
+
+
+def test_box_route_equals_id_route_for_malformed_ids(spark):
+    # Made-up stations and results: two malformed ids near each other, one good id far away.
+    stations = spark.createDataFrame(
+        [("/a1", 10.0, 45.0, "WGS84"), ("b2 ", 10.001, 45.001, "WGS84"), ("C-3", 12.0, 40.0, "WGS84")],
+        "site_id string, lon double, lat double, datum string",
+    )
+    results = spark.createDataFrame(
+        [("r1", "/a1", "T"), ("r2", "b2 ", "T"), ("r3", "b2 ", "C"), ("r4", "C-3", "T"), ("r5", "/a1", "T")],
+        "result_id string, site_id string, characteristic string",
+    )
+    plan = spark.createDataFrame(
+        [("/a1", "T", "1_2", False), ("b2 ", "T", "1_3", False), ("C-3", "T", "9_1", True)],
+        "site_id string, characteristic string, download_grp string, pull_by_id boolean",
+    )
+    by_box = {tuple(r) for r in extract.extract_by_box(results, stations, plan).collect()}
+    by_id = {tuple(r) for r in extract.extract_batches(results, plan.where(~F.col("pull_by_id"))).collect()}
+    assert by_box == by_id == {("r1", "/a1", "T", "1_2"), ("r5", "/a1", "T", "1_2"), ("r2", "b2 ", "T", "1_3")}
