@@ -22,13 +22,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark.
 
-    The check computes the (configuration-sized) table, so it is cached and the join reads it
-    from memory instead of computing it again.
+    The check fetches at most ``max_rows + 1`` rows; when they all fit, those rows become a
+    local table in the plan, so the (configuration-sized) input is computed once and nothing is
+    left cached.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        small = df.cache()
-        small.count()
-        return F.broadcast(small)
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return df
 
 

@@ -124,7 +124,7 @@ def refresh_output(
         new_placed, dirty.where(F.col("status").isin("added", "changed")).select(*UNIT_KEY), UNIT_KEY, "left_semi"
     )
     fresh = compute(fresh_rows).withColumn("unit_hash", unit_bucket())
-    replacement = cut_lineage(kept.unionByName(fresh.select(*kept.columns)))
+    replacement = cut_lineage(kept.unionByName(fresh.select(*kept.columns)).repartition("unit_hash"))
     emptied = sorted(set(dirty_buckets) - {r[0] for r in replacement.select("unit_hash").distinct().collect()})
     (
         replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -145,7 +145,10 @@ def unit_bucket(n: int = UNIT_BUCKETS):
 
 def write_unit_output(output: DataFrame, path: str) -> None:
     """Write a per-unit output partitioned by its unit bucket."""
-    output.withColumn("unit_hash", unit_bucket()).write.mode("overwrite").partitionBy("unit_hash").parquet(path)
+    (
+        output.withColumn("unit_hash", unit_bucket()).repartition("unit_hash")
+        .write.mode("overwrite").partitionBy("unit_hash").parquet(path)
+    )
 
 
 def unit_summary(placed: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ def merge_into(
         staged = staged.withColumn(LOAD_PERIOD, load_period(period))
     if not _exists(spark, path):
         # A new table: nothing is read back, so no lineage needs cutting before the write.
-        reduce(staged).select(*columns, *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        # Clustering by the partition columns first lets the reduction reuse that shuffle, and
+        # each task then writes whole partitions (one file each) instead of a file per partition.
+        reduce(staged.repartition(*parts)).select(*columns, *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
         return
     # The touched partitions are at most (load periods of the batch) x n_buckets small values.
     touched = staged.select(*parts).distinct().collect()
@@ -110,7 +112,7 @@ def merge_into(
         current = current.where(F.col(c).isin(sorted({r[c] for r in touched})))
     combined = current.select(*columns, *parts).unionByName(staged.select(*columns, *parts))
     ensure_checkpoint_dir(spark)
-    merged = reduce(combined).select(*columns, *parts).checkpoint()
+    merged = reduce(combined.repartition(*parts)).select(*columns, *parts).checkpoint()
     (
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(path)
