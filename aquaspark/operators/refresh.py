@@ -136,7 +136,9 @@ def refresh_output(
         empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/unit_hash={b}")
 
 
-UNIT_BUCKETS = 256
+# The per-unit output holds one row per unit, so a few dozen buckets keep rewrites small
+# without scattering it over many tiny files.
+UNIT_BUCKETS = 64
 
 
 def unit_bucket(n: int = UNIT_BUCKETS):
