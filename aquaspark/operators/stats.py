@@ -8,11 +8,12 @@ to the station table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquaspark.functions.text import iso_date
 from aquaspark.operators import spatial
+from aquaspark.operators.common import cut_lineage, null_safe_join
 
 
 def usable(harmonized: DataFrame) -> DataFrame:
@@ -61,23 +62,60 @@ def daily_site_means(harmonized: DataFrame) -> DataFrame:
     ).agg(*_value_stats())
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` (mean of the two middle values when the
+    count is even), without holding any group's values in one task.
+
+    Rows are reduced to counts per (group, value), range-partitioned on (group, value), and
+    ranked within each partition; each partition's per-group totals give the offsets of the
+    partitions after it. A value's rank range is then known, and the middle ranks are picked.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value)]
+    ranged = counts.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    local = cut_lineage(ranged.withColumn(
+        "__cum", F.sum("__n").over(
+            Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+    ))
+    per_part = local.groupBy("__pid", *keys).agg(F.sum("__n").alias("__ps"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "__pid", *keys,
+        F.coalesce(F.sum("__ps").over(before), F.lit(0)).alias("__off"),
+        F.sum("__ps").over(Window.partitionBy(*keys)).alias("__total"),
+    )
+    placed = null_safe_join(local, offsets, ["__pid", *keys])
+    last = F.col("__off") + F.col("__cum")
+    first = last - F.col("__n") + F.lit(1)
+    lower_rank = F.floor((F.col("__total") + F.lit(1)) / F.lit(2))
+    upper_rank = F.floor(F.col("__total") / F.lit(2)) + F.lit(1)
+    return placed.groupBy(*keys).agg(
+        F.max(F.when((first <= lower_rank) & (lower_rank <= last), F.col(value))).alias("__lo"),
+        F.max(F.when((first <= upper_rank) & (upper_rank <= last), F.col(value))).alias("__hi"),
+    ).select(*keys, ((F.col("__lo") + F.col("__hi")) / F.lit(2.0)).alias("median_value"))
+
+
 def monthly_cell_medians(harmonized: DataFrame, stations: DataFrame) -> DataFrame:
     """Monthly exact median per grid cell, parameter and unit, with the number of sites.
 
     Rows are placed in the cell of their station's stored coordinates; rows without a station
-    or a cell are left out. The median keeps one count per distinct value of the group.
+    or a cell are left out. Counts come from one aggregation and the median from
+    :func:`exact_median`, so a busy cell-month is never gathered into one task.
     """
     cells = stations.select("site_id", spatial.cell_id("lon", "lat").alias("grid_id")).where(
         F.col("grid_id").isNotNull()
     )
-    rows = usable(harmonized).select("site_id", "parameter", "unit", "value", "sample_date").join(cells, "site_id")
-    return rows.groupBy(
-        "grid_id", "parameter", "unit", F.trunc("sample_date", "month").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.median("value").alias("median_value"),
-        F.count_distinct("site_id").alias("n_sites"),
+    rows = (
+        usable(harmonized).select("site_id", "parameter", "unit", "value", "sample_date").join(cells, "site_id")
+        .withColumn("month", F.trunc("sample_date", "month"))
+    )
+    keys = ["grid_id", "parameter", "unit", "month"]
+    sizes = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_values"), F.count_distinct("site_id").alias("n_sites")
     )
+    medians = exact_median(rows, keys, "value")
+    return null_safe_join(sizes, medians, keys).select(*keys, "n_values", "median_value", "n_sites")
 
 
 def _descending_text_key(c: Column) -> Column:

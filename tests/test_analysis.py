@@ -194,3 +194,18 @@ def test_flag_missing_matches_phrases_in_any_case(spark):
         [(1.0, None, None, "Sample NOT ANALYZED"), (1.0, None, "Not Reported", None), (None, None, None, None),
          (1.0, None, None, "fine"), (None, 0.5, None, None)], schema)
     assert [r["flag_missing_result"] for r in hz.flag_missing_results(df).collect()] == [True, True, True, False, False]
+
+
+def test_exact_median_matches_numpy_on_skewed_groups(spark):
+    # Made-up values: one heavy group with repeats, an even-sized group, a null key, one value.
+    rng = np.random.default_rng(7)
+    rows = [("heavy", float(v)) for v in rng.integers(0, 50, 5000)]
+    rows += [("even", 1.0), ("even", 4.0), ("even", 2.0), ("even", 10.0)]
+    rows += [(None, 3.0), (None, 5.0), (None, 4.0), ("single", 9.5), ("single", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r["median_value"] for r in stats.exact_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        want[g] = float(np.median(vals))
+    assert got == pytest.approx(want)
