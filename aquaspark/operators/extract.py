@@ -47,19 +47,12 @@ def batch_completeness(plan: DataFrame, extracted: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
-def cluster_by_batch(extracted: DataFrame, plan: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
-    """Arrange extracted rows so that each task holds one batch, or one slice of an oversized
-    batch: a batch expected to hold more than ``rows_per_task`` records (a lone site above the
-    record cap) is split by a hash of its rows into that many slices. Written partitioned by
-    label, every batch then lands in one file per slice instead of one file per writing task.
-    """
-    slices = plan.groupBy("download_grp").agg(
-        F.greatest(F.ceil(F.sum("results_count") / F.lit(rows_per_task)), F.lit(1)).cast("long").alias("__slices")
-    )
-    sliced = extracted.join(slices, "download_grp", "left").withColumn(
-        "__slice", F.pmod(F.xxhash64(*[F.col(c) for c in extracted.columns]), F.coalesce("__slices", F.lit(1)))
-    )
-    return sliced.repartition("download_grp", "__slice").drop("__slices", "__slice")
+def cluster_by_batch(extracted: DataFrame) -> DataFrame:
+    """Arrange extracted rows so that each batch is written by few tasks: a rebalance on the
+    label, which adaptive execution splits where a batch is oversized (a lone site above the
+    record cap) and merges where batches are small. Written partitioned by label, every batch
+    then lands in a few files instead of one file per writing task."""
+    return extracted.hint("rebalance", "download_grp")
 
 
 def empty_batches(plan: DataFrame, extracted: DataFrame) -> DataFrame:

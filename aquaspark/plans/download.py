@@ -121,12 +121,12 @@ def work_units(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction
 
 
-def write_batches(spark: SparkSession, extracted: DataFrame, path: str, plan: DataFrame | None = None) -> DataFrame:
+def write_batches(spark: SparkSession, extracted: DataFrame, path: str) -> DataFrame:
     """Write extracted rows in one folder per batch label and read them back (labels as text).
 
-    With the plan, rows are first clustered by batch (oversized batches in slices), so each batch
-    is written as one file per slice."""
-    arranged = extracted if plan is None else extract.cluster_by_batch(extracted, plan).select(*extracted.columns)
+    Rows are first clustered by batch (oversized batches split by adaptive execution), so each
+    batch is written as a few files."""
+    arranged = extract.cluster_by_batch(extracted)
     write_partitioned(arranged, path, ["download_grp"])
     return read_partitioned(spark, path, extracted.schema, extracted.columns)
 
@@ -153,7 +153,7 @@ def run_extract(spark: SparkSession, base: str, out_dir: str, plan: DataFrame |
         plan = write_plan(
             spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out_dir}/plan"
         )
-    records = write_batches(spark, extract_frame(spark, base, plan), f"{out_dir}/records", plan)
+    records = write_batches(spark, extract_frame(spark, base, plan), f"{out_dir}/records")
     status = _write_read(spark, extract.batch_completeness(plan, records), f"{out_dir}/batch_status")
     empty = _write_read(
         spark, status.where("status = 'empty'").drop("n_records_actual", "status"), f"{out_dir}/empty_batches"

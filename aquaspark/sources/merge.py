@@ -94,9 +94,7 @@ def merge_into(
         staged = staged.withColumn(LOAD_PERIOD, load_period(period))
     if not _exists(spark, path):
         # A new table: nothing is read back, so no lineage needs cutting before the write.
-        # Clustering by the partition columns first lets the reduction reuse that shuffle, and
-        # each task then writes whole partitions (one file each) instead of a file per partition.
-        reduce(staged.repartition(*parts)).select(*columns, *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        _write_rebalanced(reduce(staged).select(*columns, *parts), parts, path, "overwrite")
         return
     # The touched partitions are at most (load periods of the batch) x n_buckets small values.
     touched = staged.select(*parts).distinct().collect()
@@ -112,11 +110,19 @@ def merge_into(
         current = current.where(F.col(c).isin(sorted({r[c] for r in touched})))
     combined = current.select(*columns, *parts).unionByName(staged.select(*columns, *parts))
     ensure_checkpoint_dir(spark)
-    merged = reduce(combined.repartition(*parts)).select(*columns, *parts).checkpoint()
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts).parquet(path)
-    )
+    merged = reduce(combined).select(*columns, *parts).checkpoint()
+    _write_rebalanced(merged, parts, path, "dynamic")
+
+
+def _write_rebalanced(df: DataFrame, parts: list[str], path: str, mode: str) -> None:
+    """Write partitioned by ``parts`` after a rebalance on them: the reduction has already run
+    (with map-side combining, so a hot key never reaches one task whole), and adaptive execution
+    now gathers each partition into few tasks, splitting only oversized ones, so every partition
+    is written as a few files rather than one file per writing task."""
+    writer = df.hint("rebalance", *parts).write.mode("overwrite")
+    if mode == "dynamic":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts).parquet(path)
 
 
 def latest_by(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
