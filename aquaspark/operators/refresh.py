@@ -5,8 +5,8 @@ A unit's content is the multiset of its rows. Each row is hashed twice with 64-b
 columns in two orders, together with a mask of which columns are null (the hash alone skips
 nulls, so ``(null, 'a')`` and ``('a', null)`` would collide), and a unit is summarized by its row
 count and the sums of both hashes as exact decimals. Equal multisets always give equal
-summaries; different ones collide only with negligible probability. Only these per-unit
-summaries are shuffled, never the rows.
+summaries; different ones collide only with negligible probability. Only per-site and
+per-unit summaries are shuffled, never the rows.
 """
 
 from __future__ import annotations
@@ -25,10 +25,7 @@ UNIT_KEY = ["grid_id", "characteristic"]
 def place_in_cells(results: DataFrame, stations: DataFrame) -> DataFrame:
     """Results with the grid cell of their station's stored coordinates; rows whose station is
     missing or has no cell are dropped."""
-    cells = stations.select("site_id", spatial.cell_id("lon", "lat").alias("grid_id")).where(
-        F.col("grid_id").isNotNull()
-    )
-    return results.join(cells, "site_id").select(*results.columns, "grid_id")
+    return results.join(_site_cells(stations), "site_id").select(*results.columns, "grid_id")
 
 
 def row_hashes(row_columns: list[str]):
@@ -40,22 +37,35 @@ def row_hashes(row_columns: list[str]):
     return h1, h2
 
 
-def unit_fingerprints(placed: DataFrame, row_columns: list[str]) -> DataFrame:
-    """Per unit: rows and two decimal sums of row hashes."""
+def _site_cells(stations: DataFrame) -> DataFrame:
+    return stations.select("site_id", spatial.cell_id("lon", "lat").alias("grid_id")).where(
+        F.col("grid_id").isNotNull()
+    )
+
+
+def unit_fingerprints(rows: DataFrame, stations: DataFrame, row_columns: list[str]) -> DataFrame:
+    """Per unit: rows and two decimal sums of row hashes.
+
+    The sums are additive, so rows are first reduced per (site_id, characteristic) with map-side
+    combining and only that small table meets the stations to find each site's cell.
+    """
     h1, h2 = row_hashes(row_columns)
-    return placed.groupBy(*UNIT_KEY).agg(
+    per_site = rows.groupBy("site_id", "characteristic").agg(
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )
+    return per_site.join(_site_cells(stations), "site_id").groupBy(*UNIT_KEY).agg(
+        F.sum("n").alias("n"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2")
+    )
 
 
 def changed_units(old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFrame:
     """Units present in either snapshot with status added, removed, changed or same, and the
     row counts of both sides (0 when absent)."""
     columns = old.columns
-    fo = unit_fingerprints(place_in_cells(old, stations), columns).select(
+    fo = unit_fingerprints(old, stations, columns).select(
         *UNIT_KEY, F.col("n").alias("n_old"), F.col("h1").alias("o1"), F.col("h2").alias("o2")
     )
-    fn = unit_fingerprints(place_in_cells(new, stations), columns).select(
+    fn = unit_fingerprints(new, stations, columns).select(
         *UNIT_KEY, F.col("n").alias("n_new"), F.col("h1").alias("n1"), F.col("h2").alias("n2")
     )
     joined = null_safe_join(fo, fn, UNIT_KEY, "full")
@@ -78,17 +88,17 @@ def changed_units(old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFr
 def changed_units_since(results: DataFrame, stations: DataFrame, in_old: Column) -> DataFrame:
     """As :func:`changed_units` when the old snapshot is the rows of ``results`` matching
     ``in_old`` (for example everything loaded before a cutoff): both snapshots are summarized in
-    one pass over the rows."""
-    columns = results.columns
-    placed = place_in_cells(results, stations).withColumn("__old", F.coalesce(in_old, F.lit(False)))
-    h1, h2 = row_hashes(columns)
-    placed = placed.withColumns({"__h1": h1, "__h2": h2})
-    old = F.col("__old")
-    sums = placed.groupBy(*UNIT_KEY).agg(
-        F.count_if(old).alias("n_old"), F.count(F.lit(1)).alias("n_new"),
-        F.sum(F.when(old, F.col("__h1"))).alias("o1"), F.sum(F.when(old, F.col("__h2"))).alias("o2"),
+    one pass over the rows, reduced per site and characteristic before meeting the stations."""
+    h1, h2 = row_hashes(results.columns)
+    old = F.coalesce(in_old, F.lit(False))
+    per_site = results.withColumns({"__old": old, "__h1": h1, "__h2": h2}).groupBy("site_id", "characteristic").agg(
+        F.count_if(F.col("__old")).alias("n_old"), F.count(F.lit(1)).alias("n_new"),
+        F.sum(F.when(F.col("__old"), F.col("__h1"))).alias("o1"), F.sum(F.when(F.col("__old"), F.col("__h2"))).alias("o2"),
         F.sum("__h1").alias("n1"), F.sum("__h2").alias("n2"),
     )
+    sums = per_site.join(_site_cells(stations), "site_id").groupBy(*UNIT_KEY).agg(
+        *[F.sum(c).alias(c) for c in ["n_old", "n_new", "o1", "o2", "n1", "n2"]]
+    )
     status = (
         F.when(F.col("n_old") == 0, F.lit("added"))
         .when((F.col("o1") == F.col("n1")) & (F.col("o2") == F.col("n2")) & (F.col("n_old") == F.col("n_new")), F.lit("same"))
