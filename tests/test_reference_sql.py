@@ -1,7 +1,5 @@
 """Each job with reference SQL returns the same rows as DuckDB over the same tables."""
 
-import os
-
 import pytest
 
 from aquaspark.plans.oracle import reference_sql
