@@ -223,3 +223,24 @@ def approx_distinct_sites(results: DataFrame, rsd: float = 0.01, exact_below: in
         .cast("long").alias("n_sites_approx"),
         "n_records",
     )
+
+
+def site_sampling_gaps(harmonized: DataFrame, min_gap_days: int = 365) -> DataFrame:
+    """Gaps between consecutive sampling days longer than ``min_gap_days``, per site and
+    parameter: where monitoring was interrupted.
+
+    Rows are first reduced to distinct (site, parameter, day) with map-side combining, so the
+    ordered window that finds each day's predecessor sees at most one row per calendar day, even
+    for a continuous monitor.
+    """
+    days = (
+        harmonized.withColumn("sample_date", iso_date("start_date"))
+        .where(F.col("parameter").isNotNull() & F.col("sample_date").isNotNull())
+        .select("site_id", "parameter", "sample_date").distinct()
+    )
+    previous = F.lag("sample_date").over(Window.partitionBy("site_id", "parameter").orderBy("sample_date"))
+    with_prev = days.withColumn("gap_start", previous)
+    return with_prev.where(F.col("gap_start").isNotNull()).select(
+        "site_id", "parameter", "gap_start", F.col("sample_date").alias("gap_end"),
+        F.datediff("sample_date", "gap_start").alias("gap_days"),
+    ).where(F.col("gap_days") > F.lit(int(min_gap_days)))

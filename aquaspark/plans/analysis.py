@@ -132,3 +132,8 @@ def refresh_changed_units(spark: SparkSession, base: str) -> DataFrame:
     )
     return changes
 
+
+
+def site_sampling_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Interruptions of more than a year between sampling days, per site and parameter."""
+    return stats.site_sampling_gaps(inputs.harmonized(spark, base))

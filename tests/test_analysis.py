@@ -209,3 +209,18 @@ def test_exact_median_matches_numpy_on_skewed_groups(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = float(np.median(vals))
     assert got == pytest.approx(want)
+
+
+def test_site_sampling_gaps_match_pandas(spark, base):
+    got = {tuple(r) for r in analysis.site_sampling_gaps(spark, base).collect()}
+    # rows need only a parameter and a valid date here, not a usable value
+    h = jobs.harmonized(spark, base).withColumn("d", F.try_to_date("start_date", "yyyy-MM-dd")).where(
+        F.col("parameter").isNotNull() & F.col("d").isNotNull() & F.col("start_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    ).select("site_id", "parameter", "d").distinct().toPandas()
+    want = set()
+    for (site, param), g in h.groupby(["site_id", "parameter"], dropna=False):
+        days = sorted(g.d)
+        for a, b in zip(days, days[1:]):
+            if (b - a).days > 365:
+                want.add((None if site != site else site, param, a, b, (b - a).days))
+    assert got == want and want
