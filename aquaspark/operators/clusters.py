@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.functions import geo
 from aquaspark.operators.common import cut_lineage
+from aquaspark.operators.components import connected_components
 from aquaspark.operators.spatial import harmonize_datum
 
 LINK_M = 10.0
@@ -64,21 +65,11 @@ def colocated_clusters(stations: DataFrame, link_m: float = LINK_M) -> DataFrame
     edges = linked.select(
         F.struct(*cube_key).alias("a"), F.struct(F.col("px").alias("cx"), F.col("py").alias("cy"), F.col("pz").alias("cz")).alias("b")
     ).distinct()
-    both = cut_lineage(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-
-    labels = cut_lineage(cubes.select(F.struct(*cube_key).alias("node"), "label"))
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = cut_lineage(labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("__changed"),
-        ))
-        if updated.where(F.col("__changed")).isEmpty():
-            labels = updated.drop("__changed")
-            break
-        labels = updated.drop("__changed")
+    hung = connected_components(edges).select("node", F.col("component").alias("head"))
+    cubes = cubes.select(F.struct(*cube_key).alias("node"), "label")
+    joined = cut_lineage(cubes.join(hung, "node", "left").withColumn("head", F.coalesce("head", "node")))
+    labels = joined.join(joined.groupBy("head").agg(F.min("label").alias("least")), "head").select(
+        "node", F.col("least").alias("label"))
 
     members = located.select("site_id", "org_id", F.struct(*cube_key).alias("node")).join(labels, "node")
     sizes = members.groupBy("label").agg(
