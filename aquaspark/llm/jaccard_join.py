@@ -7,8 +7,8 @@ that meet under every order are compared in full.
 Frequent shingles come last in every order, so that rare ones decide. Some texts consist of little but
 frequent shingles, and their prefixes reach into those. Such texts meet there as *shapes*: texts with
 the same frequent shingles and the same size have one shape, because they overlap alike with anything
-that shares no rare shingle with them. Thousands of texts around one common passage are then one node, and
-no pairs are made within the group.
+that shares no rare shingle with them. Shapes are first held against one leader each, which joins up large
+families of copies, and then only against shapes of other families. So no family is turned into pairs.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def frequent_shingles(documents: DataFrame, width: int = 5) -> np.ndarray:
 
 
 def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
-    """Each document's set size, set hash, and shape if its prefix reaches the frequent shingles."""
+    """Each document's set size and set hash; its shape and frequent shingles, if its prefix reaches those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,20 +89,21 @@ def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
             for _, shingles in shingle_sets(batch["text"], width):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, None, None, 0))
+                    rows.append((0, None, None, None))
                     continue
                 rare, frequent, first = prefixes.value.split(shingles)
                 reaches = len(rare) < first and len(frequent) > 0
-                rows.append((n, _digest(shingles), _digest(frequent, n) if reaches else None, len(frequent)))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "digest", "shape", "n_frequent"])
+                rows.append((n, _digest(shingles), _digest(frequent, n) if reaches else None, frequent.tobytes() if reaches else None))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else ((),) * 4, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "digest", "shape", "frequent"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest long, shape long, n_frequent long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest long, shape long, frequent binary")
 
 
 def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) -> DataFrame:
-    """Prefix entries, packed by order and range of hashes: shingle, text or shape, and set size on a log scale."""
+    """The rare shingles of all prefixes, packed by order and range of hashes, with set hash and size on a log scale."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,18 +111,14 @@ def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) ->
             for _, shingles in shingle_sets(batch["text"], width):
                 if not len(shingles):
                     continue
-                rare, frequent, first = prefixes.value.split(shingles)
-                own = [(rare, _digest(shingles), first)]
-                if len(rare) < first and len(frequent):
-                    own.append((frequent, _digest(frequent, len(shingles)), first - len(rare)))
+                rare, _, first = prefixes.value.split(shingles)
                 for k, seed in enumerate(_ORDERS):
-                    for part, name, most in own:
-                        ranked = mix(part ^ seed) if k else part
-                        head = ranked if len(ranked) <= most else np.partition(ranked, most)[:most] if k else ranked[:most]
-                        shingle.append(head)
-                        node.append(np.full(len(head), name))
-                        size.append(np.full(len(head), 16 * np.log2(len(shingles)), dtype=np.uint16))
-                        order.append(np.full(len(head), k, dtype=np.int64))
+                    ranked = mix(rare ^ seed) if k else rare
+                    head = ranked if len(ranked) <= first else np.partition(ranked, first)[:first] if k else ranked[:first]
+                    shingle.append(head)
+                    node.append(np.full(len(head), _digest(shingles)))
+                    size.append(np.full(len(head), 16 * np.log2(len(shingles)), dtype=np.uint16))
+                    order.append(np.full(len(head), k, dtype=np.int64))
             if not shingle:
                 continue
             shingle, node, size, order = map(np.concatenate, (shingle, node, size, order))
@@ -140,7 +137,7 @@ def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) ->
 
 
 def _meeting(entries: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """Pairs of nodes that share a prefix shingle under every order and whose sizes allow a link."""
+    """Pairs of texts that share a rare prefix shingle under every order and whose sizes allow a link."""
     apart = 16 * np.log2(100 / percent) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,26 +165,8 @@ def _meeting(entries: DataFrame, buckets: int, percent: int) -> DataFrame:
     return met.groupBy("a", "b").agg(F.bit_or("orders").alias("orders")).where(F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
 
 
-def _verified(pairs: DataFrame, described: DataFrame, documents: DataFrame, prefixes, width: int, percent: int) -> DataFrame:
-    """The pairs that reach the similarity, from one text of each node."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    named = described.select("doc_id", F.explode(F.array("digest", "shape")).alias("node")).where("node is not null")
-    chosen = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted, rows = batch["nodes"].to_pylist(), []
-            for row, shingles in shingle_sets(batch["text"], width):
-                frequent = prefixes.value.split(shingles)[1]
-                for node in wanted[row]:
-                    # A shape is its frequent shingles; the rest of its texts never meets anything.
-                    own = shingles if len(shingles) and node == _digest(shingles) else frequent
-                    rows.append((node, len(shingles), own.tobytes()))
-            columns = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["node", "n", "own"])
-
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "nodes")
-    held = written(texts.mapInArrow(sets, "node long, n long, own binary").dropDuplicates(["node"]), "shingle_sets")
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that reach the similarity; ``sets`` has ``node``, its whole size ``n`` and the shingles ``own``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,11 +176,71 @@ def _verified(pairs: DataFrame, described: DataFrame, documents: DataFrame, pref
                 keep.append(100 * both >= percent * (n + m - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = held.select(F.col("node").alias("a"), "n", F.col("own").alias("one"))
-    other = held.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("own").alias("other"))
+    one = sets.select(F.col("node").alias("a"), "n", F.col("own").alias("one"))
+    other = sets.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("own").alias("other"))
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
 
 
+def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts that meet in rare shingles, from one document of each distinct text."""
+    nodes = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    chosen = described.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(nodes, "digest").select("doc_id", "digest")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted, rows = batch["digest"].to_pylist(), []
+            for row, shingles in shingle_sets(batch["text"], width):
+                # Documents can share an id; only the chosen one has this hash.
+                if len(shingles) and wanted[row] == _digest(shingles):
+                    rows.append((wanted[row], len(shingles), shingles.tobytes()))
+            columns = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["node", "n", "own"])
+
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "digest")
+    held = written(texts.mapInArrow(sets, "node long, n long, own binary").dropDuplicates(["node"]), "shingle_sets")
+    return _similar(pairs, held, percent)
+
+
+def _shape_links(described: DataFrame, percent: int) -> DataFrame:
+    """Links that join up all shapes that are similar enough by their frequent shingles alone.
+
+    Works on the shapes' own shingles; no text is read again.
+    """
+    shapes = written(described.where("shape is not null").select(F.col("shape").alias("node"), F.col("n_shingles").alias("n"), F.col("frequent").alias("own"))
+                     .dropDuplicates(["node"]), "shapes")
+
+    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[], [], [], []]
+            for node, n, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                shingles = np.frombuffer(own, np.uint64)
+                # Links need percent * n common ones, all of them frequent.
+                most = max(0, len(shingles) + (-n * percent) // 100 + 1)
+                for k, seed in enumerate(_ORDERS):
+                    head = np.sort(mix(shingles ^ seed))[:most].view(np.int64)
+                    for c, v in zip(columns, (np.full(len(head), node), np.full(len(head), n), np.full(len(head), 1 << k), head), strict=True):
+                        c.append(v)
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["node", "n", "orders", "shingle"])
+
+    entries = written(shapes.mapInArrow(prefix, "node long, n long, orders long, shingle long"), "shape_prefixes")
+    # Each shape meets the smallest shape of most of its shingles.
+    leaders = entries.groupBy("orders", "shingle").agg(F.min(F.struct("n", "node")).alias("leader"))
+    met = entries.join(leaders, ["orders", "shingle"]).where("leader.node != node").groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count(F.lit(1)).alias("times"))
+    first = written(_similar(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), shapes, percent), "links")
+    families = connected_components(first)
+    grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
+    mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
+    left = written(grouped.join(mixed, ["orders", "shingle"]), "shape_prefixes")
+    one, other = (left.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "family")]) for k in (1, 2))
+    pairs = one.join(other, ["orders", "shingle"]).where(
+        (F.col("node1") < F.col("node2")) & (F.col("family1") != F.col("family2"))
+        & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")))
+    pairs = pairs.groupBy(F.col("node1").alias("a"), F.col("node2").alias("b")).agg(F.bit_or("orders").alias("orders")).where(
+        F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
+    return first.unionByName(_similar(pairs, shapes, percent))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document; linked ones share the smallest ``doc_id`` they reach.
 
@@ -214,15 +253,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     entries = described.agg(F.coalesce(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1), F.lit(0))).first()[0]
     buckets = max(4, round(entries / BUCKET_ENTRIES))
     pairs = written(_meeting(_prefix_entries(documents, prefixes, width, buckets), buckets, percent), "pairs")
-    links = written(_verified(pairs, described, documents, prefixes, width, percent), "links")
+    of_shapes = written(_shape_links(described, percent), "links")
 
     # Texts of one shape link with each other if their frequent shingles suffice, and with whatever the shape links with.
-    shapes = described.where("shape is not null").groupBy("shape", "n_shingles", "n_frequent").agg(F.count_distinct("digest").alias("n"))
-    alike = shapes.where((F.col("n") > 1) & (100 * F.col("n_frequent") >= percent * (2 * F.col("n_shingles") - F.col("n_frequent")))).select("shape")
-    linked = alike.union(links.select("a")).union(links.select("b")).distinct()
+    n_frequent = F.octet_length("frequent") / 8
+    alike = described.where("shape is not null").groupBy("shape").agg(
+        F.count_distinct("digest").alias("n"), F.max(100 * n_frequent >= percent * (2 * F.col("n_shingles") - n_frequent)).alias("alike")).where("n > 1 and alike").select("shape")
+    linked = alike.union(of_shapes.select("a")).union(of_shapes.select("b")).distinct()
     members = described.where("shape is not null").select(F.col("digest").alias("a"), F.col("shape").alias("b")).distinct().join(
         linked.withColumnRenamed("shape", "b"), "b").select("a", "b")
-    groups = connected_components(links.unionByName(members)).select(F.col("node").alias("digest"), "component")
+    links = written(_text_links(pairs, described, documents, width, percent).unionByName(of_shapes).unionByName(members), "links")
+    groups = connected_components(links).select(F.col("node").alias("digest"), "component")
 
     grouped = described.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
