@@ -27,9 +27,11 @@ from aquaspark.operators.components import connected_components
 
 #: Longest list of frequent shingles; it goes to every task (2 MB).
 MOST_FREQUENT = 1 << 18
-#: A shingle is frequent if one task finds it in so many different texts. One that no task reports is in fewer texts
-#: than twice the number of tasks.
-FREQUENT_IN_TASK = 3
+#: A shingle is frequent if one task finds it in so many different texts. By the birthday rule, one that no task
+#: reports is hardly in more texts than a few times the root of the number of tasks.
+FREQUENT_IN_TASK = 2
+#: Shapes that every shape is first held against.
+LEADERS = 6
 #: Prefix entries in a bucket, about.
 BUCKET_ENTRIES = 500_000
 _ORDERS = (np.uint64(0), np.uint64(0x5851F42D4C957F2D))
@@ -81,7 +83,10 @@ def frequent_shingles(documents: DataFrame, width: int = 5) -> np.ndarray:
 
 
 def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
-    """Each document's set size and set hash; its shape and frequent shingles, if its prefix reaches those."""
+    """Each document's set size and set hash; its shape and frequent shingles, if its prefix reaches those.
+
+    ``rest`` is the number of shingles beyond the rare ones in the prefix.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,17 +94,17 @@ def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
             for _, shingles in shingle_sets(batch["text"], width):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, None, None, None))
+                    rows.append((0, 0, None, None, None))
                     continue
                 rare, frequent, first = prefixes.value.split(shingles)
                 reaches = len(rare) < first and len(frequent) > 0
-                rows.append((n, _digest(shingles), _digest(frequent, n) if reaches else None, frequent.tobytes() if reaches else None))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else ((),) * 4, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "digest", "shape", "frequent"])
+                rows.append((n, n - min(first, len(rare)), _digest(shingles), _digest(frequent, n) if reaches else None, frequent.tobytes() if reaches else None))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else ((),) * 5, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_shingles", "rest", "digest", "shape", "frequent"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, digest long, shape long, frequent binary")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, rest long, digest long, shape long, frequent binary")
 
 
 def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) -> DataFrame:
@@ -136,8 +141,12 @@ def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) ->
     return documents.select("text").mapInArrow(run, "bucket int, shingles binary, nodes binary, sizes binary")
 
 
-def _meeting(entries: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """Pairs of texts that share a rare prefix shingle under every order and whose sizes allow a link."""
+def _meeting(entries: DataFrame, described: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Pairs of texts that share enough rare prefix shingles under every order.
+
+    Beyond the shorter reach of two prefixes, at most the rest of one text can be common to both. So the common
+    ones within the prefixes must make up what is missing to the similarity.
+    """
     apart = 16 * np.log2(100 / percent) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +167,16 @@ def _meeting(entries: DataFrame, buckets: int, percent: int) -> DataFrame:
                 pairs.append(np.stack([np.minimum(node[left], node[left + step]), np.maximum(node[left], node[left + step])]))
                 step += 1
             if pairs:
-                a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), 1 << (bucket // buckets)), pa.int32())], names=["a", "b", "orders"])
+                (a, b), n = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), bucket // buckets), pa.int32()), pa.array(n)], names=["a", "b", "place", "n"])
 
-    met = entries.repartitionById(buckets * len(_ORDERS), "bucket").mapInArrow(run, "a long, b long, orders int")
-    return met.groupBy("a", "b").agg(F.bit_or("orders").alias("orders")).where(F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
+    met = entries.repartitionById(buckets * len(_ORDERS), "bucket").mapInArrow(run, "a long, b long, place int, n long")
+    counts = met.groupBy("a", "b").agg(*[F.sum(F.when(F.col("place") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(_ORDERS))])
+    fewest = F.least(*[f"n{k}" for k in range(len(_ORDERS))])
+    sizes = described.where("digest is not null").select("digest", "n_shingles", "rest").dropDuplicates(["digest"])
+    one, other = (sizes.select(F.col("digest").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("rest").alias(f"rest_{c}")) for c in "ab")
+    return counts.where(fewest > 0).join(one, "a").join(other, "b").where(
+        (100 + percent) * (fewest + F.greatest("rest_a", "rest_b")) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,10 +238,12 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["node", "n", "orders", "shingle"])
 
     entries = written(shapes.mapInArrow(prefix, "node long, n long, orders long, shingle long"), "shape_prefixes")
-    # Each shape meets the smallest shape of most of its shingles.
-    leaders = entries.groupBy("orders", "shingle").agg(F.min(F.struct("n", "node")).alias("leader"))
-    met = entries.join(leaders, ["orders", "shingle"]).where("leader.node != node").groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count(F.lit(1)).alias("times"))
-    first = written(_similar(met.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")), shapes, percent), "links")
+    # A shingle's leaders are the shapes of lowest hash that have it; each shape meets those of most of its shingles.
+    ranks = range(LEADERS)
+    leaders = entries.where("orders = 1").groupBy("shingle").agg(*[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}") for k in ranks])
+    led = entries.where("orders = 1").select("node", "shingle").join(leaders, "shingle").groupBy("node").agg(*[F.mode(f"l{k}").alias(f"l{k}") for k in ranks])
+    met = led.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*[f"l{k}" for k in ranks]))).alias("b")).where("a != b")
+    first = written(_similar(met, shapes, percent), "links")
     families = connected_components(first)
     grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
     mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
@@ -252,7 +268,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     described = written(_described(documents, prefixes, width), "shingles")
     entries = described.agg(F.coalesce(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1), F.lit(0))).first()[0]
     buckets = max(4, round(entries / BUCKET_ENTRIES))
-    pairs = written(_meeting(_prefix_entries(documents, prefixes, width, buckets), buckets, percent), "pairs")
+    pairs = written(_meeting(_prefix_entries(documents, prefixes, width, buckets), described, buckets, percent), "pairs")
     of_shapes = written(_shape_links(described, percent), "links")
 
     # Texts of one shape link with each other if their frequent shingles suffice, and with whatever the shape links with.
