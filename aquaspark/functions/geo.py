@@ -92,13 +92,16 @@ def ring_winding(p: Vec, ring: Column) -> Column:
 
 
 def inside_rings(p: Vec, rings: Column) -> Column:
-    """Even-odd over rings (outer boundary and holes) of a region smaller than a hemisphere.
+    """Inside the outline (the first ring) and in none of the holes, which may overlap, of a region
+    smaller than a hemisphere.
 
     The caller must keep p within the region's bounding cap, which rules out the antipodal
     points that the winding test alone would also accept.
     """
-    enclosing = F.filter(rings, lambda r: F.abs(ring_winding(p, r)) > F.lit(math.pi))
-    return (F.size(enclosing) % 2) == 1
+    def encloses(ring: Column) -> Column:
+        return F.abs(ring_winding(p, ring)) > F.lit(math.pi)
+
+    return encloses(F.get(rings, F.lit(0))) & ~F.exists(F.slice(rings, 2, F.greatest(F.size(rings), F.lit(1))), encloses)
 
 
 def boundary_angle(p: Vec, rings: Column) -> Column:

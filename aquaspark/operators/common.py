@@ -1,4 +1,4 @@
-"""Small helpers shared by operators: bounded broadcasts, null-safe joins, global positions."""
+"""Small helpers shared by operators: checkpoints, null-safe joins, global positions."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from aquaspark.session import ensure_checkpoint_dir
 
-# Configuration tables (crosswalk, vocabulary, areas, datum shifts) are broadcast only while they
-# stay under this many rows; beyond it the join falls back to a shuffle.
-MAX_BROADCAST_ROWS = 200_000
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint under the session's shared folder, so later
     steps (and retries after a lost executor) start from the written data."""
@@ -19,25 +14,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the choice to Spark.
-
-    The check fetches at most ``max_rows + 1`` rows; when they all fit, those rows become a
-    local table in the plan, so the (configuration-sized) input is computed once and nothing is
-    left cached.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return df
-
-
-def small_values(df: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> list:
-    """Distinct values of a configuration column, refusing tables above ``max_rows``."""
-    values = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(values) > max_rows:
-        raise ValueError(f"{column} has more than {max_rows} distinct values; join instead")
-    return [r[0] for r in values]
+def small_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a column of a configuration table, whose size is fixed."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

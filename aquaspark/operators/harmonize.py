@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.functions.text import BLANK_MARKERS, contains_any_ci, null_blank_markers, parse_number
-from aquaspark.operators.common import bounded_broadcast
 from aquaspark.schema import IDENTITY_COLUMNS, NUMERIC_COLUMNS, PROTECTED_TAIL, require_columns
 
 log = logging.getLogger(__name__)
@@ -77,7 +76,7 @@ def group_crosswalk(crosswalk: DataFrame, groups: list[str] | None) -> DataFrame
 def parameter_lookup(crosswalk: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """The crosswalk of the chosen groups, one row per name, ready to broadcast; build it once
     and reuse it across micro-batches or jobs."""
-    return bounded_broadcast(group_crosswalk(crosswalk, groups)).withColumnRenamed("char_name", "__name")
+    return group_crosswalk(crosswalk, groups).withColumnRenamed("char_name", "__name")
 
 
 def attach_parameters(df: DataFrame, lookup: DataFrame, name_column: str = "characteristic") -> DataFrame:

@@ -159,7 +159,7 @@ def write_unit_output(output: DataFrame, path: str) -> None:
     """Write a per-unit output partitioned by its unit bucket."""
     (
         output.withColumn("unit_hash", unit_bucket()).repartition("unit_hash")
-        .write.mode("overwrite").partitionBy("unit_hash").parquet(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("unit_hash").parquet(path)
     )
 
 

@@ -124,7 +124,8 @@ def harmonize_datum(
     for rule in reversed(rules):
         hit = datum == F.lit(rule.name)
         if rule.shift is not None:
-            lo, la = _shift_to_wgs84(lon, lat, rule)
+            # A shift needs both coordinates; a lone one stays as it is stored.
+            lo, la = (F.coalesce(new, old) for new, old in zip(_shift_to_wgs84(lon, lat, rule), (lon, lat), strict=True))
         else:
             lo, la = lon, lat
         new_lon = F.when(hit, lo).otherwise(new_lon)
@@ -168,10 +169,6 @@ def aoi_polygons(vertices: DataFrame) -> DataFrame:
     return grouped.select("aoi_id", "ring", closed.alias("vertices"), "n_points")
 
 
-# Area outlines are configuration: at most this many vertices are read into the driver to build
-# their shapes; larger inputs are refused.
-MAX_AREA_VERTICES = 200_000
-
 SHAPE_SCHEMA = T.StructType([
     T.StructField("aoi_id", T.StringType()),
     T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType()), T.StructField("cz", T.DoubleType()),
@@ -187,17 +184,15 @@ def _unit(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
     return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=-1)
 
 
-def aoi_shapes(vertices: DataFrame, max_vertices: int = MAX_AREA_VERTICES) -> DataFrame:
+def aoi_shapes(vertices: DataFrame) -> DataFrame:
     """Per area: rings (outline first, then holes) as arrays of great-circle edges, and a bounding
     cap (unit centre and angular radius) holding every vertex, hence every edge of an area smaller
     than a hemisphere.
 
-    The vertex table is configuration with a checked size, so the shapes are built with numpy on
+    The vertex table is configuration of a fixed size, so the shapes are built with numpy on
     the driver and enter the plan as a small local table that joins broadcast.
     """
-    rows = vertices.select("aoi_id", "ring", "seq", "lon", "lat").distinct().limit(max_vertices + 1).collect()
-    if len(rows) > max_vertices:
-        raise ValueError(f"more than {max_vertices} area vertices; areas are configuration-sized")
+    rows = vertices.select("aoi_id", "ring", "seq", "lon", "lat").distinct().collect()
     by_ring: dict[tuple[str, int], list] = {}
     for r in rows:
         by_ring.setdefault((r["aoi_id"], r["ring"]), []).append((r["seq"], r["lon"], r["lat"]))
@@ -266,19 +261,23 @@ def _point(lon: str = "lon", lat: str = "lat") -> geo.Vec:
     return geo.unit_vector(F.col(lon), F.col(lat))
 
 
+# Widens caps by about a metre, so that rounding never loses a point on an area's farthest corner.
+CAP_SLACK_RAD = 2e-7
+
+
 def stations_near_shapes(points: DataFrame, shapes: DataFrame, buffer_m: float = 0.0) -> DataFrame:
     """Pairs of point rows and shapes whose cap (widened by the buffer) holds the point, with
     ``distance_m`` to the region (0 inside). Meets points and shapes on grid cells."""
     pad = buffer_m / geo.EARTH_RADIUS_M
     spark = points.sparkSession
-    cells = cap_cell_table(spark, cap_cells(shapes, pad)).select("aoi_id", F.col("grid_id").alias("__cell"))
+    cells = cap_cell_table(spark, cap_cells(shapes, pad + CAP_SLACK_RAD)).select("aoi_id", F.col("grid_id").alias("__cell"))
     keyed = points.withColumn("__cell", cell_id("lon", "lat"))
     # Both small tables are built on the driver from configuration, so their size is known:
     # points meet the cells of each area's cap, then the area's shape, through broadcasts.
     p = _point()
     c = (F.col("cx"), F.col("cy"), F.col("cz"))
     joined = keyed.join(F.broadcast(cells), "__cell").join(F.broadcast(shapes), "aoi_id").where(
-        geo.dot(p, c) >= F.cos(F.least(F.col("cap_rad") + F.lit(pad), F.lit(math.pi)))
+        geo.dot(p, c) >= F.cos(F.least(F.col("cap_rad") + F.lit(pad + CAP_SLACK_RAD), F.lit(math.pi)))
     )
     return joined.withColumn("distance_m", geo.distance_to_region_m(p, F.col("rings"))).drop(
         "__cell", "cx", "cy", "cz", "cap_rad", "rings"

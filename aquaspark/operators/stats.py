@@ -200,28 +200,12 @@ def approx_value_quantiles(harmonized: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def approx_distinct_sites(results: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct sites per characteristic from a HyperLogLog sketch.
-
-    Groups whose estimate is below ``exact_below`` are recounted exactly: only their rows are
-    reduced to distinct (characteristic, site_id) pairs, which are few by construction.
-    """
-    est = results.groupBy("characteristic").agg(
-        F.approx_count_distinct("site_id", rsd).alias("__approx"), F.count(F.lit(1)).alias("n_records")
-    )
-    small = est.where(F.col("__approx") < F.lit(exact_below)).select("characteristic")
-    exact = (
-        results.select("characteristic", "site_id").where(F.col("site_id").isNotNull())
-        .join(small, results["characteristic"].eqNullSafe(small["characteristic"]), "left_semi")
-        .distinct()
-        .groupBy("characteristic").agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    joined = est.join(exact, est["characteristic"].eqNullSafe(exact["characteristic"]), "left")
-    return joined.select(
-        est["characteristic"],
-        F.coalesce(F.col("__exact"), F.when(F.col("__approx") < F.lit(exact_below), F.lit(0)), F.col("__approx"))
-        .cast("long").alias("n_sites_approx"),
-        "n_records",
+def approx_distinct_sites(results: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Approximate distinct sites per characteristic, from one sketch in one pass over the table."""
+    sketch = F.hll_sketch_agg("site_id", log2_registers)
+    return results.groupBy("characteristic").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("n_sites_approx"),
+        F.count(F.lit(1)).alias("n_records"),
     )
 
 

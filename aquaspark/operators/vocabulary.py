@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquaspark.operators.common import bounded_broadcast, small_values
+from aquaspark.operators.common import small_values
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +105,6 @@ def similar_characteristics(
     )
     selected = crosswalk.select("parameter", "char_name").distinct().withColumn("already_selected", F.lit(True))
     return (
-        matched.join(bounded_broadcast(selected), ["parameter", "char_name"], "left")
+        matched.join(selected, ["parameter", "char_name"], "left")
         .withColumn("already_selected", F.coalesce("already_selected", F.lit(False)))
     )

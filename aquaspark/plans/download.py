@@ -145,15 +145,17 @@ class ExtractRun:
     paths: dict[str, str] = field(default_factory=dict)
 
 
-def run_extract(spark: SparkSession, base: str, out_dir: str, plan: DataFrame | None = None) -> ExtractRun:
+def run_extract(
+    spark: SparkSession, base: str, out_dir: str, plan: DataFrame | None = None, request: Request = DEFAULT_REQUEST
+) -> ExtractRun:
     """Plan (unless given), extract and write the batches, and list the batches that came back
     empty; an empty batch does not stop the others."""
     ensure_checkpoint_dir(spark)
     if plan is None:
         plan = write_plan(
-            spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out_dir}/plan"
+            spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base, request))), f"{out_dir}/plan"
         )
-    records = write_batches(spark, extract_frame(spark, base, plan), f"{out_dir}/records")
+    records = write_batches(spark, extract_frame(spark, base, plan, request), f"{out_dir}/records")
     status = _write_read(spark, extract.batch_completeness(plan, records), f"{out_dir}/batch_status")
     empty = _write_read(
         spark, status.where("status = 'empty'").drop("n_records_actual", "status"), f"{out_dir}/empty_batches"
@@ -237,7 +239,7 @@ def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUE
     write_summary_csv(expected, f"{out}/inventory_summary", ["characteristic"])
 
     plan = write_plan(spark, batching.plan_batches(inventory.site_counts(inv)), f"{out}/plan")
-    run = run_extract(spark, base, out, plan)
+    run = run_extract(spark, base, out, plan, request)
     stations = _write_read(
         spark, extract.station_info(inputs.stations(spark, base), extract.planned_site_groups(plan)), f"{out}/stations"
     )

@@ -8,7 +8,6 @@ folder below the session's ``spark.checkpoint.dir`` and return what they wrote,
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,7 @@ from aquaspark.plans.request import DEFAULT_REQUEST
 from aquaspark.schema import RESULT_COLUMNS
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
 from aquaspark.sources import tables
-from aquaspark.sources.storage import write_summary_csv
-
-log = logging.getLogger(__name__)
+from aquaspark.sources.storage import write_summary_csv, write_table
 
 
 # ---------------------------------------------------------------- ingest and formatting
@@ -60,7 +57,7 @@ def flag_missing_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Exact deduplication of formatted, mapped rows; logs the number of rows removed.
+    """Exact deduplication of formatted, mapped rows; writes the number of rows removed as a table.
 
     The deduplicated rows are checkpointed once, so the report (input rows minus rows left)
     and the returned table come from the same computation.
@@ -70,7 +67,8 @@ def exact_dedup(spark: SparkSession, base: str) -> DataFrame:
     mapped = hz.map_parameters(hz.format_columns(results), _crosswalk(spark, base), GROUPS)
     deduped = hz.exact_dedup(mapped).checkpoint()
     n_in, n_out = results.count(), deduped.count()
-    log.info("exact deduplication removed %d of %d rows", n_in - n_out, n_in)
+    counts = spark.createDataFrame([(n_in, n_out, n_in - n_out)], "n_input bigint, n_output bigint, n_removed bigint")
+    write_table(counts, f"{new_output_dir(spark, 'exact_dedup')}/dedup_count")
     return deduped
 
 
@@ -189,19 +187,15 @@ def station_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Split results into clean and quarantined rows in one pass; return the quarantined ones.
-
-    Both tables are written by one job as two partitions of a disposition column, then read
-    separately: ``<out>/disposition=clean`` and ``<out>/disposition=quarantine``.
-    """
+    """Write fit rows unchanged to ``<out>/clean`` and the others with their reason to the separate
+    table ``<out>/quarantine``; return the latter, which may be empty."""
     results = _results(spark, base)
-    tagged = profiles.quarantine_reason(results).withColumn(
-        "disposition", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
+    tagged = profiles.quarantine_reason(results)
     out = new_output_dir(spark, "quarantine_invalid_rows")
-    tagged.write.mode("overwrite").partitionBy("disposition").parquet(out)
-    schema = tagged.drop("disposition").schema
-    return spark.read.schema(schema).parquet(f"{out}/disposition=quarantine").select(*results.columns, "reason")
+    write_table(tagged.where("reason is null").select(*results.columns), f"{out}/clean")
+    quarantined = tagged.where("reason is not null").select(*results.columns, "reason")
+    write_table(quarantined, f"{out}/quarantine")
+    return spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine")
 
 
 def result_revision_history(spark: SparkSession, base: str) -> DataFrame:

@@ -55,15 +55,6 @@ def load_period(period: str) -> Column:
     raise ValueError(f"load period must be one of {PERIODS}")
 
 
-def period_for_rows(n_rows: int, rows_per_partition: int = 1_000_000, years: float = 6.0) -> str | None:
-    """The finest load period whose partitions hold about ``rows_per_partition`` rows or more
-    for ``n_rows`` rows spread over ``years``; None (buckets only) for small tables."""
-    for period, per_year in (("hour", 8766), ("day", 365.25), ("month", 12), ("year", 1)):
-        if n_rows / (years * per_year) >= rows_per_partition:
-            return period
-    return None
-
-
 def read_merged(spark: SparkSession, path: str, schema: T.StructType, period: str | None = None) -> DataFrame:
     """Read a merged table with its data schema (the partition columns are dropped)."""
     parts = [T.StructField(LOAD_PERIOD, T.StringType())] if period else []

@@ -41,9 +41,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     """Write Parquet partitioned by ``partition_by`` without a shuffle.
 
     Rows are only sorted within each task, so every task writes one file per partition value it
-    holds and a heavy value is spread over all tasks instead of one.
+    holds and a heavy value is spread over all tasks instead of one. Overwriting replaces the whole
+    table, whatever the session's overwrite mode, so no partition of an earlier run stays.
     """
-    df.sortWithinPartitions(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    df.sortWithinPartitions(*partition_by).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -51,7 +52,7 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
     """Write CSV with a header, one folder per value of ``partition_by`` (for example one per
     download batch), keeping text exactly: no trimming, quotes doubled, no null marker."""
     (
-        df.sortWithinPartitions(*partition_by).write.mode(mode).options(**_EXACT_CSV)
+        df.sortWithinPartitions(*partition_by).write.mode(mode).option("partitionOverwriteMode", "static").options(**_EXACT_CSV)
         .partitionBy(*partition_by).csv(path)
     )
     return path

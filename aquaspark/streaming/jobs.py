@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquaspark.plans import inputs
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.merge import period_for_rows, read_merged
+from aquaspark.sources.merge import read_merged
 from aquaspark.streaming import results as sr
 
 RESULTS_FILE = "wq_results.parquet"
@@ -19,6 +19,12 @@ RESULTS_FILE = "wq_results.parquet"
 def _stream(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     schema = inputs.results(spark, base).schema
+    table = f"{base}/{RESULTS_FILE}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    # A stream reads folders only: the table's own one, or for a single file the one around it.
+    if files.getFileStatus(path).isDirectory():
+        return sr.read_results_stream(spark, table, schema)
     return sr.read_results_stream(spark, base, schema, RESULTS_FILE)
 
 
@@ -42,13 +48,12 @@ def stream_arrival_counts(spark: SparkSession, base: str) -> DataFrame:
     return read_merged(spark, f"{out}/table", sr.ARRIVAL_SCHEMA)
 
 
-def stream_harmonize_records(spark: SparkSession, base: str) -> DataFrame:
-    """The table's layout is chosen once from the size of the deliveries: load-period partitions
-    above the buckets once there are enough rows to fill them."""
+def stream_harmonize_records(spark: SparkSession, base: str, period: str | None = "year") -> DataFrame:
+    """The table has one layout for all sizes: partitions by load ``period`` above the buckets, so
+    that a micro-batch rewrites only the periods that it holds."""
     out = new_output_dir(spark, "stream_harmonize_records")
     stream = _stream(spark, base)
     crosswalk = inputs.crosswalk(spark, base)
-    period = period_for_rows(inputs.results(spark, base).count())
     sr.harmonize_stream(
         stream, crosswalk, f"{out}/table", f"{out}/checkpoint", inputs.GROUPS, period=period
     ).awaitTermination()

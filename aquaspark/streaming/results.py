@@ -25,7 +25,8 @@ def read_results_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Result deliveries as a stream: every Parquet file in ``folder`` whose name matches
-    ``file_glob``, read with a fixed schema."""
+    ``file_glob``, read with a fixed schema. A table stored as a folder of part files is itself
+    such a ``folder``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -120,7 +121,7 @@ def harmonize_stream(
     """Keep the deduplicated, formatted, mapped and flagged rows current in ``target``.
 
     Exact duplicates share their result_id and load time, so they meet in one partition and are
-    removed across micro-batches. With a load ``period`` (see :func:`merge.period_for_rows`) a
+    removed across micro-batches. With a load ``period`` a
     micro-batch rewrites only the buckets of the load periods it holds, not the whole table. Unit conversion is a projection applied on read (see :func:`read_harmonized`),
     so it always follows deduplication, as in the batch job.
     """

@@ -98,14 +98,6 @@ def test_stream_harmonize_dedups_across_batches(spark, base, tmp_path):
     same(sr.read_harmonized(spark, target, hs, period="year"), reference_sql()["harmonize_records"], base)
 
 
-def test_load_period_choice():
-    from aquaspark.sources.merge import period_for_rows
-
-    assert period_for_rows(300_000) is None
-    assert period_for_rows(100_000_000) == "month"
-    assert period_for_rows(100_000_000_000) == "hour"
-
-
 def test_refresh_equals_full_rebuild(spark, base, tmp_path):
     results = spark.read.parquet(f"{base}/wq_results.parquet")
     stations = spark.read.parquet(f"{base}/wq_stations.parquet")
