@@ -225,27 +225,28 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for node, n, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 shingles = np.frombuffer(own, np.uint64)
                 # Links need percent * n common ones, all of them frequent.
                 most = max(0, len(shingles) + (-n * percent) // 100 + 1)
                 for k, seed in enumerate(_ORDERS):
                     head = np.sort(mix(shingles ^ seed))[:most].view(np.int64)
-                    for c, v in zip(columns, (np.full(len(head), node), np.full(len(head), n), np.full(len(head), 1 << k), head), strict=True):
+                    for c, v in zip(columns, (np.full(len(head), node), np.full(len(head), n), np.full(len(head), 1 << k), head, np.full(len(head), n - len(shingles))), strict=True):
                         c.append(v)
             if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["node", "n", "orders", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["node", "n", "orders", "shingle", "own_words"])
 
-    entries = written(shapes.mapInArrow(prefix, "node long, n long, orders long, shingle long"), "shape_prefixes")
-    # A shingle's leaders are the shapes of lowest hash that have it; each shape meets those of most of its shingles.
+    entries = written(shapes.mapInArrow(prefix, "node long, n long, orders long, shingle long, own_words long"), "shape_prefixes")
+    # A shingle's leaders are shapes that have it: half of them those with the fewest shingles of their own, as the
+    # text that a family was copied from has, and half by hash. Each shape meets the leaders of most of its shingles.
     ranks = range(LEADERS)
-    leaders = entries.where("orders = 1").groupBy("shingle").agg(*[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}") for k in ranks])
+    leaders = entries.where("orders = 1").groupBy("shingle").agg(*[F.min(F.struct(F.col("own_words") if k % 2 else F.lit(0), F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}") for k in ranks])
     led = entries.where("orders = 1").select("node", "shingle").join(leaders, "shingle").groupBy("node").agg(*[F.mode(f"l{k}").alias(f"l{k}") for k in ranks])
     met = led.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*[f"l{k}" for k in ranks]))).alias("b")).where("a != b")
     first = written(_similar(met, shapes, percent), "links")
     families = connected_components(first)
-    grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
+    grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component", "own_words")
     mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
     left = written(grouped.join(mixed, ["orders", "shingle"]), "shape_prefixes")
     one, other = (left.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "family")]) for k in (1, 2))
