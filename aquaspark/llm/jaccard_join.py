@@ -199,6 +199,8 @@ def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, wi
     """Links between texts that meet in rare shingles, from one document of each distinct text."""
     nodes = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
     chosen = described.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(nodes, "digest").select("doc_id", "digest")
+    # Written, it has a known size: while it is small, Spark broadcasts it and leaves the texts where they are.
+    chosen = written(chosen, "chosen_texts")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,8 +213,7 @@ def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, wi
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["node", "n", "own"])
 
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "digest")
-    held = written(texts.mapInArrow(sets, "node long, n long, own binary").dropDuplicates(["node"]), "shingle_sets")
-    return _similar(pairs, held, percent)
+    return _similar(pairs, texts.mapInArrow(sets, "node long, n long, own binary").dropDuplicates(["node"]), percent)
 
 
 def _shape_links(described: DataFrame, percent: int) -> DataFrame:
