@@ -247,13 +247,15 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
     met = led.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*[f"l{k}" for k in ranks]))).alias("b")).where("a != b")
     first = written(_similar(met, shapes, percent), "links")
     families = connected_components(first)
-    grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component", "own_words")
+    grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
     mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
     left = written(grouped.join(mixed, ["orders", "shingle"]), "shape_prefixes")
-    one, other = (left.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "family")]) for k in (1, 2))
+    one, other = (left.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "own_words", "family")]) for k in (1, 2))
+    # Only frequent shingles can be common, so both shapes need enough of them.
+    enough = (100 + percent) * F.least(F.col("n1") - F.col("own_words1"), F.col("n2") - F.col("own_words2")) >= percent * (F.col("n1") + F.col("n2"))
     pairs = one.join(other, ["orders", "shingle"]).where(
         (F.col("node1") < F.col("node2")) & (F.col("family1") != F.col("family2"))
-        & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")))
+        & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & enough)
     pairs = pairs.groupBy(F.col("node1").alias("a"), F.col("node2").alias("b")).agg(F.bit_or("orders").alias("orders")).where(
         F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
     return first.unionByName(_similar(pairs, shapes, percent))
