@@ -45,7 +45,8 @@ def inventory_counts(
 ) -> DataFrame:
     """Matching records per site and characteristic over the whole table, with the station's
     stored coordinates and datum and the grid cell of those coordinates."""
-    counts = count_matches(request_filter(results, stations, names, request), request.min_results)
+    ids = stream_stations(stations, request).select("site_id")
+    counts = count_matches(results.where(request.result_predicate(names)), request.min_results).join(ids, "site_id", "left_semi")
     located = stations.select(
         "site_id", "lon", "lat", "datum", spatial.cell_id("lon", "lat").alias("grid_id")
     )
@@ -71,10 +72,7 @@ def inventory_sites(
     inside = spatial.sites_near_aoi(
         candidates, vertices, request.aoi_id, request.buffer_m, keep_distance=False, require_input=False
     )
-    matched = results.where(request.result_predicate(names)).join(
-        candidates.select("site_id"), "site_id", "left_semi"
-    )
-    counts = count_matches(matched, request.min_results)
+    counts = count_matches(results.where(request.result_predicate(names)), request.min_results)
     return counts.join(inside, "site_id").select(
         "site_id", "lon", "lat", "datum", "grid_id", "characteristic", "result_count"
     )

@@ -19,7 +19,7 @@ from aquaspark.plans import inputs
 from aquaspark.plans.harmonize_phase import run_harmonize
 from aquaspark.plans.request import DEFAULT_REQUEST, Request
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.storage import read_partitioned, read_summary_csv, write_partitioned, write_summary_csv
+from aquaspark.sources.storage import read_partitioned, read_summary_csv, write_partitioned, write_summary, write_summary_csv
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +79,8 @@ def inventory_sites(spark: SparkSession, base: str) -> DataFrame:
 
 def inventory_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per characteristic inventory rows and records, saved as the inventory log."""
-    summary = inventory.inventory_summary(inventory_frame(spark, base))
-    write_summary_csv(summary, new_output_dir(spark, "inventory_summary"), ["characteristic"])
-    return summary
+    out = new_output_dir(spark, "inventory_summary")
+    return write_summary(inventory.inventory_summary(inventory_frame(spark, base)), out, ["characteristic"])
 
 
 def site_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ from aquaspark.plans.request import DEFAULT_REQUEST
 from aquaspark.schema import RESULT_COLUMNS
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
 from aquaspark.sources import tables
-from aquaspark.sources.storage import write_summary_csv, write_table
+from aquaspark.sources.storage import write_summary, write_summary_csv, write_table
 
 
 # ---------------------------------------------------------------- ingest and formatting
@@ -138,9 +138,8 @@ def harmonize_records(spark: SparkSession, base: str) -> DataFrame:
 
 def harmonized_record_summary(spark: SparkSession, base: str) -> DataFrame:
     """Record summary of the harmonized table, saved as a CSV log."""
-    summary = record_summary(harmonized(spark, base))
-    write_summary_csv(summary, new_output_dir(spark, "harmonized_record_summary"), ["parameter", "characteristic", "unit"])
-    return summary
+    out = new_output_dir(spark, "harmonized_record_summary")
+    return write_summary(record_summary(harmonized(spark, base)), out, ["parameter", "characteristic", "unit"])
 
 
 def csv_summary_roundtrip(spark: SparkSession, base: str) -> DataFrame:

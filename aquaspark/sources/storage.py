@@ -64,6 +64,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, colum
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def write_summary(df: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+    """Compute a summary once: write it as the table ``<path>/table``, save that as the CSV log
+    ``<path>/log``, and return the table."""
+    write_table(df, f"{path}/table")
+    summary = df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+    write_summary_csv(summary, f"{path}/log", order_by)
+    return summary
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
     return path

@@ -95,3 +95,9 @@ def test_harmonization_runs_without_python_and_broadcasts_the_crosswalk(spark, b
     h.write.format("noop").mode("overwrite").save()
     final = h._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
+
+
+def test_results_are_counted_before_they_meet_the_stations(spark, base):
+    plan = download.inventory_counts(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is a tree printed from the top: what comes later runs earlier.
+    assert plan.index("LeftSemi") < plan.index("Aggregate [site_id")
