@@ -1,8 +1,8 @@
 """Groups of near-duplicate texts: an exact Jaccard join of word shingles under several token orders.
 
 Two sets can only reach the wanted similarity if, whatever the order of all shingles, they share one
-among the first few of each set. The join draws up these prefixes under several orders, and only pairs
-that meet under every order are compared in full.
+among the first few of each set. The prefixes of one order are dealt out to find the pairs that meet. Of
+those, only pairs that also share enough of their prefixes under the next order are compared in full.
 
 Frequent shingles come last in every order, so that rare ones decide. Some texts consist of little but
 frequent shingles, and their prefixes reach into those. Such texts meet there as *shapes*: texts with
@@ -108,28 +108,27 @@ def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
 
 
 def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) -> DataFrame:
-    """The rare shingles of all prefixes, packed by order and range of hashes, with set hash and size on a log scale."""
+    """The rare shingles of all prefixes under the first order, packed by range of hashes, with set hash and size on a log scale."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            shingle, node, size, order = [], [], [], []
+            shingle, node, size = [], [], []
             for _, shingles in shingle_sets(batch["text"], width):
-                if not len(shingles):
+                # Equal texts are one node; a task deals out its prefix once.
+                if not len(shingles) or (key := int(_digest(shingles))) in seen:
                     continue
+                seen.add(key)
                 rare, _, first = prefixes.value.split(shingles)
-                for k, seed in enumerate(_ORDERS):
-                    ranked = mix(rare ^ seed) if k else rare
-                    head = ranked if len(ranked) <= first else np.partition(ranked, first)[:first] if k else ranked[:first]
-                    shingle.append(head)
-                    node.append(np.full(len(head), _digest(shingles)))
-                    size.append(np.full(len(head), 16 * np.log2(len(shingles)), dtype=np.uint16))
-                    order.append(np.full(len(head), k, dtype=np.int64))
+                shingle.append(rare[:first])
+                node.append(np.full(len(shingle[-1]), key))
+                size.append(np.full(len(shingle[-1]), 16 * np.log2(len(shingles)), dtype=np.uint16))
             if not shingle:
                 continue
-            shingle, node, size, order = map(np.concatenate, (shingle, node, size, order))
+            shingle, node, size = map(np.concatenate, (shingle, node, size))
             # Prefixes hold low hashes; another mix deals them evenly.
             spread = mix(shingle)
-            bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) + order * buckets
+            bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             by = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[by], prepend=-1))
             parts = np.split(by, cuts[1:])
@@ -142,7 +141,7 @@ def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) ->
 
 
 def _meeting(entries: DataFrame, described: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """Pairs of texts that share enough rare prefix shingles under every order.
+    """Pairs of texts that share enough rare prefix shingles under the first order.
 
     Beyond the shorter reach of two prefixes, at most the rest of one text can be common to both. So the common
     ones within the prefixes must make up what is missing to the similarity.
@@ -154,7 +153,7 @@ def _meeting(entries: DataFrame, described: DataFrame, buckets: int, percent: in
         for batch in batches:
             for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own.setdefault(bucket, []).append(parts)
-        for bucket, parts in own.items():
+        for parts in own.values():
             shingle, node, size = (np.frombuffer(b"".join(c), dtype=t) for c, t in zip(zip(*parts, strict=True), (np.uint32, np.int64, np.uint16), strict=True))
             by = np.lexsort((node, size, shingle))
             shingle, node, size = shingle[by], node[by], size[by].astype(np.int32)
@@ -168,35 +167,55 @@ def _meeting(entries: DataFrame, described: DataFrame, buckets: int, percent: in
                 step += 1
             if pairs:
                 (a, b), n = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), bucket // buckets), pa.int32()), pa.array(n)], names=["a", "b", "place", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], names=["a", "b", "n"])
 
-    met = entries.repartitionById(buckets * len(_ORDERS), "bucket").mapInArrow(run, "a long, b long, place int, n long")
-    counts = met.groupBy("a", "b").agg(*[F.sum(F.when(F.col("place") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(_ORDERS))])
-    fewest = F.least(*[f"n{k}" for k in range(len(_ORDERS))])
+    counts = entries.repartitionById(buckets, "bucket").mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     sizes = described.where("digest is not null").select("digest", "n_shingles", "rest").dropDuplicates(["digest"])
     one, other = (sizes.select(F.col("digest").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("rest").alias(f"rest_{c}")) for c in "ab")
-    return counts.where(fewest > 0).join(one, "a").join(other, "b").where(
-        (100 + percent) * (fewest + F.greatest("rest_a", "rest_b")) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
-
+    return counts.join(one, "a").join(other, "b").where(
+        (100 + percent) * (F.col("n") + F.greatest("rest_a", "rest_b")) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that reach the similarity; ``sets`` has ``node``, its whole size ``n`` and the shingles ``own``."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for n, m, one, other in zip(*(batch[c].to_pylist() for c in ("n", "m", "one", "other")), strict=True):
-                both = len(np.intersect1d(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64), assume_unique=True))
-                keep.append(100 * both >= percent * (n + m - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, hashes: type = np.uint64) -> DataFrame:
+    """The pairs ``a, b`` that reach the similarity, ``sure`` or not.
 
-    one = sets.select(F.col("node").alias("a"), "n", F.col("own").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("own").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long")
+    ``sets`` has ``node``, its whole size ``n`` and the shingles ``own``. The first ``head`` of them are its prefix under an
+    order that has not been tried yet: a pair that shares too little of these is not compared in full. Hashes of 32 bits
+    take half the space but can agree by chance; a pair so close to the limit that this could matter comes back unsure.
+    """
 
+    def common(one: np.ndarray, other: np.ndarray) -> int:
+        return len(np.intersect1d(one, other, assume_unique=True))
 
-def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between texts that meet in rare shingles, from one document of each distinct text."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep, sure = [], []
+            for n, m, h, i, one, other in zip(*(batch[c].to_pylist() for c in ("n", "m", "head", "start", "one", "other")), strict=True):
+                one, other = np.frombuffer(one, hashes), np.frombuffer(other, hashes)
+                least = -(-percent * (n + m) // (100 + percent))
+                # Chance agreements follow a Poisson law; more than these have a probability below 1e-14.
+                chance = (n + m) ** 2 / 2 ** 33 if hashes is np.uint32 else 0
+                slack = int(5 + 2 * chance + 15 * chance ** 0.5) if chance else 0
+                both = common(one, other) if common(one[:h], other[:i]) + max(n - h, m - i) + slack >= least else -1
+                keep.append(both >= 0 and both + slack >= least)
+                sure.append(both - slack >= least)
+            rows = pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(sure, pa.bool_())], names=["a", "b", "sure"])
+            yield rows.filter(pa.array(keep, pa.bool_()))
+
+    one = sets.select(F.col("node").alias("a"), "n", "head", F.col("own").alias("one"))
+    other = sets.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("head").alias("start"), F.col("own").alias("other"))
+    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a long, b long, sure boolean")
+
+
+def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, prefixes, width: int) -> DataFrame:
+    """Links between texts that meet in rare shingles: by short hashes, and by long ones where those leave a doubt."""
+    judged = written(_compared_texts(pairs, described, documents, prefixes, width, np.uint32), "links")
+    close = _compared_texts(judged.where("not sure").select("a", "b"), described, documents, prefixes, width, np.uint64)
+    return judged.where("sure").unionByName(close).select("a", "b")
+
+
+def _compared_texts(pairs: DataFrame, described: DataFrame, documents: DataFrame, prefixes, width: int, hashes: type) -> DataFrame:
+    """The pairs that are similar enough, read from one document of each distinct text."""
     nodes = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
     chosen = described.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(nodes, "digest").select("doc_id", "digest")
     # Written, it has a known size: while it is small, Spark broadcasts it and leaves the texts where they are.
@@ -208,12 +227,14 @@ def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, wi
             for row, shingles in shingle_sets(batch["text"], width):
                 # Documents can share an id; only the chosen one has this hash.
                 if len(shingles) and wanted[row] == _digest(shingles):
-                    rows.append((wanted[row], len(shingles), shingles.tobytes()))
-            columns = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["node", "n", "own"])
+                    rare, frequent, first = prefixes.value.split(shingles)
+                    ranked = np.concatenate([np.sort(mix(rare ^ _ORDERS[1])), mix(frequent ^ _ORDERS[1])])
+                    rows.append((wanted[row], len(shingles), min(first, len(rare)), ranked.astype(hashes).tobytes()))
+            columns = zip(*rows, strict=True) if rows else ((),) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["node", "n", "head", "own"])
 
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "digest")
-    return _similar(pairs, texts.mapInArrow(sets, "node long, n long, own binary").dropDuplicates(["node"]), percent)
+    return _similar(pairs, texts.mapInArrow(sets, "node long, n long, head long, own binary").dropDuplicates(["node"]), prefixes.value.percent, hashes)
 
 
 def _shape_links(described: DataFrame, percent: int) -> DataFrame:
@@ -221,7 +242,7 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
 
     Works on the shapes' own shingles; no text is read again.
     """
-    shapes = written(described.where("shape is not null").select(F.col("shape").alias("node"), F.col("n_shingles").alias("n"), F.col("frequent").alias("own"))
+    shapes = written(described.where("shape is not null").select(F.col("shape").alias("node"), F.col("n_shingles").alias("n"), F.lit(0).cast("long").alias("head"), F.col("frequent").alias("own"))
                      .dropDuplicates(["node"]), "shapes")
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,14 +259,14 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["node", "n", "orders", "shingle", "own_words"])
 
-    entries = written(shapes.mapInArrow(prefix, "node long, n long, orders long, shingle long, own_words long"), "shape_prefixes")
+    entries = written(shapes.select("node", "n", "own").mapInArrow(prefix, "node long, n long, orders long, shingle long, own_words long"), "shape_prefixes")
     # A shingle's leaders are shapes that have it: half of them those with the fewest shingles of their own, as the
     # text that a family was copied from has, and half by hash. Each shape meets the leaders of most of its shingles.
     ranks = range(LEADERS)
     leaders = entries.where("orders = 1").groupBy("shingle").agg(*[F.min(F.struct(F.col("own_words") if k % 2 else F.lit(0), F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}") for k in ranks])
     led = entries.where("orders = 1").select("node", "shingle").join(leaders, "shingle").groupBy("node").agg(*[F.mode(f"l{k}").alias(f"l{k}") for k in ranks])
     met = led.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*[f"l{k}" for k in ranks]))).alias("b")).where("a != b")
-    first = written(_similar(met, shapes, percent), "links")
+    first = written(_similar(met, shapes, percent).select("a", "b"), "links")
     families = connected_components(first)
     grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
     mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
@@ -258,7 +279,7 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
         & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & enough)
     pairs = pairs.groupBy(F.col("node1").alias("a"), F.col("node2").alias("b")).agg(F.bit_or("orders").alias("orders")).where(
         F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
-    return first.unionByName(_similar(pairs, shapes, percent))
+    return first.unionByName(_similar(pairs, shapes, percent).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -282,7 +303,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     linked = alike.union(of_shapes.select("a")).union(of_shapes.select("b")).distinct()
     members = described.where("shape is not null").select(F.col("digest").alias("a"), F.col("shape").alias("b")).distinct().join(
         linked.withColumnRenamed("shape", "b"), "b").select("a", "b")
-    links = written(_text_links(pairs, described, documents, width, percent).unionByName(of_shapes).unionByName(members), "links")
+    links = written(_text_links(pairs, described, documents, prefixes, width).unionByName(of_shapes).unionByName(members), "links")
     groups = connected_components(links).select(F.col("node").alias("digest"), "component")
 
     grouped = described.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
