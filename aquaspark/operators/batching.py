@@ -79,6 +79,10 @@ def pack_bins(good: DataFrame, max_sites: int = MAX_SITES, max_results: int = MA
     return good.groupBy("grid_id", "characteristic").applyInPandas(pack, _bin_schema(good))
 
 
+# Stands in for the cell of sites without one while a plan is made.
+NO_CELL = "none"
+
+
 def plan_batches(
     site_counts: DataFrame, max_sites: int = MAX_SITES, max_results: int = MAX_RESULTS,
     pattern: str = WELL_FORMED_ID,
@@ -88,9 +92,11 @@ def plan_batches(
     Within a cell, batches are numbered by dense rank of (characteristic, bin). Bad-id rows,
     in (grid_id, characteristic, site_id) order, take the numbers after the largest good number
     over all cells (0 when there is none). The label is ``<grid_id>_<number>``, the number
-    zero-padded to the digit count of the largest number in the plan.
+    zero-padded to the digit count of the largest number in the plan. Sites without a cell are
+    planned together, under labels that start with ``none``.
     """
-    flagged = cut_lineage(site_counts.withColumn("__bad", is_bad_id("site_id", pattern)))
+    celled = site_counts.withColumn("grid_id", F.coalesce("grid_id", F.lit(NO_CELL)))
+    flagged = cut_lineage(celled.withColumn("__bad", is_bad_id("site_id", pattern)))
     good = flagged.where(~F.col("__bad")).drop("__bad")
     bad = flagged.where(F.col("__bad")).drop("__bad")
 
@@ -115,7 +121,9 @@ def plan_batches(
     largest = plan.agg(F.max("task_num")).first()[0] or 0
     width = len(str(int(largest)))
     label = F.concat(F.col("grid_id"), F.lit("_"), F.lpad(F.col("task_num").cast("string"), width, "0"))
-    return plan.select(*SITE_COUNT_KEY, "results_count", label.alias("download_grp"), "pull_by_id")
+    return plan.withColumn("download_grp", label).withColumn("grid_id", F.nullif("grid_id", F.lit(NO_CELL))).select(
+        *SITE_COUNT_KEY, "results_count", "download_grp", "pull_by_id"
+    )
 
 
 def plan_diagnostics(site_counts: DataFrame, max_results: int = MAX_RESULTS, pattern: str = WELL_FORMED_ID) -> DataFrame:

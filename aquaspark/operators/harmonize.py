@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.functions.text import BLANK_MARKERS, contains_any_ci, null_blank_markers, parse_number
+from aquaspark.operators.duplicates import flag_duplicates
 from aquaspark.schema import IDENTITY_COLUMNS, NUMERIC_COLUMNS, PROTECTED_TAIL, require_columns
 
 log = logging.getLogger(__name__)
@@ -147,12 +148,16 @@ def harmonize(
     cleaners=None,
     comment_phrases: list[str] | None = None,
     unregistered: str = "pass",
+    keep_duplicates: bool = False,
 ) -> DataFrame:
-    """format_columns → map_parameters → flag_missing_results → exact_dedup → unit cleaners."""
+    """format_columns → map_parameters → flag_missing_results → exact_dedup → unit cleaners.
+
+    ``keep_duplicates`` removes no row; ``flag_duplicated_row`` then marks those whose key repeats.
+    """
     from aquaspark.operators.units import DEFAULT_CLEANERS, apply_cleaners
 
     formatted = format_columns(results)
     mapped = map_parameters(formatted, crosswalk, list(groups) if groups is not None else None)
     flagged = flag_missing_results(mapped, comment_phrases)
-    deduped = exact_dedup(flagged)
+    deduped = flag_duplicates(flagged) if keep_duplicates else exact_dedup(flagged)
     return apply_cleaners(deduped, DEFAULT_CLEANERS if cleaners is None else cleaners, unregistered)

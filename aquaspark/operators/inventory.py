@@ -62,8 +62,15 @@ def inventory_sites(
     of the stored coordinates, and the WGS84 coordinates of the site.
 
     Sites count when they have the requested type and both coordinates, and when their
-    datum-harmonized point lies inside the area on the sphere.
+    datum-harmonized point lies inside the area on the sphere. A request without an area takes all
+    sites that pass its station filters, whatever their coordinates; some then have no cell.
     """
+    if request.aoi_id is None:
+        everywhere = stream_stations(stations, request).select("site_id", "lon", "lat", "datum", spatial.cell_id("lon", "lat").alias("grid_id"))
+        counts = count_matches(results.where(request.result_predicate(names)), request.min_results)
+        return counts.join(spatial.harmonize_datum(everywhere), "site_id").select(
+            "site_id", "lon", "lat", "datum", "grid_id", "characteristic", "result_count"
+        )
     candidates = (
         stream_stations(stations, request)
         .where(F.col("lon").isNotNull() & F.col("lat").isNotNull())

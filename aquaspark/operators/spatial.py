@@ -351,3 +351,27 @@ def cells_in_aoi(
     kept = cells.where(corner_in | vertex_in | crossing)
     cols = ["grid_id", "xmin", "ymin", "xmax", "ymax"] + (["aoi_id"] if aoi_id is None else [])
     return kept.select(*cols)
+
+
+def relocations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stations of both lists whose stored coordinates or datum differ, with the distance moved in metres.
+
+    Positions are compared in WGS84, so a mere relabelling moves nothing. The distance is null unless
+    all four coordinates are valid.
+    """
+
+    def side(stations: DataFrame, name: str) -> DataFrame:
+        stored = [F.col(c).alias(f"{c}_{name}") for c in ("lon", "lat", "datum")]
+        both = harmonize_datum(stations.select("site_id", "lon", "lat", "datum", *stored))
+        return both.withColumnsRenamed({"lon": f"x_{name}", "lat": f"y_{name}"}).drop("datum")
+
+    moved = side(old, "old").join(side(new, "new"), "site_id")
+    same, valid = F.lit(True), F.lit(True)
+    for c in ("lon", "lat", "datum"):
+        same = same & F.col(f"{c}_old").eqNullSafe(F.col(f"{c}_new"))
+    for c, most in (("lon", 180.0), ("lat", 90.0)):
+        valid = valid & F.col(f"{c}_old").between(-most, most) & F.col(f"{c}_new").between(-most, most)
+    distance = geo.haversine_m(F.col("x_old"), F.col("y_old"), F.col("x_new"), F.col("y_new"))
+    return moved.where(~same).select(
+        "site_id", "lon_old", "lat_old", "datum_old", "lon_new", "lat_new", "datum_new", F.when(valid, distance).alias("distance_m")
+    )

@@ -62,15 +62,15 @@ def daily_site_means(harmonized: DataFrame) -> DataFrame:
     ).agg(*_value_stats())
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (mean of the two middle values when the
-    count is even), without holding any group's values in one task.
+    count is even), without holding any group's values in one task. A row counts ``weight`` times.
 
     Rows are reduced to counts per (group, value), range-partitioned on (group, value), and
     ranked within each partition; each partition's per-group totals give the offsets of the
     partitions after it. A value's rank range is then known, and the middle ranks are picked.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("__n"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value)]
     ranged = counts.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
     local = cut_lineage(ranged.withColumn(
@@ -100,21 +100,21 @@ def monthly_cell_medians(harmonized: DataFrame, stations: DataFrame) -> DataFram
     """Monthly exact median per grid cell, parameter and unit, with the number of sites.
 
     Rows are placed in the cell of their station's stored coordinates; rows without a station
-    or a cell are left out. Counts come from one aggregation and the median from
-    :func:`exact_median`, so a busy cell-month is never gathered into one task.
+    or a cell are left out. Rows are first reduced to counts per site, month and value; counts,
+    sites and the median (:func:`exact_median`) all come from those.
     """
     cells = stations.select("site_id", spatial.cell_id("lon", "lat").alias("grid_id")).where(
         F.col("grid_id").isNotNull()
     )
-    rows = (
-        usable(harmonized).select("site_id", "parameter", "unit", "value", "sample_date").join(cells, "site_id")
-        .withColumn("month", F.trunc("sample_date", "month"))
+    reduced = usable(harmonized).groupBy("site_id", "parameter", "unit", F.trunc("sample_date", "month").alias("month"), "value").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    rows = cut_lineage(reduced.join(cells, "site_id"))
     keys = ["grid_id", "parameter", "unit", "month"]
     sizes = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_values"), F.count_distinct("site_id").alias("n_sites")
+        F.sum("n").alias("n_values"), F.count_distinct("site_id").alias("n_sites")
     )
-    medians = exact_median(rows, keys, "value")
+    medians = exact_median(rows, keys, "value", "n")
     return null_safe_join(sizes, medians, keys).select(*keys, "n_values", "median_value", "n_sites")
 
 
@@ -228,3 +228,57 @@ def site_sampling_gaps(harmonized: DataFrame, min_gap_days: int = 365) -> DataFr
         "site_id", "parameter", "gap_start", F.col("sample_date").alias("gap_end"),
         F.datediff("sample_date", "gap_start").alias("gap_days"),
     ).where(F.col("gap_days") > F.lit(int(min_gap_days)))
+
+
+def site_trends(harmonized: DataFrame) -> DataFrame:
+    """Robust trend per site, parameter and unit: the median slope over all pairs of yearly medians
+    (Theil-Sen), and how many pairs rise minus how many fall (Kendall's S).
+
+    Yearly medians are exact and spread over tasks; a series then holds one value per year.
+    """
+    series = ["site_id", "parameter", "unit"]
+    rows = usable(harmonized).select(*series, F.year("sample_date").alias("year"), "value")
+    yearly = exact_median(rows, [*series, "year"], "value")
+    years = F.array_sort(F.collect_list(F.struct("year", F.col("median_value").alias("v"))))
+
+    def change(a: Column, b: Column) -> Column:
+        d = b["v"] - a["v"]
+        return F.struct(F.when(F.abs(d) <= 1e-9, 0.0).otherwise(d).alias("d"), (b["year"] - a["year"]).alias("span"))
+
+    pairs = F.flatten(F.transform("ys", lambda a: F.transform(F.filter("ys", lambda b: b["year"] > a["year"]), lambda b: change(a, b))))
+    slopes = F.array_sort(F.transform("pairs", lambda p: p["d"] / p["span"]))
+    n = F.size("slopes")
+    return yearly.groupBy(*series).agg(years.alias("ys")).where(F.size("ys") > 1).withColumn("pairs", pairs).withColumn("slopes", slopes).select(
+        *series, F.col("ys")[0]["year"].alias("first_year"), F.element_at("ys", -1)["year"].alias("last_year"),
+        F.size("ys").cast("long").alias("n_years"),
+        ((F.get("slopes", F.floor((n - 1) / 2).cast("int")) + F.get("slopes", F.floor(n / 2).cast("int"))) / 2).alias("slope_per_year"),
+        (F.size(F.filter("slopes", lambda s: s > 0)) - F.size(F.filter("slopes", lambda s: s < 0))).cast("long").alias("kendall_s"),
+    )
+
+
+def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
+    """Each usable nitrate result with the discharge of its site's nearest day of measurement; of two
+    equally near days the earlier.
+
+    The search for the nearest day runs over days, not records, so a busy site stays small.
+    """
+    nitrate = usable(harmonized).where(F.col("parameter") == "nitrate").select(
+        "result_id", "site_id", F.col("sample_date").alias("start_date"), "characteristic", "value", "unit", "loaded_at"
+    )
+    flows = harmonized.where(
+        (F.col("characteristic") == "Stream discharge") & (F.col("unit") == "ft3/s") & F.col("value").isNotNull() & ~F.col("flag_missing_result")
+    ).groupBy("site_id", iso_date("start_date").alias("day")).agg(F.avg("value").alias("cfs")).where("site_id is not null and day is not null")
+    wanted = nitrate.select("site_id", F.col("start_date").alias("day")).where("site_id is not null").distinct()
+    days = wanted.join(flows, ["site_id", "day"], "full").withColumn("flow", F.when(F.col("cfs").isNotNull(), F.struct("day", "cfs")))
+    by_day = Window.partitionBy("site_id").orderBy("day")
+    before = F.last("flow", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("flow", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    earlier = F.datediff("day", "before.day") <= F.datediff("after.day", "day")
+    nearest = days.withColumns({"before": before, "after": after}).select(
+        "site_id", F.col("day").alias("start_date"),
+        F.when(F.col("after").isNull() | earlier, F.col("before")).otherwise(F.col("after")).alias("near"),
+    )
+    return nitrate.join(nearest, ["site_id", "start_date"], "left").select(
+        *nitrate.columns, F.col("near.day").alias("discharge_date"), F.col("near.cfs").alias("discharge_cfs"),
+        F.datediff("near.day", "start_date").alias("gap_days"),
+    )

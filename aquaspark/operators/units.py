@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aquaspark.operators.common import cut_lineage
+
 
 @dataclass(frozen=True)
 class UnitRule:
@@ -150,6 +152,8 @@ def apply_cleaners(
         out = out.withColumns(projection)
     if not functions:
         return out
+    # Every cleaner reads these rows, so what led to them runs once.
+    out = cut_lineage(out)
     columns = out.columns
     custom = F.col(parameter).isin(list(functions))
     parts = [out.where(~custom | F.col(parameter).isNull())]

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaspark.operators import clusters, refresh, spatial, stats, unit_inference
+from aquaspark.operators.harmonize import harmonize
 from aquaspark.plans import inputs
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
+from aquaspark.sources import tables
 from aquaspark.sources.merge import latest_by, merge_into, read_merged
 
 log = logging.getLogger(__name__)
@@ -137,3 +139,17 @@ def refresh_changed_units(spark: SparkSession, base: str) -> DataFrame:
 def site_sampling_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Interruptions of more than a year between sampling days, per site and parameter."""
     return stats.site_sampling_gaps(inputs.harmonized(spark, base))
+
+
+def site_trends(spark: SparkSession, base: str) -> DataFrame:
+    return stats.site_trends(inputs.harmonized(spark, base))
+
+
+def nitrate_with_discharge(spark: SparkSession, base: str) -> DataFrame:
+    table = harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate"])
+    return stats.nitrate_with_discharge(table)
+
+
+def station_relocations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations that moved, or changed datum, since the earlier station list."""
+    return spatial.relocations(tables.read_table(spark, base, "wq_stations_prior"), inputs.stations(spark, base))

@@ -9,7 +9,7 @@ than from a long lineage.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,15 @@ from aquaspark.plans import inputs
 from aquaspark.plans.harmonize_phase import run_harmonize
 from aquaspark.plans.request import DEFAULT_REQUEST, Request
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.storage import read_partitioned, read_summary_csv, write_partitioned, write_summary, write_summary_csv
+from aquaspark.sources.storage import read_partitioned, read_summary_csv, replace_partitions, write_partitioned, write_summary, write_summary_csv
 
 log = logging.getLogger(__name__)
 
+#: Two river basins and the states whose stations count; no area.
+WATERSHED_REQUEST = replace(
+    DEFAULT_REQUEST, aoi_id=None, huc8_prefixes=("03", "1118"), state_codes=("21", "28", "31", "32", "36", "37", "51")
+)
+
 INVENTORY_SUMMARY_SCHEMA = "characteristic string, n_sites bigint, n_records bigint"
 
 
@@ -57,6 +62,12 @@ def request_filter(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def request_filter_by_watershed(spark: SparkSession, base: str) -> DataFrame:
+    """Raw results of stations in given watersheds and states, with or without coordinates."""
+    names = request_names(spark, base, WATERSHED_REQUEST)
+    return inventory.request_filter(inputs.results(spark, base), inputs.stations(spark, base), names, WATERSHED_REQUEST)
+
+
 def inventory_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per site and characteristic, records matching the default request over the whole table."""
     return inventory.inventory_counts(
@@ -132,7 +143,7 @@ def write_batches(spark: SparkSession, extracted: DataFrame, path: str) -> DataF
 
 def extract_frame(spark: SparkSession, base: str, plan: DataFrame, request: Request = DEFAULT_REQUEST) -> DataFrame:
     results = inputs.results(spark, base)
-    row_filter = request.media_predicate() & request.date_predicate()
+    row_filter = request.result_predicate(request_names(spark, base, request))
     return extract.extract_batches(results, plan, row_filter)
 
 
@@ -232,7 +243,7 @@ def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUE
     out = out_dir or new_output_dir(spark, "request")
     inv_frame = inventory_frame(spark, base, request).checkpoint()
     if inv_frame.isEmpty():
-        raise ValueError("the inventory is empty: no site of the request lies in the area")
+        raise ValueError("the inventory is empty: no site of the request holds matching records")
     inv = _write_read(spark, inv_frame, f"{out}/inventory")
     expected = inventory.inventory_summary(inv)
     write_summary_csv(expected, f"{out}/inventory_summary", ["characteristic"])
@@ -258,6 +269,11 @@ def end_to_end_request(spark: SparkSession, base: str) -> DataFrame:
     return run_request(spark, base).harmonized
 
 
+def end_to_end_by_watershed(spark: SparkSession, base: str) -> DataFrame:
+    """The analysis table of a request by watersheds and states, after every phase has written its outputs."""
+    return run_request(spark, base, WATERSHED_REQUEST).harmonized
+
+
 def read_inventory_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_summary_csv(spark, path, INVENTORY_SUMMARY_SCHEMA)
 
@@ -268,3 +284,24 @@ def batch_completeness(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     run = run_extract(spark, base, new_output_dir(spark, "batch_completeness"))
     return extract.batch_completeness(run.plan, run.records)
+
+
+def resume_extract(
+    spark: SparkSession, base: str, out_dir: str, plan: DataFrame, request: Request = DEFAULT_REQUEST
+) -> DataFrame:
+    """Finish the download in ``out_dir``: extract the batches anew whose stored rows are not as many as planned.
+
+    Complete batches are not touched. A run that stops halfway leaves some batches incomplete, which
+    the next one finds. Returns all stored rows; ``resumed`` marks those of batches extracted now.
+    """
+    schema = inputs.results(spark, base).withColumn("download_grp", F.lit("")).schema
+    stored = read_partitioned(spark, f"{out_dir}/records", schema, schema.names)
+    redo = _write_read(spark, extract.retry_plan(plan, stored), f"{out_dir}/retry_plan")
+    replace_partitions(extract.cluster_by_batch(extract_frame(spark, base, redo, request)), f"{out_dir}/records", ["download_grp"])
+
+    records = read_partitioned(spark, f"{out_dir}/records", schema, schema.names)
+    expected = inventory.inventory_summary(plan.withColumnRenamed("results_count", "result_count"))
+    reconciled = extract.reconcile(expected, extract.extract_summary(records))
+    write_summary_csv(reconciled, f"{out_dir}/reconciliation", ["characteristic"])
+    labels = redo.select("download_grp").distinct().withColumn("resumed", F.lit(True))
+    return records.join(labels, "download_grp", "left").select(*schema.names, F.coalesce("resumed", F.lit(False)).alias("resumed"))

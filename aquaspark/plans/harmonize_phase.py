@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaspark.operators.harmonize import harmonize
-from aquaspark.sources.storage import read_partitioned, read_summary_csv, write_partitioned, write_summary_csv
+from aquaspark.operators.units import Cleaner
+from aquaspark.operators.vocabulary import group_names
+from aquaspark.sources.storage import read_partitioned, read_summary_csv, replace_partitions, write_partitioned, write_summary_csv
 
 log = logging.getLogger(__name__)
 
 RECORD_SUMMARY_SCHEMA = "parameter string, characteristic string, unit string, n_records bigint"
 
 
-def record_summary(harmonized: DataFrame) -> DataFrame:
-    """Harmonized rows per (parameter, characteristic, unit); null is its own group."""
-    return harmonized.groupBy("parameter", "characteristic", "unit").agg(F.count(F.lit(1)).alias("n_records"))
+def record_summary(harmonized: DataFrame, by: Sequence[str] = ("parameter", "characteristic", "unit")) -> DataFrame:
+    """Harmonized rows per value of the columns ``by``; null is its own group.
+
+    Columns that the table lacks are skipped and repeated names count once; with none left, one row counts all.
+    """
+    return harmonized.groupBy(*[c for c in dict.fromkeys(by) if c in harmonized.columns]).agg(F.count(F.lit(1)).alias("n_records"))
 
 
 @dataclass
@@ -71,3 +77,19 @@ def run_harmonize(
 
 def read_record_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_summary_csv(spark, path, RECORD_SUMMARY_SCHEMA)
+
+
+def update_parameter(
+    spark: SparkSession, results: DataFrame, crosswalk: DataFrame, out_dir: str, parameter: str, cleaner: Cleaner
+) -> DataFrame:
+    """Apply a new or changed cleaner to one parameter of the table that :func:`run_harmonize` wrote.
+
+    The parameter's rows are harmonized anew from the raw results, so running this twice converts
+    nothing twice. Only their part of the table is rewritten; the record summary is brought up to date.
+    """
+    raw = results.where(F.col("characteristic").isin(group_names(crosswalk, [parameter])))
+    rows = harmonize(raw, crosswalk, [parameter], {parameter: cleaner})
+    replace_partitions(rows.where(F.col("parameter") == parameter), f"{out_dir}/harmonized", ["parameter"])
+    table = read_partitioned(spark, f"{out_dir}/harmonized", rows.schema, rows.columns)
+    write_summary_csv(record_summary(table), f"{out_dir}/record_summary", ["parameter", "characteristic", "unit"])
+    return table

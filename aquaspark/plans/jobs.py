@@ -26,7 +26,7 @@ from aquaspark.plans.request import DEFAULT_REQUEST
 from aquaspark.schema import RESULT_COLUMNS
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
 from aquaspark.sources import tables
-from aquaspark.sources.storage import write_summary, write_summary_csv, write_table
+from aquaspark.sources.storage import read_partitioned, write_partitioned, write_summary, write_summary_csv, write_table
 
 
 # ---------------------------------------------------------------- ingest and formatting
@@ -142,6 +142,30 @@ def harmonized_record_summary(spark: SparkSession, base: str) -> DataFrame:
     return write_summary(record_summary(harmonized(spark, base)), out, ["parameter", "characteristic", "unit"])
 
 
+def record_summary_by_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Harmonized records per organization, medium, parameter and missing flag (and depth, if a table has it), saved as a CSV log."""
+    by = ["org_id", "media", "parameter", "flag_missing_result", "sample_depth"]
+    summary = record_summary(harmonized(spark, base), by)
+    return write_summary(summary, new_output_dir(spark, "record_summary_by_columns"), summary.columns[:-1])
+
+
+def _by_parameter(spark: SparkSession, table: DataFrame, job: str) -> DataFrame:
+    """``table`` written with one part per parameter and read back."""
+    path = write_partitioned(table, new_output_dir(spark, job), ["parameter"])
+    return read_partitioned(spark, path, table.schema, table.columns)
+
+
+def harmonized_partition_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The harmonized table as read back from its parts: digit-only text is still text."""
+    return _by_parameter(spark, harmonized(spark, base), "harmonized_partition_roundtrip")
+
+
+def harmonize_keep_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """All results harmonized, none removed; repeated measurements are flagged for analysts to judge."""
+    table = hz.harmonize(_results(spark, base), _crosswalk(spark, base), GROUPS, keep_duplicates=True)
+    return _by_parameter(spark, table, "harmonize_keep_duplicates")
+
+
 def csv_summary_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the record summary as one CSV file and read it back with its declared schema."""
     path = write_summary_csv(
@@ -256,6 +280,12 @@ def assign_cells(spark: SparkSession, base: str) -> DataFrame:
     return spatial.assign_cells(_stations(spark, base))
 
 
+def global_grid(spark: SparkSession, base: str, dx: float = 2.0, dy: float = 2.0) -> DataFrame:
+    """All grid cells of the globe with their bounds and number of stations, empty cells included."""
+    n = spatial.assign_cells(_stations(spark, base), dx, dy).groupBy("grid_id").agg(F.count(F.lit(1)).alias("n_stations"))
+    return spatial.global_grid(spark, dx, dy).join(n, "grid_id", "left").fillna(0, ["n_stations"])
+
+
 def cells_in_aoi(spark: SparkSession, base: str) -> DataFrame:
     return spatial.cells_in_aoi(spark, _vertices(spark, base), DEFAULT_REQUEST.aoi_id, 0.0)
 

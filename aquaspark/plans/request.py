@@ -24,11 +24,12 @@ class Request:
     media: tuple[str, ...] = ("Water", "water")
     site_type: str | None = "Stream"
     min_results: int = 1
-    aoi_id: str = "aoi_piedmont"
+    # None: no area; sites count wherever they lie, without coordinates too.
+    aoi_id: str | None = "aoi_piedmont"
     buffer_m: float = 0.0
     # Optional station-side filters, the usual alternatives to an area: exact site
     # ids, a WGS84 box (xmin, ymin, xmax, ymax) on stored coordinates, watershed code prefixes and
-    # state codes. None means no filter.
+    # state codes. None means no filter, and so does an empty list of prefixes or states.
     site_ids: tuple[str, ...] | None = None
     bbox: tuple[float, float, float, float] | None = None
     huc8_prefixes: tuple[str, ...] | None = None
@@ -44,12 +45,12 @@ class Request:
         if self.bbox is not None:
             xmin, ymin, xmax, ymax = self.bbox
             pred = pred & F.col("lon").between(xmin, xmax) & F.col("lat").between(ymin, ymax)
-        if self.huc8_prefixes is not None:
+        if self.huc8_prefixes:
             hit = F.lit(False)
             for prefix in self.huc8_prefixes:
                 hit = hit | F.col("huc8").startswith(prefix)
             pred = pred & hit
-        if self.state_codes is not None:
+        if self.state_codes:
             pred = pred & F.col("state_code").isin(list(self.state_codes))
         # Used in where(): a null result drops the row like false, and the plain predicate can
         # still be pushed to the Parquet scan.

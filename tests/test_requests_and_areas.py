@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from aquaspark.operators.spatial import harmonize_datum, sites_near_aoi
+from aquaspark.operators.spatial import harmonize_datum, relocations, sites_near_aoi
 from aquaspark.plans import download, jobs
 from aquaspark.plans.request import DEFAULT_REQUEST
 from aquaspark.streaming import jobs as streaming
@@ -61,3 +61,27 @@ def test_quarantine_without_bad_rows(spark, base, tmp_path):
     good = spark.read.parquet(f"{base}/wq_results.parquet").where("characteristic is not null and start_date = '2015-06-01'")
     good.write.parquet(str(tmp_path / "wq_results.parquet"))
     assert jobs.quarantine_invalid_rows(spark, str(tmp_path)).count() == 0
+
+
+def test_requests_without_an_area_find_sites_without_coordinates(spark, base, tmp_path):
+    run = download.run_request(spark, base, download.WATERSHED_REQUEST, str(tmp_path / "out"))
+    wanted = download.request_filter_by_watershed(spark, base).join(
+        spark.createDataFrame([(n,) for n in download.valid_request_names(spark, base)], "characteristic string"), "characteristic", "left_semi")
+    assert run.records.count() == wanted.count() > 0
+    pairs = run.plan.select("site_id", "characteristic")
+    assert pairs.count() == pairs.distinct().count() == wanted.select("site_id", "characteristic").distinct().count()
+    assert run.plan.where("download_grp is null").isEmpty()
+    # A second try finds nothing to do.
+    again = download.resume_extract(spark, base, str(tmp_path / "out"), run.plan, download.WATERSHED_REQUEST)
+    assert again.where("resumed").isEmpty() and again.count() == wanted.count()
+
+
+def test_moves_between_station_lists(spark):
+    schema = "site_id string, lon double, lat double, datum string"
+    old = spark.createDataFrame([("still", 1.0, 1.0, "WGS84"), ("relabelled", 1.0, 1.0, "NAD83"), ("across", 179.5, 0.0, "WGS84"),
+                                 ("lost", 5.0, 5.0, None), ("gone", 0.0, 0.0, None)], schema)
+    new = spark.createDataFrame([("still", 1.0, 1.0, "WGS84"), ("relabelled", 1.0, 1.0, "WGS84"), ("across", -179.5, 0.0, "WGS84"),
+                                 ("lost", None, 5.0, None), ("new", 0.0, 0.0, None)], schema)
+    got = {r.site_id: r.distance_m for r in relocations(old, new).collect()}
+    assert set(got) == {"relabelled", "across", "lost"} and got["lost"] is None
+    assert abs(got["relabelled"]) < 1e-6 and abs(got["across"] - 6371010 * 3.141592653589793 / 180) < 0.01
