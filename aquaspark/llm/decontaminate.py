@@ -1,8 +1,8 @@
 """Finding documents that contain benchmark items, word for word or reworded.
 
 Benchmark passages become TF-IDF vectors, and a randomised singular value decomposition, summed over
-Spark's tasks, gives the latent space that they span. Every stretch of a document is projected into it,
-and those close to an item by cosine are candidates. A candidate is a leak if the item's words stand there in
+Spark's tasks, gives the latent space that they span. A space has a direction for each of its passages, so it holds all
+of them in full. Every stretch of a document is projected into it, and those close to an item by cosine are candidates. A candidate is a leak if the item's words stand there in
 order: nearly all of them, or most of them with the item's answer, its last sentence, whole.
 """
 
@@ -20,8 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from aquaspark.llm.text_bytes import text_blocks, word_hashes
 
-#: Items that go to the tasks together.
+#: Items that are weighted together, in one pass over the documents.
 BLOCK_ITEMS = 2048
+#: Items that share a latent space.
+SPACE_ITEMS = 256
 #: Words in a stretch; one starts at every half.
 STRETCH = 20
 _LETTERS = np.zeros(256, dtype=bool)
@@ -43,7 +45,7 @@ def common_words(one: np.ndarray, other: np.ndarray) -> int:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items: word sequences, answers, and what the search needs of the latent space."""
+    """The benchmark items of one latent space: word sequences, answers, and what the search needs of the space."""
 
     ids: list
     words: list[np.ndarray]
@@ -135,39 +137,45 @@ def latent_basis(passages: DataFrame, size: int, rank: int, rounds: int = 2, see
     return basis
 
 
-def _prepared(documents: DataFrame, items: list, rank: int) -> Items | None:
+def _latent_items(documents: DataFrame, ids: list, words: list[np.ndarray], answers: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray, other_weight: float) -> Items:
+    """The search data of items that share a latent space, with their part of the vocabulary."""
+    own = np.unique(np.concatenate(words))
+    weights = weights[np.searchsorted(vocabulary, own)]
+    rows = []
+    for item in words:
+        at, times = np.unique(np.searchsorted(own, item), return_counts=True)
+        value = times * weights[at]
+        rows.append((at, value / np.linalg.norm(value)))
+    passages = documents.sparkSession.createDataFrame([(a.tolist(), v.tolist()) for a, v in rows], "words array<long>, weights array<double>")
+    basis = latent_basis(passages, len(own), len(rows))
+    latent = np.array([v @ basis[a] for a, v in rows])
+    by_word = np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
+    return Items(ids, words, answers, own, weights, other_weight, by_word, latent.astype(np.float32))
+
+
+def _prepared(documents: DataFrame, items: list) -> Iterator[Items]:
     """The search data for one block of items, weighted by all documents."""
     words = list(_word_arrays(pa.array([r.text for r in items], pa.string())))
     answers = list(_word_arrays(pa.array([r.text.rstrip(" .!?\n").replace("\n", " ").rpartition(". ")[2] for r in items], pa.string())))
     kept = [k for k, w in enumerate(words) if len(w)]
     if not kept:
-        return None
+        return
     vocabulary = np.unique(np.concatenate(words))
     n, counts = _document_counts(documents, vocabulary)
     # Squared, so that the few rare words of a stretch decide and the many common ones hardly count.
     weights = (np.log((n + 1) / (counts + 1)) + 0.1) ** 2
-    rows = []
-    for k in kept:
-        at, times = np.unique(np.searchsorted(vocabulary, words[k]), return_counts=True)
-        value = times * weights[at]
-        rows.append((at, value / np.linalg.norm(value)))
-    spark = documents.sparkSession
-    passages = spark.createDataFrame([(a.tolist(), v.tolist()) for a, v in rows], "words array<long>, weights array<double>")
-    basis = latent_basis(passages, len(vocabulary), min(rank, len(rows)))
-    latent = np.array([v @ basis[a] for a, v in rows])
-    # Items keep their direction in the latent space; those that it hardly holds are not blown up.
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 0.5)
-    by_word = np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-    return Items([items[k].item_id for k in kept], [words[k] for k in kept], [answers[k] for k in kept], vocabulary, weights,
-                 float(np.median(weights)), by_word, latent.astype(np.float32))
+    for first in range(0, len(kept), SPACE_ITEMS):
+        own = kept[first:first + SPACE_ITEMS]
+        yield _latent_items(documents, [items[k].item_id for k in own], [words[k] for k in own], [answers[k] for k in own],
+                            vocabulary, weights, float(np.median(weights)))
 
 
-def prepare_items(documents: DataFrame, benchmark: DataFrame, rank: int = 256) -> list:
-    """Broadcast search data of all items, in blocks of bounded size. Items without words match nothing."""
+def prepare_items(documents: DataFrame, benchmark: DataFrame) -> list:
+    """Broadcast search data of all items, by latent space. Items without words match nothing."""
     items = benchmark.where("text is not null").select("item_id", "text")
     n_blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    blocks = (_prepared(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == b).collect(), rank) for b in range(n_blocks))
-    return [documents.sparkSession.sparkContext.broadcast(b) for b in blocks if b]
+    blocks = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == b).collect() for b in range(n_blocks))
+    return [documents.sparkSession.sparkContext.broadcast(space) for block in blocks for space in _prepared(documents, block)]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.4, share: float = 0.8, share_with_answer: float = 0.7) -> DataFrame:

@@ -48,3 +48,25 @@ def without_repeats(rows, length):
         runs = sum(g and not before for before, g in zip([False, *gone], gone))
         out.append((i, len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
     return sorted(out)
+
+
+def leaks(docs, items, share=0.8, share_with_answer=0.7):
+    """(doc_id, item_id) where a text has enough of an item's words in order, from all pairs."""
+    split = lambda t: re.findall(r"[a-z0-9]+", t.lower())
+    out = set()
+    for i, text in docs:
+        words = split(text)
+        there = set(words)
+        for k, item in items:
+            own, answer = split(item), " ".join(split(item.rstrip(".").rpartition(". ")[2]))
+            if sum(w in there for w in own) < share_with_answer * len(own):
+                continue
+            row = [0] * (len(own) + 1)
+            for word in words:
+                last = row
+                row = [0]
+                for at, w in enumerate(own):
+                    row.append(last[at] + 1 if w == word else max(row[at], last[at + 1]))
+            if row[-1] >= share * len(own) or (row[-1] >= share_with_answer * len(own) and f" {answer} " in f" {' '.join(words)} "):
+                out.add((i, k))
+    return out

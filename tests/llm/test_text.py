@@ -63,6 +63,23 @@ def test_benchmark_leaks(spark):
     assert kept == {i for i, _ in docs} - {200, 201}
 
 
+def test_leaks_of_many_items_equal_brute_force(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(4, 8))) for _ in range(6000)]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(k, text(rng.randint(10, 50)) + ". " + text(6) + ".") for k in range(1500)]
+    docs = [(k, text(120)) for k in range(100)]
+    for k, item in items[::5]:
+        own = item.split()
+        for at in rng.sample(range(len(own) - 6), len(own) * (k % 4) // 10):
+            own[at] = "other"
+        docs.append((1000 + k, f"{text(rng.randint(0, 60))} {' '.join(own)} {text(rng.randint(0, 60))}"))
+    want = brute.leaks(docs, items)
+    assert len(want) >= 290
+    got = decontaminate.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 def test_quality_on_held_out_labels(spark, base):
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "x" * 200_000)], "doc_id long, text string")
