@@ -219,19 +219,47 @@ def without_spans(text: str, spans: list[dict], length: int) -> tuple[bytes, int
     return left, len(raw) - len(left), runs
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def count_words(raw: bytes, first: int, end: int) -> int:
+    """Words that lie whole between two places of a UTF-8 text. Signs of which only some bytes do are left out."""
+    while first < end and raw[first] & 0xC0 == 0x80:
+        first += 1
+    while first < end < len(raw) and raw[end] & 0xC0 == 0x80:
+        end -= 1
+    text = raw[first:end].decode()
+    before, after = raw[max(0, first - 4):first].decode("utf-8", "ignore")[-1:], raw[end:end + 4].decode("utf-8", "ignore")[:1]
+    return len(text.split()) - (before.isalnum() and text[:1].isalnum()) - (after.isalnum() and text[-1:].isalnum())
+
+
+def long_passages(text: str, spans: list[dict], window: int, length: int, words: int) -> list[dict]:
+    """The spans of passages that have ``length`` bytes or ``words`` words. Windows that start side by side form a passage."""
+    joined: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["first"]):
+        if joined and span["first"] <= joined[-1]["end"]:
+            joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+        else:
+            joined.append({"first": span["first"], "end": span["end"]})
+    raw = text.encode()
+    return [s for s in joined if s["end"] - 1 + window - s["first"] >= length or count_words(raw, s["first"], s["end"] - 1 + window) >= words]
+
+
+def remove_repeats(documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, ``key`` (see ``text_key``), and ``kept``: what is left of each
     changed text, without signs of which only some bytes are left (null for unchanged texts).
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else in the collection, in the same
     text too. Null texts count as empty. Of repeated rows, every one loses its text if it is long enough.
+    With ``words``, passages of so many words go as well, however short these are.
     """
+    # So many words have a byte each, and one between them, at least.
+    window = min(length, 2 * words - 1) if words else length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[], [], [], []]
             for text, spans, whole in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), batch["whole_sha256"].to_pylist(), strict=True):
-                left, removed, runs = without_spans(text or "", spans or [], length)
+                if words and spans:
+                    spans = long_passages(text, spans, window, length, words)
+                left, removed, runs = without_spans(text or "", spans or [], window)
                 for c, v in zip(columns, (removed, runs, whole or hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore") if removed else None), strict=True):
                     c.append(v)
             types = (pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -239,11 +267,11 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                                              names=["doc_id", "key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return repeated_spans(documents, length).select("doc_id", "key", "n_bytes", "text", "spans", "whole_sha256").mapInArrow(
+    return repeated_spans(documents, window).select("doc_id", "key", "n_bytes", "text", "spans", "whole_sha256").mapInArrow(
         run, f"doc_id {kind}, key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """The documents, in all their columns, with repeated strings cut out of ``text``."""
-    changed = remove_repeats(documents, length).where("kept is not null").select(F.col("key").alias("__key"), F.col("kept").alias("__kept")).dropDuplicates(["__key"])
+    changed = remove_repeats(documents, length, words).where("kept is not null").select(F.col("key").alias("__key"), F.col("kept").alias("__kept")).dropDuplicates(["__key"])
     return documents.join(changed, text_key() == F.col("__key"), "left").withColumn("text", F.coalesce("__kept", "text")).select(*documents.columns)

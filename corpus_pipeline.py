@@ -15,6 +15,10 @@ from aquaspark.llm.queries import tokenizer_file
 from aquaspark.llm.tables import read_table, written
 
 
+#: A passage of so many words is cut if it occurs more than once; so is one of 400 bytes, for text without spaces.
+REPEATED_WORDS = 51
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that the quality classifier accepts."""
     return quality.good_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -27,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that occur more than once."""
-    return repeated_text.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without passages of over 50 words that occur more than once."""
+    return repeated_text.without_repeats(docs, words=REPEATED_WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

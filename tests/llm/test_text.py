@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aquaspark.llm import decontaminate, jaccard_join, quality, repeated_text
 from tests.llm import brute
 
@@ -47,6 +48,20 @@ def test_repeats_are_cut_from_the_documents(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "one ", 2: " two", 3: "three", 4: None}
 
 
+def test_repeats_of_over_fifty_words_are_cut(spark):
+    rng = random.Random(6)
+    text = lambda n, size=5: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size)) for _ in range(n))
+    tiny, usual, short, line, unspaced = text(51, 1), text(51), text(50), text(30), text(1, 420)
+    own = [text(40) for _ in range(12)]
+    pairs = [(f"{own[0]}\n{tiny}\n{own[1]}", f"{own[0]}\n\n{own[1]}"), (f"“{tiny}” {own[2]}", f"“” {own[2]}"), (f"{own[3]}\n{usual}", f"{own[3]}\n"), (f"({usual})\n{own[4]}", f"()\n{own[4]}"),
+             *[(f"{own[k]}\n{short}\n{own[k + 1]}",) * 2 for k in (5, 7)], (f"!{unspaced}?", "!?"), (f"-{unspaced}.", "-."),
+             # Two short passages side by side are not a long one.
+             (f"{line}+{short}", f"{line}+{short}"), (f"{own[9]} {line}", f"{own[9]} {line}")]
+    docs = spark.createDataFrame([(k, a, len(a)) for k, (a, _) in enumerate(pairs)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text.split(), r.n_chars - len(r.text)) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {k: (b.split(), 0) for k, (_, b) in enumerate(pairs)}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(3000)]
