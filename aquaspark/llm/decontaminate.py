@@ -2,7 +2,8 @@
 
 Benchmark passages become TF-IDF vectors, and a randomised singular value decomposition, summed over
 Spark's tasks, gives the latent space that they span. A space has a direction for each of its passages, so it holds all
-of them in full. Every stretch of a document is projected into it, and those close to an item by cosine are candidates. A candidate is a leak if the item's words stand there in
+of them in full. Every stretch of a document is projected into it, and those close to a passage by cosine are candidates.
+Items much longer than a stretch are searched for by several passages, but judged whole. A candidate is a leak if the item's words stand there in
 order: nearly all of them, or most of them with the item's answer, its last sentence, whole.
 """
 
@@ -22,10 +23,12 @@ from aquaspark.llm.text_bytes import text_blocks, word_hashes
 
 #: Items that are weighted together, in one pass over the documents.
 BLOCK_ITEMS = 2048
-#: Items that share a latent space.
-SPACE_ITEMS = 256
+#: Passages that share a latent space, about; those of one item stay together.
+SPACE_PASSAGES = 256
 #: Words in a stretch; one starts at every half.
 STRETCH = 20
+#: Most words in a passage of an item.
+PASSAGE = 2 * STRETCH
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -54,10 +57,11 @@ class Items:
     weights: np.ndarray
     other_weight: float
     latent_words: np.ndarray
-    latent_items: np.ndarray
+    latent_passages: np.ndarray
+    item_of_passage: np.ndarray
 
     def candidates(self, words: np.ndarray, cosine: float) -> Iterator[tuple[int, int]]:
-        """``(first word, item)`` of the stretches near an item."""
+        """``(first word, item)`` of the stretches near a passage of an item."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[at] == words
         half = STRETCH // 2
@@ -66,15 +70,15 @@ class Items:
         total, inside = (np.concatenate(([0], np.cumsum(x))) for x in (square, square * known))
         ends = np.minimum(starts + STRETCH, len(words))
         norm = total[ends] - total[starts]
-        # A stretch cannot be nearer to any item than its known words' share of its length.
+        # A stretch cannot be nearer to any passage than its known words' share of its length.
         near = np.flatnonzero(inside[ends] - inside[starts] >= cosine**2 * norm)
         at = np.where(known, at, len(self.vocabulary))
         for part in np.split(near, range(2048, len(near), 2048)):
             place = starts[part][:, None] + np.arange(STRETCH)
             ids = np.where(place < len(words), at[np.minimum(place, len(words) - 1)], len(self.vocabulary))
-            score = self.latent_words[ids].sum(axis=1) @ self.latent_items.T
-            for row, item in zip(*np.nonzero(score >= cosine * np.sqrt(norm[part])[:, None]), strict=True):
-                yield int(starts[part[row]]), int(item)
+            score = self.latent_words[ids].sum(axis=1) @ self.latent_passages.T
+            for row, passage in zip(*np.nonzero(score >= cosine * np.sqrt(norm[part])[:, None]), strict=True):
+                yield int(starts[part[row]]), int(self.item_of_passage[passage])
 
     def leaks(self, words: np.ndarray, cosine: float, share: float, share_with_answer: float) -> dict[int, float]:
         """The items that stand in a text, with the share of their words found in order."""
@@ -137,20 +141,27 @@ def latent_basis(passages: DataFrame, size: int, rank: int, rounds: int = 2, see
     return basis
 
 
+def _passages(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words in as few passages of like length as hold them."""
+    return np.array_split(words, -(-len(words) // PASSAGE))
+
+
 def _latent_items(documents: DataFrame, ids: list, words: list[np.ndarray], answers: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray, other_weight: float) -> Items:
     """The search data of items that share a latent space, with their part of the vocabulary."""
     own = np.unique(np.concatenate(words))
     weights = weights[np.searchsorted(vocabulary, own)]
-    rows = []
-    for item in words:
-        at, times = np.unique(np.searchsorted(own, item), return_counts=True)
-        value = times * weights[at]
-        rows.append((at, value / np.linalg.norm(value)))
+    rows, item_of_passage = [], []
+    for k, item in enumerate(words):
+        for passage in _passages(item):
+            at, times = np.unique(np.searchsorted(own, passage), return_counts=True)
+            value = times * weights[at]
+            rows.append((at, value / np.linalg.norm(value)))
+            item_of_passage.append(k)
     passages = documents.sparkSession.createDataFrame([(a.tolist(), v.tolist()) for a, v in rows], "words array<long>, weights array<double>")
     basis = latent_basis(passages, len(own), len(rows))
     latent = np.array([v @ basis[a] for a, v in rows])
     by_word = np.vstack([basis * weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-    return Items(ids, words, answers, own, weights, other_weight, by_word, latent.astype(np.float32))
+    return Items(ids, words, answers, own, weights, other_weight, by_word, latent.astype(np.float32), np.array(item_of_passage))
 
 
 def _prepared(documents: DataFrame, items: list) -> Iterator[Items]:
@@ -164,8 +175,8 @@ def _prepared(documents: DataFrame, items: list) -> Iterator[Items]:
     n, counts = _document_counts(documents, vocabulary)
     # Squared, so that the few rare words of a stretch decide and the many common ones hardly count.
     weights = (np.log((n + 1) / (counts + 1)) + 0.1) ** 2
-    for first in range(0, len(kept), SPACE_ITEMS):
-        own = kept[first:first + SPACE_ITEMS]
+    space = np.cumsum([len(_passages(words[k])) for k in kept]) // SPACE_PASSAGES
+    for own in np.split(np.array(kept), np.flatnonzero(np.diff(space)) + 1):
         yield _latent_items(documents, [items[k].item_id for k in own], [words[k] for k in own], [answers[k] for k in own],
                             vocabulary, weights, float(np.median(weights)))
 

@@ -95,6 +95,18 @@ def test_leaks_of_many_items_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want
 
 
+def test_leaks_of_long_items(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(6000)]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(k, text(n) + ".") for k, n in enumerate((20, 41, 130, 200, 400, 1000, 3000))]
+    docs = [(k, text(120)) for k in range(50)] + [(100 + k, f"{text(33)} {item} {text(47)}") for k, item in items]
+    # Half of an item is not the item.
+    docs += [(200 + k, item[:len(item) // 2]) for k, item in items]
+    got = decontaminate.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(100 + k, k) for k, _ in items]
+
+
 def test_quality_on_held_out_labels(spark, base):
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "x" * 200_000)], "doc_id long, text string")
