@@ -25,9 +25,18 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies only the document with the smallest id."""
-    copies = jaccard_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies only the document with the smallest id, once. Null ids come last.
+
+    Rows are told apart by id and text, since ids can be null or shared. Rows equal in both are one document.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = jaccard_join.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    counts = groups.groupBy(F.col("doc_id").alias("__row")).agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first"))
+    # Only these few rows are looked at again; the others stay where they are.
+    marked = written(counts.where("n > 1 or __row != first").select("__row", (F.col("__row") == F.col("first")).alias("__stays")), "copies")
+    keyed = docs.withColumn("__row", row)
+    repeated = keyed.join(marked.where("__stays").select("__row"), "__row").dropDuplicates(["__row"])
+    return keyed.join(marked, "__row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

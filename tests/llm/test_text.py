@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aquaspark.llm import decontaminate, jaccard_join, quality, repeated_text
+from aquaspark.llm.tables import written
 from tests.llm import brute
 
 ODD = [(900, None), (901, ""), (902, "A b"), (903, "a B"), (904, " \n"), (905, "a b c d e"), (906, "a b c d e f")]
@@ -62,6 +63,27 @@ def test_repeats_of_over_fifty_words_are_cut(spark):
     assert got == {k: (b.split(), 0) for k, (_, b) in enumerate(pairs)}
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(90))
+    a, b, c, d, e, f = (text() for _ in range(6))
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (3, c + " end"), (None, d), (None, d), (None, d + " end"), (None, e), (4, e + " end"), (5, f),
+            (6, None), (6, None), (None, None), (7, "")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(4)
+    left = written(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "copies")
+    assert left.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    assert len([t for _, t in got if t in (d, d + " end")]) == 1
+    whole = {(1, a), (2, b), (2, c), (4, e + " end"), (5, f), (6, None), (None, None), (7, "")}
+    assert sorted(map(str, (x for x in got if x[1] not in (d, d + " end")))) == sorted(map(str, whole))
+    # The next stages lose no text, since no copy is left.
+    cut = written(corpus_pipeline.cut_repeats(spark, left, ""), "copies")
+    assert sorted(map(str, ((r.doc_id, r.text) for r in cut.collect()))) == sorted(map(str, got))
+    benchmark = spark.createDataFrame([(1, f[:200])], "item_id long, text string")
+    clean = decontaminate.without_leaks(cut, benchmark)
+    assert sorted(map(str, ((r.doc_id, r.text) for r in clean.collect()))) == sorted(map(str, (x for x in got if x[0] != 5)))
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(3000)]
