@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaspark.llm import decontaminate, jaccard_join, packing, quality, repeated_text, sharding, token_counts, url_filter, vector_search, warc
+from aquaspark.llm import decontaminate, jaccard_join, packing, quality, repeated_text, secret_scan, sharding, token_counts, url_filter, vector_search, warc
 from aquaspark.llm.tables import read_table
 
 #: Host and path of the sites that a crawl leaves out, and of the parts of them that it keeps.
@@ -69,3 +69,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("key", "kept")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has secrets, by form and by models learnt from the documents' own words."""
+    documents = read_table(spark, folder, "documents")
+    return secret_scan.count_secrets(documents, secret_scan.train(secret_scan.labelled_samples(documents)))
