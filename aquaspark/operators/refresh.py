@@ -12,12 +12,15 @@ per-unit summaries are shuffled, never the rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aquaspark.operators import spatial
 from aquaspark.operators.common import cut_lineage, null_safe_join
+from aquaspark.sources import versions
 
 UNIT_KEY = ["grid_id", "characteristic"]
 
@@ -114,41 +117,32 @@ def refresh_output(
     new_placed: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Bring a per-unit output (Parquet, partitioned by ``unit_hash``) in line with the new
-    snapshot: recompute added and changed units from their new rows and replace their
-    partitions, and drop the rows of removed units by rewriting the partitions that held them
-    (with an empty set when nothing else is left in them).
+    """Bring a per-unit output (see :func:`write_unit_output`) in line with the new snapshot:
+    recompute the units of ``changes`` from their new rows, and drop the rows of removed ones. Units
+    whose status is ``same`` or ``kept`` stay as they are.
 
     ``compute`` maps placed rows to output rows that keep ``grid_id`` and ``characteristic``.
-    Partitions are hash buckets of the unit key, so only buckets with a changed unit are read and
-    written; every other bucket is left as it is.
+    Partitions are hash buckets of the unit key, so only buckets with such a unit are read and
+    written. They are replaced all at once; a stop before that leaves the output as it was.
     """
-    dirty = changes.where(F.col("status") != "same").select(*UNIT_KEY, "status")
-    dirty_buckets = [r[0] for r in dirty.select(unit_bucket().alias("b")).distinct().collect()]
+    dirty = changes.where(~F.col("status").isin("same", "kept")).select(*UNIT_KEY, "status")
+    dirty_buckets = {f"{UNIT_PART}={r[0]}" for r in dirty.select(unit_bucket()).distinct().collect()}
     if not dirty_buckets:
         return
-    current = spark.read.parquet(output_path).where(F.col("unit_hash").isin(dirty_buckets))
+    fresh_rows = null_safe_join(new_placed, dirty.where(F.col("status") != "removed").select(*UNIT_KEY), UNIT_KEY, "left_semi")
+    fresh = compute(fresh_rows)
+    stored = versions.current(spark, output_path)
+    touched = versions.TableList(stored.number, {name: own for name, own in stored.folders.items() if name in dirty_buckets})
     # Units of the touched buckets that did not change keep their rows.
-    kept = null_safe_join(current, dirty.select(*UNIT_KEY), UNIT_KEY, "left_anti")
-    fresh_rows = null_safe_join(
-        new_placed, dirty.where(F.col("status").isin("added", "changed")).select(*UNIT_KEY), UNIT_KEY, "left_semi"
-    )
-    fresh = compute(fresh_rows).withColumn("unit_hash", unit_bucket())
-    replacement = cut_lineage(kept.unionByName(fresh.select(*kept.columns)).repartition("unit_hash"))
-    emptied = sorted(set(dirty_buckets) - {r[0] for r in replacement.select("unit_hash").distinct().collect()})
-    (
-        replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("unit_hash").parquet(output_path)
-    )
-    # A bucket whose units were all removed gets no rows above; overwrite it with an empty set.
-    empty = spark.createDataFrame([], replacement.drop("unit_hash").schema)
-    for b in emptied:
-        empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/unit_hash={b}")
+    kept = null_safe_join(versions.read_table(spark, output_path, fresh.schema, touched), dirty.select(*UNIT_KEY), UNIT_KEY, "left_anti")
+    replacement = kept.unionByName(fresh).withColumn(UNIT_PART, unit_bucket()).repartition(UNIT_PART)
+    versions.replace_partitions(replacement, output_path, [UNIT_PART], also=dirty_buckets)
 
 
 # The per-unit output holds one row per unit, so a few dozen buckets keep rewrites small
 # without scattering it over many tiny files.
 UNIT_BUCKETS = 64
+UNIT_PART = "unit_hash"
 
 
 def unit_bucket(n: int = UNIT_BUCKETS):
@@ -156,11 +150,12 @@ def unit_bucket(n: int = UNIT_BUCKETS):
 
 
 def write_unit_output(output: DataFrame, path: str) -> None:
-    """Write a per-unit output partitioned by its unit bucket."""
-    (
-        output.withColumn("unit_hash", unit_bucket()).repartition("unit_hash")
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("unit_hash").parquet(path)
-    )
+    """Write a per-unit output anew, partitioned by its unit bucket."""
+    versions.write_table(output.withColumn(UNIT_PART, unit_bucket()).repartition(UNIT_PART), path, [UNIT_PART])
+
+
+def read_unit_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return versions.read_table(spark, path, schema)
 
 
 def unit_summary(placed: DataFrame) -> DataFrame:
@@ -170,3 +165,34 @@ def unit_summary(placed: DataFrame) -> DataFrame:
         F.count_distinct("site_id").alias("n_sites"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def unit_inventory(placed: DataFrame, row_columns: list[str], built_at: Column) -> DataFrame:
+    """Per-unit output that can tell later whether its unit has changed: number of records, the two sums
+    of row hashes, and when it was built."""
+    h1, h2 = row_hashes(row_columns)
+    return placed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("n_records"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"), built_at.alias("built_at"))
+
+
+def rebuild_inventory(
+    spark: SparkSession, path: str, results: DataFrame, stations: DataFrame, run_time: datetime, forced_before: datetime | None = None
+) -> DataFrame:
+    """Update the unit inventory at ``path`` from all ``results``, and return it with what was done.
+
+    Units are ``added``, ``changed``, or ``forced`` because they were built before ``forced_before``; these are
+    built anew, at ``run_time``. The others are ``kept``. Units without records any more are dropped.
+    """
+    columns = results.columns
+    placed = place_in_cells(results, stations)
+    build = lambda rows: unit_inventory(rows, columns, F.lit(run_time).cast("timestamp"))
+    schema = build(placed).schema
+    stored = read_unit_output(spark, path, schema).select(*UNIT_KEY, F.col("n_records").alias("n_old"), F.col("h1").alias("o1"), F.col("h2").alias("o2"), "built_at")
+    both = null_safe_join(stored, unit_fingerprints(results, stations, columns), UNIT_KEY, "full")
+    same = (F.col("n_old") == F.col("n")) & (F.col("o1") == F.col("h1")) & (F.col("o2") == F.col("h2"))
+    status = (
+        F.when(F.col("n_old").isNull(), F.lit("added")).when(F.col("n").isNull(), F.lit("removed")).when(~same, F.lit("changed"))
+        .when(F.col("built_at") < F.lit(forced_before).cast("timestamp"), F.lit("forced")).otherwise(F.lit("kept"))
+    )
+    changes = cut_lineage(both.select(*UNIT_KEY, status.alias("status")))
+    refresh_output(spark, path, changes, placed, build)
+    return null_safe_join(read_unit_output(spark, path, schema), changes, UNIT_KEY).select(*UNIT_KEY, "status", "n_records", "built_at")

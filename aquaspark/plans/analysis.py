@@ -107,8 +107,9 @@ def upsert_result_revisions(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     results = inputs.results(spark, base)
     target = new_output_dir(spark, "upsert_result_revisions")
-    merge_into(spark, target, results, ["result_id"], latest_by(["result_id"], "loaded_at"))
-    return read_merged(spark, target, results.schema)
+    latest = latest_by(["result_id"], "loaded_at")
+    merge_into(spark, target, results, ["result_id"], latest)
+    return read_merged(spark, target, results.schema, latest)
 
 
 # Snapshot boundary of the refresh job: rows loaded before it form the old snapshot.

@@ -19,7 +19,8 @@ from aquaspark.plans import inputs
 from aquaspark.plans.harmonize_phase import run_harmonize
 from aquaspark.plans.request import DEFAULT_REQUEST, Request
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.storage import read_partitioned, read_summary_csv, replace_partitions, write_partitioned, write_summary, write_summary_csv
+from aquaspark.sources import versions
+from aquaspark.sources.storage import read_summary_csv, write_summary, write_summary_csv
 
 log = logging.getLogger(__name__)
 
@@ -135,10 +136,9 @@ def write_batches(spark: SparkSession, extracted: DataFrame, path: str) -> DataF
     """Write extracted rows in one folder per batch label and read them back (labels as text).
 
     Rows are first clustered by batch (oversized batches split by adaptive execution), so each
-    batch is written as a few files."""
-    arranged = extract.cluster_by_batch(extracted)
-    write_partitioned(arranged, path, ["download_grp"])
-    return read_partitioned(spark, path, extracted.schema, extracted.columns)
+    batch is written as a few files. Batches of an earlier download in the same place are gone afterwards."""
+    versions.write_table(extract.cluster_by_batch(extracted), path, ["download_grp"])
+    return versions.read_table(spark, path, extracted.schema)
 
 
 def extract_frame(spark: SparkSession, base: str, plan: DataFrame, request: Request = DEFAULT_REQUEST) -> DataFrame:
@@ -235,8 +235,8 @@ def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUE
     """Inventory, download and harmonize one request, writing every table and log.
 
     Outputs under ``out_dir``: ``inventory``, ``inventory_summary`` (CSV), ``plan``,
-    ``records/download_grp=...``, ``empty_batches``, ``stations``, ``extract_summary`` and
-    ``reconciliation`` (CSV), ``harmonized/parameter=...`` and ``record_summary`` (CSV).
+    ``records`` (a folder for each batch), ``empty_batches``, ``stations``, ``extract_summary`` and
+    ``reconciliation`` (CSV), ``harmonized`` (a folder for each parameter) and ``record_summary`` (CSV).
     Fails, before writing anything else, when the inventory is empty.
     """
     ensure_checkpoint_dir(spark)
@@ -291,15 +291,15 @@ def resume_extract(
 ) -> DataFrame:
     """Finish the download in ``out_dir``: extract the batches anew whose stored rows are not as many as planned.
 
-    Complete batches are not touched. A run that stops halfway leaves some batches incomplete, which
-    the next one finds. Returns all stored rows; ``resumed`` marks those of batches extracted now.
+    Complete batches are not touched, and incomplete ones are replaced all at once, so a run that stops halfway
+    loses none. Returns all stored rows; ``resumed`` marks those of batches extracted now.
     """
     schema = inputs.results(spark, base).withColumn("download_grp", F.lit("")).schema
-    stored = read_partitioned(spark, f"{out_dir}/records", schema, schema.names)
+    stored = versions.read_table(spark, f"{out_dir}/records", schema)
     redo = _write_read(spark, extract.retry_plan(plan, stored), f"{out_dir}/retry_plan")
-    replace_partitions(extract.cluster_by_batch(extract_frame(spark, base, redo, request)), f"{out_dir}/records", ["download_grp"])
+    versions.replace_partitions(extract.cluster_by_batch(extract_frame(spark, base, redo, request)), f"{out_dir}/records", ["download_grp"])
 
-    records = read_partitioned(spark, f"{out_dir}/records", schema, schema.names)
+    records = versions.read_table(spark, f"{out_dir}/records", schema)
     expected = inventory.inventory_summary(plan.withColumnRenamed("results_count", "result_count"))
     reconciled = extract.reconcile(expected, extract.extract_summary(records))
     write_summary_csv(reconciled, f"{out_dir}/reconciliation", ["characteristic"])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from aquaspark.operators.harmonize import harmonize
 from aquaspark.operators.units import Cleaner
 from aquaspark.operators.vocabulary import group_names
-from aquaspark.sources.storage import read_partitioned, read_summary_csv, replace_partitions, write_partitioned, write_summary_csv
+from aquaspark.sources import versions
+from aquaspark.sources.storage import read_summary_csv, write_summary_csv
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +56,9 @@ def run_harmonize(
     the record summary log. Reading the written table back cuts the lineage for later steps.
     """
     harmonized = harmonize(results, crosswalk, groups, cleaners)
-    columns = harmonized.columns
-    schema = harmonized.schema
     table_path = f"{out_dir}/harmonized"
-    write_partitioned(harmonized, table_path, ["parameter"])
-    table = read_partitioned(spark, table_path, schema, columns)
+    versions.write_table(harmonized, table_path, ["parameter"])
+    table = versions.read_table(spark, table_path, harmonized.schema)
     n_input = results.count()
     # The record summary is one small pass over the written table; its total is the row count.
     summary = record_summary(table).cache()
@@ -89,7 +88,7 @@ def update_parameter(
     """
     raw = results.where(F.col("characteristic").isin(group_names(crosswalk, [parameter])))
     rows = harmonize(raw, crosswalk, [parameter], {parameter: cleaner})
-    replace_partitions(rows.where(F.col("parameter") == parameter), f"{out_dir}/harmonized", ["parameter"])
-    table = read_partitioned(spark, f"{out_dir}/harmonized", rows.schema, rows.columns)
+    versions.replace_partitions(rows.where(F.col("parameter") == parameter), f"{out_dir}/harmonized", ["parameter"])
+    table = versions.read_table(spark, f"{out_dir}/harmonized", rows.schema)
     write_summary_csv(record_summary(table), f"{out_dir}/record_summary", ["parameter", "characteristic", "unit"])
     return table

@@ -1,11 +1,12 @@
 """Keyed merges into Parquet tables without a table format.
 
 A merged table is stored partitioned by ``bucket = pmod(xxhash64(key), n_buckets)``, optionally
-below the day the rows were loaded. A merge reads only the partitions its updates touch
-(partition pruning), reduces their rows together with the updates, cuts the lineage with a
-reliable checkpoint, and overwrites just those partitions with dynamic partition overwrite. Every reduction used here (latest version per key, distinct rows,
-replacement of a key's row) is idempotent and independent of arrival order, so replaying a batch
-after a failure, or merging the same deliveries again, leaves the table unchanged.
+below the period in which the rows were loaded. A merge adds the reduced batch as new files, so it costs what the batch
+costs, whichever buckets its keys fall into. Readers reduce what a partition's batches hold
+together; a partition that has gathered many is rewritten as one. Every reduction used here (latest
+version per key, distinct rows, replacement of a key's row) is idempotent and independent of arrival order, so
+replaying a batch after a failure, or merging the same deliveries again, leaves the table unchanged. Each change shows
+at once or not at all (see :mod:`aquaspark.sources.versions`).
 """
 
 from __future__ import annotations
@@ -17,26 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions.text import utc_date
-from aquaspark.session import ensure_checkpoint_dir
+from aquaspark.sources import versions
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+#: A partition is rewritten once it consists of more batches than this.
+MOST_BATCHES = 8
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(n_buckets))).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # Optional coarse partition written above the bucket: the UTC period in which a row was loaded.
 # Rows that can only meet rows of the same load time (exact copies) stay within one period, so a
-# merge of recent deliveries reads and rewrites only the periods it touches.
+# merge of recent deliveries touches only their periods.
 LOAD_PERIOD = "load_period"
 PERIODS = ("year", "month", "day", "hour")
 
@@ -55,11 +51,26 @@ def load_period(period: str) -> Column:
     raise ValueError(f"load period must be one of {PERIODS}")
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType, period: str | None = None) -> DataFrame:
-    """Read a merged table with its data schema (the partition columns are dropped)."""
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+def _stored(schema: T.StructType, period: str | None) -> tuple[T.StructType, list[str]]:
+    """The stored schema, with the partition columns last, and their names."""
     parts = [T.StructField(LOAD_PERIOD, T.StringType())] if period else []
-    full = T.StructType(list(schema.fields) + parts + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).drop(BUCKET, LOAD_PERIOD)
+    parts.append(T.StructField(BUCKET, T.IntegerType()))
+    return T.StructType(list(schema.fields) + parts), [f.name for f in parts]
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, reduce: Reduction, period: str | None = None) -> DataFrame:
+    """A merged table in its data schema. ``reduce`` is the one that its batches were merged with; it
+    runs only over partitions that hold more than one batch."""
+    stored, _ = _stored(schema, period)
+    table = versions.current(spark, path)
+    several = table.where(lambda own: len(own) > 1)
+    alone = versions.read_table(spark, path, stored, table.where(lambda own: len(own) == 1)).select(*schema.names)
+    if not several.folders:
+        return alone
+    return alone.unionByName(reduce(versions.read_table(spark, path, stored, several)).select(*schema.names))
 
 
 def merge_into(
@@ -67,56 +78,38 @@ def merge_into(
     path: str,
     updates: DataFrame,
     keys: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
+    reduce: Reduction,
     n_buckets: int = DEFAULT_BUCKETS,
     period: str | None = None,
+    most_batches: int = MOST_BATCHES,
 ) -> None:
-    """Merge ``updates`` into the table at ``path``; ``reduce`` turns the touched partitions' rows
-    plus the updates (both with the partition columns) into the new rows of those partitions.
+    """Merge ``updates`` into the table at ``path``; ``reduce`` turns rows with the partition columns into the
+    rows that stand for them.
 
     ``period`` adds the load period above the bucket; use it only when rows that the reduction
     combines always share their ``loaded_at`` (as exact copies do). A table keeps the layout it
     was created with.
     """
-    columns = updates.columns
-    parts = ([LOAD_PERIOD] if period else []) + [BUCKET]
+    stored, parts = _stored(updates.schema, period)
     staged = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
     if period:
         staged = staged.withColumn(LOAD_PERIOD, load_period(period))
-    if not _exists(spark, path):
-        # A new table: nothing is read back, so no lineage needs cutting before the write.
-        _write_rebalanced(reduce(staged).select(*columns, *parts), parts, path, "overwrite")
-        return
-    # The touched partitions are at most (load periods of the batch) x n_buckets small values.
-    touched = staged.select(*parts).distinct().collect()
-    if not touched:
-        return
-    stored = T.StructType(
-        list(updates.schema.fields)
-        + ([T.StructField(LOAD_PERIOD, T.StringType())] if period else [])
-        + [T.StructField(BUCKET, T.IntegerType())]
-    )
-    current = spark.read.schema(stored).parquet(path)
-    for c in parts:
-        current = current.where(F.col(c).isin(sorted({r[c] for r in touched})))
-    combined = current.select(*columns, *parts).unionByName(staged.select(*columns, *parts))
-    ensure_checkpoint_dir(spark)
-    merged = reduce(combined).select(*columns, *parts).checkpoint()
-    _write_rebalanced(merged, parts, path, "dynamic")
-
-
-def _write_rebalanced(df: DataFrame, parts: list[str], path: str, mode: str) -> None:
-    """Write partitioned by ``parts`` after a rebalance on them: the reduction has already run
+    versions.add_rows(_rebalanced(reduce(staged).select(*stored.names), parts), path, parts)
+    crowded = versions.current(spark, path).where(lambda own: len(own) > most_batches)
+    if crowded.folders:
+        whole = reduce(versions.read_table(spark, path, stored, crowded)).select(*stored.names)
+        versions.replace_partitions(_rebalanced(whole, parts), path, parts)
+
+
+def _rebalanced(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Rows arranged by ``parts`` for writing: the reduction has already run
     (with map-side combining, so a hot key never reaches one task whole), and adaptive execution
     now gathers each partition into few tasks, splitting only oversized ones, so every partition
     is written as a few files rather than one file per writing task."""
-    writer = df.hint("rebalance", *parts).write.mode("overwrite")
-    if mode == "dynamic":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*parts).parquet(path)
+    return df.hint("rebalance", *parts)
 
 
-def latest_by(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
+def latest_by(keys: Sequence[str], order: str) -> Reduction:
     """Reduction keeping, per key, the row with the greatest ``order`` (ties: greatest row)."""
 
     def reduce(df: DataFrame) -> DataFrame:

@@ -48,11 +48,6 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only those partitions of a table that ``df`` has rows for; all others stay untouched."""
-    df.sortWithinPartitions(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> str:
     """Write CSV with a header, one folder per value of ``partition_by`` (for example one per
     download batch), keeping text exactly: no trimming, quotes doubled, no null marker."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquaspark.plans import inputs
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
-from aquaspark.sources.merge import read_merged
+from aquaspark.sources.merge import latest_by, read_merged
 from aquaspark.streaming import results as sr
 
 RESULTS_FILE = "wq_results.parquet"
@@ -39,18 +39,18 @@ def stream_upsert_latest(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "stream_upsert_latest")
     stream = _stream(spark, base)
     sr.upsert_latest(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return read_merged(spark, f"{out}/table", stream.schema)
+    return read_merged(spark, f"{out}/table", stream.schema, latest_by(["result_id"], "loaded_at"))
 
 
 def stream_arrival_counts(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "stream_arrival_counts")
     sr.arrival_counts(_stream(spark, base), f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return read_merged(spark, f"{out}/table", sr.ARRIVAL_SCHEMA)
+    return read_merged(spark, f"{out}/table", sr.ARRIVAL_SCHEMA, sr.latest_counts)
 
 
 def stream_harmonize_records(spark: SparkSession, base: str, period: str | None = "year") -> DataFrame:
     """The table has one layout for all sizes: partitions by load ``period`` above the buckets, so
-    that a micro-batch rewrites only the periods that it holds."""
+    that a micro-batch touches only the periods that it holds."""
     out = new_output_dir(spark, "stream_harmonize_records")
     stream = _stream(spark, base)
     crosswalk = inputs.crosswalk(spark, base)

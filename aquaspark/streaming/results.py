@@ -84,8 +84,8 @@ def arrival_counts_frame(stream: DataFrame, late_days: int = 365) -> DataFrame:
     )
 
 
-def _latest_counts(df: DataFrame) -> DataFrame:
-    # Counts only grow, so the largest pair per key is the newest state.
+def latest_counts(df: DataFrame) -> DataFrame:
+    """Reduction keeping the newest counts per key. They only grow, so these are the largest."""
     best = F.max(F.struct("n_records", "n_late"))
     return df.groupBy("load_date", "org_id", "bucket").agg(best.alias("__b")).select(
         "load_date", "org_id", "bucket", "__b.n_records", "__b.n_late"
@@ -102,7 +102,7 @@ def arrival_counts(
     counts = arrival_counts_frame(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, target, batch, ["load_date", "org_id"], _latest_counts, n_buckets)
+        merge_into(spark, target, batch, ["load_date", "org_id"], latest_counts, n_buckets)
 
     return _start(counts.writeStream.foreachBatch(merge).outputMode("update"), checkpoint, available_now, processing_time)
 
@@ -122,7 +122,7 @@ def harmonize_stream(
 
     Exact duplicates share their result_id and load time, so they meet in one partition and are
     removed across micro-batches. With a load ``period`` a
-    micro-batch rewrites only the buckets of the load periods it holds, not the whole table. Unit conversion is a projection applied on read (see :func:`read_harmonized`),
+    micro-batch adds only to the buckets of the load periods it holds. Unit conversion is a projection applied on read (see :func:`read_harmonized`),
     so it always follows deduplication, as in the batch job.
     """
     spark = stream.sparkSession
@@ -145,4 +145,4 @@ def read_harmonized(
     spark: SparkSession, target: str, schema: T.StructType, cleaners=None, period: str | None = None
 ) -> DataFrame:
     """The analysis table kept by :func:`harmonize_stream`, with units converted."""
-    return apply_cleaners(read_merged(spark, target, schema, period), cleaners)
+    return apply_cleaners(read_merged(spark, target, schema, distinct_rows, period), cleaners)

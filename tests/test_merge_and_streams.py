@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.operators import refresh
 from aquaspark.plans import analysis
+from aquaspark.sources import versions
 from aquaspark.sources.merge import latest_by, merge_into, read_merged
 from aquaspark.streaming import results as sr
 from aquaspark.plans.oracle import reference_sql
@@ -34,11 +35,15 @@ def test_upsert_is_order_independent_and_idempotent(spark, odd, tmp_path):
     results = spark.read.parquet(f"{odd}/wq_results.parquet")
     target = str(tmp_path / "t")
     late, early = results.where("loaded_at >= '2022-01-01'"), results.where("loaded_at < '2022-01-01'")
-    merge_into(spark, target, late, ["result_id"], latest_by(["result_id"], "loaded_at"), n_buckets=8)
-    merge_into(spark, target, early, ["result_id"], latest_by(["result_id"], "loaded_at"), n_buckets=8)
-    first = rows_of(spark_rows(read_merged(spark, target, results.schema)))
-    merge_into(spark, target, results, ["result_id"], latest_by(["result_id"], "loaded_at"), n_buckets=8)
-    again = rows_of(spark_rows(read_merged(spark, target, results.schema)))
+    latest = latest_by(["result_id"], "loaded_at")
+    merge_into(spark, target, late, ["result_id"], latest, n_buckets=8, most_batches=2)
+    merge_into(spark, target, early, ["result_id"], latest, n_buckets=8, most_batches=2)
+    assert {len(own) for own in versions.current(spark, target).folders.values()} == {2}
+    first = rows_of(spark_rows(read_merged(spark, target, results.schema, latest)))
+    # The third batch makes each bucket one again.
+    merge_into(spark, target, results, ["result_id"], latest, n_buckets=8, most_batches=2)
+    assert {len(own) for own in versions.current(spark, target).folders.values()} == {1}
+    again = rows_of(spark_rows(read_merged(spark, target, results.schema, latest)))
     assert first == again
     assert first == rows_of(duckdb_rows(reference_sql()["upsert_result_revisions"], odd))
 
@@ -78,8 +83,8 @@ def test_stream_upsert_and_arrival_counts_restart(spark, base, tmp_path):
         shutil.copy(f"{src}/{name}", half)
     sr.upsert_latest(_stream(spark, half, schema), up_t, up_ck, n_buckets=8).awaitTermination()
     sr.arrival_counts(_stream(spark, half, schema), ac_t, ac_ck, n_buckets=8).awaitTermination()
-    same(read_merged(spark, up_t, schema), reference_sql()["stream_upsert_latest"], base)
-    same(read_merged(spark, ac_t, sr.ARRIVAL_SCHEMA), reference_sql()["stream_arrival_counts"], base)
+    same(read_merged(spark, up_t, schema, latest_by(["result_id"], "loaded_at")), reference_sql()["stream_upsert_latest"], base)
+    same(read_merged(spark, ac_t, sr.ARRIVAL_SCHEMA, sr.latest_counts), reference_sql()["stream_arrival_counts"], base)
 
 
 def test_stream_harmonize_dedups_across_batches(spark, base, tmp_path):
@@ -110,8 +115,8 @@ def test_refresh_equals_full_rebuild(spark, base, tmp_path):
     out = str(tmp_path / "units")
     refresh.write_unit_output(refresh.unit_summary(refresh.place_in_cells(old, stations)), out)
     refresh.refresh_output(spark, out, changes, refresh.place_in_cells(new, stations), refresh.unit_summary)
-    refreshed = spark.read.parquet(out).drop("unit_hash")
     rebuilt = refresh.unit_summary(refresh.place_in_cells(new, stations))
+    refreshed = refresh.read_unit_output(spark, out, rebuilt.schema)
     assert rows_of(spark_rows(refreshed)) == rows_of(spark_rows(rebuilt.select(*refreshed.columns)))
 
 
