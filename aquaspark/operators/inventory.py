@@ -62,7 +62,7 @@ def inventory_sites(
     of the stored coordinates, and the WGS84 coordinates of the site.
 
     Sites count when they have the requested type and both coordinates, and when their
-    datum-harmonized point lies inside the area on the sphere. A request without an area takes all
+    datum-harmonized point lies inside one of the request's areas on the sphere. A request without an area takes all
     sites that pass its station filters, whatever their coordinates; some then have no cell.
     """
     if request.aoi_id is None:
@@ -76,9 +76,12 @@ def inventory_sites(
         .where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .select("site_id", "lon", "lat", "datum", spatial.cell_id("lon", "lat").alias("grid_id"))
     )
+    areas = [request.aoi_id] if isinstance(request.aoi_id, str) else list(request.aoi_id)
     inside = spatial.sites_near_aoi(
-        candidates, vertices, request.aoi_id, request.buffer_m, keep_distance=False, require_input=False
-    )
+        candidates, vertices.where(F.col("aoi_id").isin(areas)), None, request.buffer_m, keep_distance=False, require_input=False
+    ).drop("aoi_id")
+    if len(areas) > 1:
+        inside = inside.distinct()
     counts = count_matches(results.where(request.result_predicate(names)), request.min_results)
     return counts.join(inside, "site_id").select(
         "site_id", "lon", "lat", "datum", "grid_id", "characteristic", "result_count"

@@ -32,12 +32,12 @@ WATERSHED_REQUEST = replace(
 INVENTORY_SUMMARY_SCHEMA = "characteristic string, n_sites bigint, n_records bigint"
 
 
-def request_names(spark: SparkSession, base: str, request: Request = DEFAULT_REQUEST) -> list[str]:
+def request_names(spark: SparkSession, base: inputs.Source, request: Request = DEFAULT_REQUEST) -> list[str]:
     """Crosswalk names of the request's groups (no vocabulary check)."""
     return vocabulary.group_names(inputs.crosswalk(spark, base), list(request.groups))
 
 
-def valid_request_names(spark: SparkSession, base: str, request: Request = DEFAULT_REQUEST) -> list[str]:
+def valid_request_names(spark: SparkSession, base: inputs.Source, request: Request = DEFAULT_REQUEST) -> list[str]:
     """Crosswalk names of the request's groups that the vocabulary accepts."""
     return vocabulary.valid_names(inputs.crosswalk(spark, base), inputs.vocab(spark, base), list(request.groups))
 
@@ -76,7 +76,7 @@ def inventory_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def inventory_frame(spark: SparkSession, base: str, request: Request = DEFAULT_REQUEST) -> DataFrame:
+def inventory_frame(spark: SparkSession, base: inputs.Source, request: Request = DEFAULT_REQUEST) -> DataFrame:
     return inventory.inventory_sites(
         inputs.results(spark, base), inputs.stations(spark, base), inputs.vertices(spark, base),
         valid_request_names(spark, base, request), request,
@@ -141,7 +141,7 @@ def write_batches(spark: SparkSession, extracted: DataFrame, path: str) -> DataF
     return versions.read_table(spark, path, extracted.schema)
 
 
-def extract_frame(spark: SparkSession, base: str, plan: DataFrame, request: Request = DEFAULT_REQUEST) -> DataFrame:
+def extract_frame(spark: SparkSession, base: inputs.Source, plan: DataFrame, request: Request = DEFAULT_REQUEST) -> DataFrame:
     results = inputs.results(spark, base)
     row_filter = request.result_predicate(request_names(spark, base, request))
     return extract.extract_batches(results, plan, row_filter)
@@ -156,7 +156,7 @@ class ExtractRun:
 
 
 def run_extract(
-    spark: SparkSession, base: str, out_dir: str, plan: DataFrame | None = None, request: Request = DEFAULT_REQUEST
+    spark: SparkSession, base: inputs.Source, out_dir: str, plan: DataFrame | None = None, request: Request = DEFAULT_REQUEST
 ) -> ExtractRun:
     """Plan (unless given), extract and write the batches, and list the batches that came back
     empty; an empty batch does not stop the others."""
@@ -220,6 +220,10 @@ def reconcile_extract(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- whole request
 
 
+class EmptyInventory(ValueError):
+    """No site belongs to the request."""
+
+
 @dataclass
 class RequestRun:
     out_dir: str
@@ -231,7 +235,7 @@ class RequestRun:
     harmonized: DataFrame
 
 
-def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUEST, out_dir: str | None = None) -> RequestRun:
+def run_request(spark: SparkSession, base: inputs.Source, request: Request = DEFAULT_REQUEST, out_dir: str | None = None) -> RequestRun:
     """Inventory, download and harmonize one request, writing every table and log.
 
     Outputs under ``out_dir``: ``inventory``, ``inventory_summary`` (CSV), ``plan``,
@@ -243,7 +247,7 @@ def run_request(spark: SparkSession, base: str, request: Request = DEFAULT_REQUE
     out = out_dir or new_output_dir(spark, "request")
     inv_frame = inventory_frame(spark, base, request).checkpoint()
     if inv_frame.isEmpty():
-        raise ValueError("the inventory is empty: no site of the request holds matching records")
+        raise EmptyInventory("no site of the request holds matching records")
     inv = _write_read(spark, inv_frame, f"{out}/inventory")
     expected = inventory.inventory_summary(inv)
     write_summary_csv(expected, f"{out}/inventory_summary", ["characteristic"])
@@ -287,7 +291,7 @@ def batch_completeness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resume_extract(
-    spark: SparkSession, base: str, out_dir: str, plan: DataFrame, request: Request = DEFAULT_REQUEST
+    spark: SparkSession, base: inputs.Source, out_dir: str, plan: DataFrame, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
     """Finish the download in ``out_dir``: extract the batches anew whose stored rows are not as many as planned.
 

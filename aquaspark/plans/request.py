@@ -25,7 +25,8 @@ class Request:
     site_type: str | None = "Stream"
     min_results: int = 1
     # None: no area; sites count wherever they lie, without coordinates too.
-    aoi_id: str | None = "aoi_piedmont"
+    # Several areas count together.
+    aoi_id: str | tuple[str, ...] | None = "aoi_piedmont"
     buffer_m: float = 0.0
     # Optional station-side filters, the usual alternatives to an area: exact site
     # ids, a WGS84 box (xmin, ymin, xmax, ymax) on stored coordinates, watershed code prefixes and

@@ -18,6 +18,11 @@ _EXACT_CSV = {
 }
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> str:
     """Write a summary log as a single CSV file with a header, ``NA`` for null.
 

@@ -7,6 +7,7 @@ as small tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from pyspark.sql import types as T
 
 from aquaspark.schema import REQUIRED_RESULT_COLUMNS, RESULT_COLUMNS, require_columns
 
+log = logging.getLogger(__name__)
+
+#: How exports write ``loaded_at``, in UTC.
+EXPORT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -74,6 +80,42 @@ def read_raw_results(
     return typed
 
 
+#: What stands for null while a CSV export is read, so that null and empty text stay apart.
+_NULL_MARK = "\x00null\x00"
+BROKEN_LINE = "broken_line"
+
+
+def read_export_with_broken_lines(spark: SparkSession, path: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """A CSV export of results, whose columns stand in the order of ``columns``, with a row for each line that isn't a record.
+
+    Such a line has too few or too many fields, or a ``loaded_at`` that is no time. ``broken_line`` then has its text, and the
+    other columns are null. Records keep their text exactly, line breaks inside quotes included.
+    """
+    schema = T.StructType([results_schema()[c] for c in columns] + [T.StructField(BROKEN_LINE, T.StringType())])
+    exact = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1}
+    raw = (
+        spark.read.schema(schema).options(**exact).option("nullValue", _NULL_MARK).option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", BROKEN_LINE).option("timestampFormat", EXPORT_TIME).csv(path)
+    )
+    sound = F.col(BROKEN_LINE).isNull()
+    return raw.select(*[F.when(sound, F.col(c)).alias(c) for c in columns], BROKEN_LINE)
+
+
+def land_export(spark: SparkSession, path: str, out_dir: str, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """Write an export's records to ``<out_dir>/part=results`` and its broken lines to ``<out_dir>/part=quarantine``; return both.
+
+    The export is read once. The number of broken lines is logged.
+    """
+    landed = read_export_with_broken_lines(spark, path, columns)
+    broken = F.col(BROKEN_LINE).isNotNull()
+    landed.withColumn("part", F.when(broken, "quarantine").otherwise("results")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(out_dir)
+    stored = spark.read.schema(landed.schema.add("part", "string")).parquet(out_dir)
+    n_broken = stored.where("part = 'quarantine'").count()
+    if n_broken:
+        log.warning("%d broken lines of %s are in %s/part=quarantine", n_broken, path, out_dir)
+    return stored.drop("part")
+
+
 def stack_batches(batches: Sequence[DataFrame]) -> DataFrame:
     """Union batches by name as strings, filling columns a batch lacks with null."""
     out = None
@@ -91,9 +133,9 @@ def load_vocabulary(vocab: DataFrame, column: str = "char_name") -> DataFrame:
 
 
 def read_vocabulary_xml(spark: SparkSession, path: str, row_tag: str, attribute: str = "value") -> DataFrame:
-    """Vocabulary from an XML listing whose rows carry the name in an attribute."""
+    """Vocabulary from an XML listing whose rows carry the name in an attribute. Names keep their blanks."""
     raw = (
-        spark.read.format("xml").option("rowTag", row_tag)
+        spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
         .schema(T.StructType([T.StructField(f"_{attribute}", T.StringType())])).load(path)
     )
     return load_vocabulary(raw.withColumnRenamed(f"_{attribute}", "char_name"))
@@ -105,6 +147,13 @@ def crosswalk_from_mapping(spark: SparkSession, mapping: Mapping[str, Sequence[s
     return spark.createDataFrame(rows, "parameter string, char_name string")
 
 
+def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """Crosswalk from a JSON object of ``parameter: [names]``, keeping repeats."""
+    text = spark.read.text(path, wholetext=True)
+    groups = text.select(F.explode(F.from_json("value", "map<string, array<string>>")).alias("parameter", "names"))
+    return groups.select("parameter", F.explode("names").alias("char_name"))
+
+
 def read_aoi_vertices(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Area vertices from CSV or JSON with columns aoi_id, ring, seq, lon, lat."""
     schema = "aoi_id string, ring int, seq int, lon double, lat double"

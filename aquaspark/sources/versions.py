@@ -95,22 +95,36 @@ def write_table(df: DataFrame, path: str, parts: Sequence[str]) -> None:
     publish(spark, path, TableList(current(spark, path).number + 1, _folders(spark, path, f"{VERSION}={version}", parts)))
 
 
+def _publish_next(spark: SparkSession, path: str, before: TableList, folders: dict[str, list[str]]) -> None:
+    if folders != before.folders or not before.number:
+        publish(spark, path, TableList(before.number + 1, folders))
+
+
 def replace_partitions(df: DataFrame, path: str, parts: Sequence[str], also: Collection[str] = ()) -> None:
     """Replace the partitions that ``df`` has rows for. Those in ``also`` go even if it has none for them."""
     before = current(df.sparkSession, path)
-    new = write_folders(df, path, parts)
     kept = {name: folders for name, folders in before.folders.items() if name not in also}
-    if new or len(kept) < len(before.folders) or not before.number:
-        publish(df.sparkSession, path, TableList(before.number + 1, kept | new))
+    _publish_next(df.sparkSession, path, before, kept | write_folders(df, path, parts))
 
 
 def add_rows(df: DataFrame, path: str, parts: Sequence[str]) -> None:
     """Add rows to the partitions they belong to, leaving the stored ones as they are."""
     before = current(df.sparkSession, path)
     new = write_folders(df, path, parts)
-    if new or not before.number:
-        joined = {name: before.folders.get(name, []) + new.get(name, []) for name in {**before.folders, **new}}
-        publish(df.sparkSession, path, TableList(before.number + 1, joined))
+    _publish_next(df.sparkSession, path, before, {name: before.folders.get(name, []) + new.get(name, []) for name in {**before.folders, **new}})
+
+
+def change_rows(left: DataFrame, new: DataFrame, path: str, parts: Sequence[str], losing: Collection[str]) -> None:
+    """At once replace the partitions ``losing`` by the rows ``left`` of them, and add the rows ``new`` to any partition."""
+    before = current(left.sparkSession, path)
+    replaced, added = write_folders(left, path, parts), write_folders(new, path, parts)
+    kept = {name: folders for name, folders in before.folders.items() if name not in losing} | replaced
+    _publish_next(left.sparkSession, path, before, {name: kept.get(name, []) + added.get(name, []) for name in {**kept, **added}})
+
+
+def partition_name(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name of a value's folder: Spark writes some characters, and null, in its own way there."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, table: TableList | None = None) -> DataFrame:
