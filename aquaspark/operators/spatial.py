@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions import geo
+from aquaspark.operators import area_index
+from aquaspark.operators.common import cut_lineage
 
 # ------------------------------------------------------------------ grid
 
@@ -284,6 +286,23 @@ def stations_near_shapes(points: DataFrame, shapes: DataFrame, buffer_m: float =
     )
 
 
+#: Outlines of more vertices than this are neither collected nor broadcast.
+MOST_BROADCAST_VERTICES = 5_000
+
+
+def stations_near_coasts(points: DataFrame, vertices: DataFrame, buffer_m: float = 0.0) -> DataFrame:
+    """As :func:`stations_near_shapes`, but only pairs within the buffer, for outlines of any number of vertices."""
+    pad = buffer_m / geo.EARTH_RADIUS_M
+    frames = cut_lineage(area_index.area_frames(vertices, pad))
+    if not frames.where(F.col("cap_rad") + pad >= area_index.WIDEST).isEmpty():
+        raise ValueError("an area with so many vertices may reach 80 degrees from its middle at most")
+    cells = cap_cell_table(points.sparkSession, cap_cells(frames, pad + CAP_SLACK_RAD)).select("aoi_id", F.col("grid_id").alias("__cell"))
+    caps = frames.select("aoi_id", "cx", "cy", "cz", "cap_rad")
+    near = points.withColumn("__cell", cell_id("lon", "lat")).join(F.broadcast(cells), "__cell").join(F.broadcast(caps), "aoi_id").where(
+        geo.dot(_point(), (F.col("cx"), F.col("cy"), F.col("cz"))) >= F.cos(F.col("cap_rad") + F.lit(pad + CAP_SLACK_RAD)))
+    return area_index.stations_near_outlines(near.select("aoi_id", *points.columns), vertices, frames, buffer_m)
+
+
 def _harmonized_points(stations: DataFrame, rules=DEFAULT_DATUM_RULES) -> DataFrame:
     return harmonize_datum(stations, rules).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
@@ -300,8 +319,10 @@ def sites_near_aoi(
     if require_input and points.isEmpty():
         raise ValueError("no stations with coordinates to test against the area")
     verts = vertices if aoi_id is None else vertices.where(F.col("aoi_id") == F.lit(aoi_id))
-    shapes = aoi_shapes(verts)
-    pairs = stations_near_shapes(points, shapes, buffer_m).where(F.col("distance_m") <= F.lit(float(buffer_m)))
+    if verts.count() <= MOST_BROADCAST_VERTICES:
+        pairs = stations_near_shapes(points, aoi_shapes(verts), buffer_m).where(F.col("distance_m") <= F.lit(float(buffer_m)))
+    else:
+        pairs = stations_near_coasts(points, verts, buffer_m)
     if not keep_distance:
         pairs = pairs.drop("distance_m")
     if aoi_id is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.operators.common import small_values
@@ -66,6 +66,27 @@ def edit_budget(term: str, per_chars: int = 10) -> int:
     return math.ceil(len(term) / per_chars)
 
 
+def least_edits(text: Column, term: str) -> Column:
+    """The fewest edits that turn some part of ``text`` into ``term``.
+
+    One pass over the text carries, for each length of the term's beginning, the fewest edits between that beginning and a
+    part that ends here. A part may start anywhere, so the empty beginning always costs nothing.
+    """
+    letters = F.array(*[F.lit(c) for c in term])
+
+    def step(state: Column, letter: Column) -> Column:
+        def extend(new: Column, wanted: Column) -> Column:
+            n = F.size(new)
+            changed = F.get(state["edits"], n - 1) + F.when(letter == wanted, 0).otherwise(1)
+            return F.concat(new, F.array(F.least(changed, F.get(state["edits"], n) + 1, F.element_at(new, -1) + 1)))
+
+        edits = F.aggregate(letters, F.array(F.lit(0)), extend)
+        return F.struct(edits.alias("edits"), F.least(state["best"], F.element_at(edits, -1)).alias("best"))
+
+    start = F.struct(F.array(*[F.lit(i) for i in range(len(term) + 1)]).alias("edits"), F.lit(len(term)).alias("best"))
+    return F.aggregate(F.split(text, ""), start, step)["best"]
+
+
 def similar_characteristics(
     crosswalk: DataFrame,
     vocabulary: DataFrame,
@@ -75,34 +96,16 @@ def similar_characteristics(
 ) -> DataFrame:
     """Vocabulary names that approximately contain each group's term, ignoring case.
 
-    A name matches a term of length m with budget k when some substring of the lower-cased name
-    is within Levenshtein distance k of the lower-cased term; such substrings have length m-k to
-    m+k. Each name is expanded to its substrings of those lengths and equi-joined to the terms on
-    length, so work grows linearly with the vocabulary. ``already_selected`` tells whether the
-    name is already a crosswalk name of that parameter.
+    A name matches a term with budget k when some part of the lower-cased name is within Levenshtein distance k of
+    the lower-cased term. ``already_selected`` tells whether the name is already a crosswalk name of that parameter.
     """
-    spark = crosswalk.sparkSession
     terms = terms or {g: g for g in groups}
-    rows = []
-    for parameter, term in terms.items():
-        k = (max_edits or {}).get(parameter, edit_budget(term))
-        m = len(term)
-        rows += [(parameter, term.lower(), k, n) for n in range(max(1, m - k), m + k + 1)]
-    term_lengths = spark.createDataFrame(rows, "parameter string, term string, k int, sub_len int")
-    lengths = sorted({r[3] for r in rows})
-
-    names = vocabulary_names(vocabulary).withColumn("__lower", F.lower("char_name"))
-    by_length = names.withColumn("sub_len", F.explode(F.array(*[F.lit(n) for n in lengths]))).where(
-        F.length("__lower") >= F.col("sub_len")
-    )
-    substrings = by_length.withColumn(
-        "__start", F.explode(F.sequence(F.lit(1), F.length("__lower") - F.col("sub_len") + 1))
-    ).withColumn("__sub", F.substring(F.col("__lower"), F.col("__start"), F.col("sub_len")))
-    matched = (
-        substrings.join(F.broadcast(term_lengths), "sub_len")
-        .where(F.levenshtein("__sub", "term") <= F.col("k"))
-        .select("parameter", "char_name").distinct()
-    )
+    names = vocabulary_names(vocabulary)
+    looked_for = F.array(*[
+        F.struct(F.lit(parameter).alias("parameter"), F.lit((max_edits or {}).get(parameter, edit_budget(term))).alias("k"), least_edits(F.lower("char_name"), term.lower()).alias("edits"))
+        for parameter, term in terms.items()
+    ])
+    matched = names.select("char_name", F.inline(looked_for)).where(F.col("edits") <= F.col("k")).select("parameter", "char_name")
     selected = crosswalk.select("parameter", "char_name").distinct().withColumn("already_selected", F.lit(True))
     return (
         matched.join(selected, ["parameter", "char_name"], "left")
