@@ -75,3 +75,18 @@ def is_bad_id(c: str | Column, pattern: str = WELL_FORMED_ID) -> Column:
 def ci_equals_any(c: str | Column, values: list[str]) -> Column:
     """Case-insensitive membership, false on null."""
     return F.coalesce(F.lower(col_of(c)).isin([v.lower() for v in values]), F.lit(False))
+
+
+#: Hours from UTC of the zone codes that exports use. Each is fixed, whatever the season.
+ZONE_HOURS = {"UTC": 0, "EDT": -4, "EST": -5, "CDT": -5, "CST": -6, "MDT": -6, "MST": -7, "PDT": -7, "PST": -8}
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def instant(date: str | Column, time: str | Column, zone: str | Column) -> Column:
+    """The instant at which clocks of ``zone`` showed this date and time; null if any of them is missing or
+    not in its usual form. The session's time zone plays no part."""
+    time, zone = col_of(time), col_of(zone)
+    hours = F.create_map(*[F.lit(x) for pair in ZONE_HOURS.items() for x in pair])[zone]
+    part = lambda k: F.substring(time, k, 2).try_cast("long")
+    clock = F.when(time.rlike(CLOCK_TIME), part(1) * 3600 + part(4) * 60 + part(7))
+    return F.timestamp_seconds(F.unix_date(iso_date(date)).cast("long") * 86400 + clock - hours * 3600)

@@ -8,6 +8,10 @@ when the next site would pass either the site cap or the record cap; a site abov
 sits alone. Because the running total resets at each new batch the pass is sequential within one
 cell and characteristic, so it runs per group with ``applyInPandas`` (one group holds the sites of
 one cell for one characteristic) and in parallel across groups.
+
+A very large group is cut into blocks. Where a block's first batch starts depends on the blocks before it, but as a batch holds
+few sites there are few places where it can start. Each block first tells, for every such place, where the
+next block's first batch then starts; with these short tables in a row, each block's own place is known and all are packed at once.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions.text import WELL_FORMED_ID, is_bad_id
-from aquaspark.operators.common import cut_lineage, with_global_position
+from aquaspark.operators.common import cut_lineage, null_safe_join, with_global_position
 from aquaspark.operators.inventory import SITE_COUNT_KEY
 
 MAX_SITES = 500
@@ -58,25 +62,94 @@ def cap_bins(counts: np.ndarray, max_sites: int, max_results: int) -> np.ndarray
     return bins
 
 
-def _bin_schema(df: DataFrame) -> T.StructType:
-    return T.StructType(list(df.schema.fields) + [T.StructField("bin", T.LongType())])
+GROUP = ["grid_id", "characteristic"]
+#: Sites of a group packed by one task at most.
+BLOCK_SITES = 100_000
+PACKING_ORDER = {"results_count": False, "site_id": True, "lon": True, "lat": True, "datum": True}
+
+
+def _with_bin(df: DataFrame) -> T.StructType:
+    return T.StructType([*df.schema.fields, T.StructField("bin", T.LongType())])
+
+
+def in_packing_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Python compares text by code point, which is the byte order of its UTF-8 encoding.
+    return pdf.sort_values(list(PACKING_ORDER), ascending=list(PACKING_ORDER.values()), na_position="last", kind="mergesort")
 
 
-def pack_bins(good: DataFrame, max_sites: int = MAX_SITES, max_results: int = MAX_RESULTS) -> DataFrame:
+def pack_bins(
+    good: DataFrame, max_sites: int = MAX_SITES, max_results: int = MAX_RESULTS, block_sites: int = BLOCK_SITES
+) -> DataFrame:
     """Add ``bin`` to good-id site counts, per (grid_id, characteristic), in packing order:
     results_count descending, then site_id, lon, lat and datum ascending (nulls last)."""
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        ordered = in_packing_order(pdf)
+        return ordered.assign(bin=cap_bins(ordered["results_count"].to_numpy(), max_sites, max_results))
+
+    large = good.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_sites).select(*GROUP)
+    if large.isEmpty():
+        return good.groupBy(*GROUP).applyInPandas(pack, _with_bin(good))
+    small = null_safe_join(good, large, GROUP, "left_anti").groupBy(*GROUP).applyInPandas(pack, _with_bin(good))
+    return small.unionByName(_pack_blocks(null_safe_join(good, large, GROUP, "left_semi"), max_sites, max_results, max(block_sites, max_sites)))
+
+
+def next_starts(counts: np.ndarray, max_sites: int, max_results: int) -> np.ndarray:
+    """For a batch that starts at each place, where the one after it starts."""
+    until = np.concatenate([[0], np.cumsum(counts.astype(np.int64))])
+    start = np.arange(len(counts))
+    fits = np.searchsorted(until, until[:-1] + max_results, side="right") - 1
+    return np.maximum(start + 1, np.minimum(start + max_sites, fits))
+
+
+def _pack_blocks(good: DataFrame, max_sites: int, max_results: int, block_sites: int) -> DataFrame:
+    """As :func:`pack_bins`, with each group cut into blocks of ``block_sites``."""
+    order = [F.col(c).asc_nulls_last() for c in GROUP] + [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in PACKING_ORDER.items()]
+    placed = with_global_position(good, order, "__at")
+    firsts = placed.groupBy(*GROUP).agg(F.min("__at").alias("__first"))
+    at = F.col("__at") - F.col("__first")
+    blocks = cut_lineage(null_safe_join(placed, firsts, GROUP).withColumns({"__block": F.floor(at / block_sites), "__at": at % block_sites}).drop("__first"))
+
+    def ways(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Per place where the block's first batch can start: where the next block's does, and the batches between."""
+        ordered = pdf.sort_values(["__block", "__at"])
+        block, own = ordered["__block"].iloc[0], int((ordered["__block"] == ordered["__block"].iloc[0]).sum())
+        following = next_starts(ordered["results_count"].to_numpy(), max_sites, max_results)
+        after, batches = list(range(len(following) + 1)), [0] * (len(following) + 1)
+        for i in range(own - 1, -1, -1):
+            after[i], batches[i] = after[following[i]], batches[following[i]] + 1
+        starts = range(min(max_sites, own))
+        return pd.DataFrame({**{c: [ordered[c].iloc[0]] * len(starts) for c in GROUP}, "block": block, "start": starts,
+                             "next_start": [after[i] - own for i in starts], "batches": [batches[i] for i in starts]})
+
+    # A batch may reach into the next block, so each block also sees that one's first sites.
+    ahead = blocks.where((F.col("__at") < max_sites) & (F.col("__block") > 0)).withColumn("__of", F.col("__block") - 1)
+    seen = blocks.withColumn("__of", F.col("__block")).unionByName(ahead)
+    types = {f.name: f.dataType.simpleString() for f in good.schema}
+    keys = ", ".join(f"{c} {types[c]}" for c in GROUP)
+    tables = seen.groupBy(*GROUP, "__of").applyInPandas(ways, f"{keys}, block long, start long, next_start long, batches long")
+
+    def follow(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Where each block's first batch does start, and the batches before it."""
+        known = {(b, s): (n, k) for b, s, n, k in pdf[["block", "start", "next_start", "batches"]].itertuples(index=False)}
+        start, before, out = 0, 0, []
+        for block in sorted(pdf["block"].unique()):
+            out.append((*[pdf[c].iloc[0] for c in GROUP], block, start, before))
+            start, batches = known.get((block, start), (0, 0))
+            before += batches
+        return pd.DataFrame(out, columns=[*GROUP, "__block", "__start", "__before"])
+
+    starts = tables.groupBy(*GROUP).applyInPandas(follow, f"{keys}, __block long, __start long, __before long")
+
     columns = good.columns
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Python compares text by code point, which is the byte order of its UTF-8 encoding.
-        ordered = pdf.sort_values(
-            ["results_count", "site_id", "lon", "lat", "datum"],
-            ascending=[False, True, True, True, True], na_position="last", kind="mergesort",
-        )
-        ordered = ordered.assign(bin=cap_bins(ordered["results_count"].to_numpy(), max_sites, max_results))
-        return ordered[columns + ["bin"]]
-
-    return good.groupBy("grid_id", "characteristic").applyInPandas(pack, _bin_schema(good))
+        ordered = pdf.sort_values("__at")
+        start, before = int(ordered["__start"].iloc[0]), int(ordered["__before"].iloc[0])
+        # Sites before the first start still belong to the last batch of the block before.
+        rest = before + cap_bins(ordered["results_count"].to_numpy()[start:], max_sites, max_results)
+        return ordered.assign(bin=np.concatenate([np.full(min(start, len(ordered)), before), rest]))[[*columns, "bin"]]
+
+    return null_safe_join(blocks, starts, [*GROUP, "__block"]).groupBy(*GROUP, "__block").applyInPandas(pack, _with_bin(good))
 
 
 # Stands in for the cell of sites without one while a plan is made.

@@ -11,6 +11,7 @@ from aquaspark.operators.batching import site_groups
 from aquaspark.operators.common import null_safe_join
 from aquaspark.operators.spatial import cell_id, harmonize_datum
 from aquaspark.schema import STATION_ALIASES, STATION_COLUMNS
+from aquaspark.sources.site_buckets import PAIR, SiteBuckets
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,16 @@ def extract_batches(results: DataFrame, plan: DataFrame, row_filter=None) -> Dat
     return src.join(pairs, ["site_id", "characteristic"]).select(*results.columns, "download_grp")
 
 
+def extract_from_buckets(buckets: SiteBuckets, plan: DataFrame, row_filter=None) -> DataFrame:
+    """As :func:`extract_batches`, from results stored in buckets: only the plan is shuffled, never the results."""
+    pairs = plan.select(*PAIR, "download_grp").distinct()
+    large = pairs.join(buckets.large.select(*PAIR).distinct(), PAIR, "left_semi")
+    wanted = lambda rows: rows if row_filter is None else rows.where(row_filter)
+    columns = [*buckets.large.columns, "download_grp"]
+    few = wanted(buckets.large).join(F.broadcast(large), PAIR).select(*columns)
+    return wanted(buckets.bucketed).join(pairs.hint("merge"), PAIR).select(*columns).unionByName(few)
+
+
 def batch_completeness(plan: DataFrame, extracted: DataFrame) -> DataFrame:
     """Per planned batch: expected and extracted records and a status, 'empty' when nothing came
     back, 'short' or 'surplus' when counts differ, else 'complete'. Batches that are not

@@ -282,3 +282,35 @@ def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
         *nitrate.columns, F.col("near.day").alias("discharge_date"), F.col("near.cfs").alias("discharge_cfs"),
         F.datediff("near.day", "start_date").alias("gap_days"),
     )
+
+
+def nondetect_medians(harmonized: DataFrame) -> DataFrame:
+    """Median concentration in mg/L per site and parameter, where results below their detection limit count as such.
+
+    This is the Kaplan-Meier estimate for values known only to be below a limit: of the measured values up to v and the limits up to v,
+    the share that equals v tells how likely a value is below v, given that it isn't above. The median is null if more than half
+    of the values may lie below all measured ones. Records are first reduced to counts per value.
+    """
+    def milligrams(value: str, unit: str) -> Column:
+        said = F.lower(unit)
+        factor = F.when(said.contains("ug/l"), F.lit(0.001)).when(said.contains("mg/l"), F.lit(1.0))
+        return F.round(F.col(value) * factor, 9)
+
+    detected = F.col("value").isNotNull()
+    above = F.coalesce(F.lower("detection_condition").contains("above"), F.lit(False))
+    rows = harmonized.where(F.col("parameter").isNotNull() & ~F.col("flag_missing_result") & (detected | (F.col("limit_value").isNotNull() & ~above)))
+    level = F.when(detected, milligrams("value", "unit")).otherwise(milligrams("limit_value", "limit_unit"))
+    series = ["site_id", "parameter"]
+    counts = rows.select(*series, level.alias("v"), detected.alias("detected")).where("v is not null").groupBy(*series, "v").agg(
+        F.count_if("detected").alias("d"), F.count(F.lit(1)).alias("n"))
+    up = Window.partitionBy(*series).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*series).orderBy(F.desc("v"))
+    stays = counts.withColumn("below", 1 - F.col("d") / F.sum("n").over(up))
+    shares = stays.withColumns({
+        "up_to": F.coalesce(F.product("below").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)),
+        "under": F.product("below").over(down.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    half = 0.5 - 1e-9
+    median = F.min(F.when((F.col("d") > 0) & (F.col("up_to") >= half), F.col("v")))
+    return shares.groupBy(*series).agg(
+        F.sum("d").alias("n_detected"), (F.sum("n") - F.sum("d")).alias("n_nondetect"), F.when(F.min("under") < half, median).alias("median_mg_l"))

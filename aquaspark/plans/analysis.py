@@ -151,6 +151,11 @@ def nitrate_with_discharge(spark: SparkSession, base: str) -> DataFrame:
     return stats.nitrate_with_discharge(table)
 
 
+def nondetect_site_medians(spark: SparkSession, base: str) -> DataFrame:
+    """Median nutrient concentrations per site, with results below the detection limit counted as such."""
+    return stats.nondetect_medians(harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate", "phosphorus", "ammonia"]))
+
+
 def station_relocations(spark: SparkSession, base: str) -> DataFrame:
     """Stations that moved, or changed datum, since the earlier station list."""
     return spatial.relocations(tables.read_table(spark, base, "wq_stations_prior"), inputs.stations(spark, base))

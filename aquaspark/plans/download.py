@@ -20,6 +20,7 @@ from aquaspark.plans.harmonize_phase import run_harmonize
 from aquaspark.plans.request import DEFAULT_REQUEST, Request
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
 from aquaspark.sources import versions
+from aquaspark.sources.site_buckets import write_site_buckets
 from aquaspark.sources.storage import read_summary_csv, write_summary, write_summary_csv
 
 log = logging.getLogger(__name__)
@@ -182,6 +183,19 @@ def extract_batch_records(spark: SparkSession, base: str) -> DataFrame:
     return run_extract(spark, base, new_output_dir(spark, "extract_batch_records")).records
 
 
+def extract_from_site_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """The planned batches' records, from results that are first stored in buckets by site and characteristic.
+
+    Storing them pays off once several requests are extracted from the same results.
+    """
+    ensure_checkpoint_dir(spark)
+    out = new_output_dir(spark, "extract_from_site_buckets")
+    plan = write_plan(spark, batching.plan_batches(inventory.site_counts(inventory_frame(spark, base))), f"{out}/plan")
+    buckets = write_site_buckets(inputs.results(spark, base), f"{out}/results")
+    wanted = DEFAULT_REQUEST.result_predicate(request_names(spark, base))
+    return write_batches(spark, extract.extract_from_buckets(buckets, plan, wanted), f"{out}/records")
+
+
 def extract_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per characteristic distinct sites and rows of the extracted batches, saved as a log."""
     ensure_checkpoint_dir(spark)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquaspark.functions.text import instant
 from aquaspark.operators import duplicates, harmonize as hz, profiles, spatial, units, vocabulary
 from aquaspark.plans.harmonize_phase import read_record_summary, record_summary, run_harmonize
 from aquaspark.plans.inputs import GROUPS, GROUPS_WITH_NITRATE, harmonized
@@ -298,3 +299,8 @@ def sites_in_aoi(spark: SparkSession, base: str) -> DataFrame:
 def sites_near_aoi(spark: SparkSession, base: str) -> DataFrame:
     stations = _stations(spark, base).select("site_id", "lon", "lat", "datum")
     return spatial.sites_near_aoi(stations, _vertices(spark, base), DEFAULT_REQUEST.aoi_id, 5000.0)
+
+
+def sample_times_utc(spark: SparkSession, base: str) -> DataFrame:
+    """Raw results with the instant at which each sample was taken, as far as it is known."""
+    return _results(spark, base).withColumn("sampled_at", instant("start_date", "start_time", "start_tz"))

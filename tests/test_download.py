@@ -182,3 +182,41 @@ def test_box_route_equals_id_route_for_malformed_ids(spark):
     by_box = {tuple(r) for r in extract.extract_by_box(results, stations, plan).collect()}
     by_id = {tuple(r) for r in extract.extract_batches(results, plan.where(~F.col("pull_by_id"))).collect()}
     assert by_box == by_id == {("r1", "/a1", "T", "1_2"), ("r5", "/a1", "T", "1_2"), ("r2", "b2 ", "T", "1_3")}
+
+
+def test_extraction_from_buckets_shuffles_no_results(spark, base, tmp_path):
+    from aquaspark.sources.site_buckets import open_site_buckets, write_site_buckets
+
+    results = spark.read.parquet(f"{base}/wq_results.parquet")
+    plan = results.where("crc32(site_id) % 3 = 0 or site_id = 'RIVNET-CM000001'").select("site_id", "characteristic", F.lit("1_1").alias("download_grp")).distinct()
+    write_site_buckets(results, str(tmp_path), 64)
+    buckets = open_site_buckets(spark, str(tmp_path), 64)
+    assert buckets.large.where("site_id = 'RIVNET-CM000001'").count() == buckets.large.count() > 0
+    got = extract.extract_from_buckets(buckets, plan)
+    want = extract.extract_batches(results, plan)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        joined = extract.extract_from_buckets(buckets, spark.createDataFrame(plan.toPandas()))
+        text = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    merge = text[text.index("SortMergeJoin"):text.index("BroadcastHashJoin")]
+    # Only the plan's side is exchanged: what stands between the join and the scan of the buckets is no exchange.
+    assert "Exchange" not in merge[:merge.index("Bucketed: true")]
+
+
+@pytest.mark.parametrize("max_sites, block", [(7, 20), (3, 3), (50, 64)])
+def test_large_groups_are_packed_in_blocks(spark, max_sites, block):
+    import numpy as np
+
+    rng = np.random.default_rng(max_sites)
+    sizes = {("1", "pH"): 1000, ("2", None): 501, ("3", "pH"): block, (None, "pH"): block + 1}
+    rows = [(f"s{k % 400}", float(k // 400), None if k % 3 else 1.0, "NAD83", g, c, int(rng.choice([0, 1, 5, 40, 99, 130])))
+            for (g, c), n in sizes.items() for k in range(n)]
+    counts = spark.createDataFrame(rows, "site_id string, lon double, lat double, datum string, grid_id string, characteristic string, results_count long").repartition(5)
+    whole = batching.pack_bins(counts, max_sites, 100)
+    cut = batching.pack_bins(counts, max_sites, 100, block_sites=block)
+    assert cut.count() == whole.count() == len(rows) and cut.exceptAll(whole).isEmpty()
+    assert whole.agg(F.max("bin")).first()[0] > 1000 // max_sites
