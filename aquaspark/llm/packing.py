@@ -8,6 +8,7 @@ breed packings of each block, and after every epoch each island sends its best o
 
 from __future__ import annotations
 
+import json
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -26,19 +27,28 @@ MOST_WORDS = 1_000_000
 #: Pieces in a block, about.
 BLOCK_PIECES = 20_000
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: What a tokenizer has to do with a text before merging, for its words to be encoded one by one.
+_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 
 
 class WordIds(dict):
     """Ids, as little-endian 32-bit values, of the blank-separated parts of a text.
 
-    Suits tokenizers that drop white space and never join signs across it. Plain words go straight to
-    the merge rules; anything else is encoded in full.
+    Plain words go straight to the merge rules; anything else is encoded in full. So is every text if the tokenizer
+    prepares texts by other rules than these.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        rules = json.loads(self.tokenizer.to_str())
+        self.apart = all(rules[part] == own for part, own in _RULES.items()) and not any(" " in t["content"] for t in rules["added_tokens"])
         # Byte-level alphabets write printable Latin-1 signs as themselves and number the others from 256.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.signs = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
@@ -58,7 +68,7 @@ class WordIds(dict):
             else:
                 tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.signs))
                 ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+        elif word[-1:] in (".", ",") and word[:-1].isalpha() and unicodedata.is_normalized("NFC", word):
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = self._encoded(word)
@@ -66,7 +76,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in _SEPARATORS):  # white space to str.split, signs to the tokenizer
+        if not self.apart or any(s in text for s in _SEPARATORS):  # white space to str.split, signs to the tokenizer
             return self._encoded(text)
         return b"".join(map(self.__getitem__, text.split()))
 

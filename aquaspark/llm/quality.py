@@ -81,11 +81,11 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, statistics array<double>")
 
 
-def fit_discriminant(statistics: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant:
+def fit_discriminant(statistics: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant | None:
     """Fit on every labelled text; each task returns one row of sums for each entry, whatever the input's size.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Rows with null or another value are left out. A document
-    labelled twice counts twice.
+    labelled twice counts twice. With fewer than two labelled texts of either class there is nothing to learn, and the result is None.
     """
     size = len(_SIGNS) + 4
 
@@ -104,7 +104,7 @@ def fit_discriminant(statistics: DataFrame, labels: DataFrame, shrinkage: float
     for entry, value in found:
         total[entry] = value
     total = total.reshape(2, size + 1, size + 1)
-    return Discriminant.fit(total[:, 0, 0], total[:, 0, 1:], total[:, 1:, 1:], shrinkage)
+    return Discriminant.fit(total[:, 0, 0], total[:, 0, 1:], total[:, 1:, 1:], shrinkage) if total[:, 0, 0].min() >= 2 else None
 
 
 def held_out(doc_id: Column) -> Column:
@@ -116,23 +116,33 @@ def score_documents(documents: DataFrame, labels: DataFrame, accept: float = 0.7
     """``doc_id, held_out, score, predicted`` for every document; ``predicted`` is 1 from a score of ``accept``.
 
     Learns from the labels of documents that are not held out. Only texts are scored: no other column counts. Null
-    texts score like empty ones, and repeated documents each get their row.
+    texts score like empty ones, and repeated documents each get their row. Without enough labels to learn from, every score is
+    0.5. An empty table gives an empty result.
     """
     statistics = written(document_statistics(documents), "text_statistics")
     model = documents.sparkSession.sparkContext.broadcast(fit_discriminant(statistics, labels.where(~held_out(F.col("doc_id")))))
 
     @F.pandas_udf(T.DoubleType())
     def score(rows: pd.Series) -> pd.Series:
-        return pd.Series(model.value.scores(np.array(rows.to_list()))) if len(rows) else pd.Series([], dtype=float)
+        if not len(rows) or model.value is None:
+            return pd.Series(np.full(len(rows), 0.5))
+        return pd.Series(model.value.scores(np.array(rows.to_list())))
 
     return statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("statistics").alias("score")).withColumn(
         "predicted", (F.col("score") >= accept).cast("int"))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, accept: float = 0.7) -> DataFrame:
-    """The documents that score ``accept`` or more, in all their columns; scored where they are read, without a shuffle."""
-    statistics = written(document_statistics(documents), "text_statistics")
-    model = documents.sparkSession.sparkContext.broadcast(fit_discriminant(statistics, labels.where(~held_out(F.col("doc_id")))))
+    """The documents that score ``accept`` or more, in all their columns; scored where they are read, without a shuffle.
+
+    Without enough labels to learn from, nothing is rejected.
+    """
+    known = labels.where(~held_out(F.col("doc_id")))
+    # Only labelled texts are looked at twice.
+    learnt = fit_discriminant(document_statistics(documents.join(known.select("doc_id").distinct(), "doc_id", "left_semi")), known)
+    if learnt is None:
+        return documents
+    model = documents.sparkSession.sparkContext.broadcast(learnt)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,6 +61,7 @@ def shard_documents(documents: DataFrame, n_shards: int = 24) -> DataFrame:
     """Each document's shard and place among ``n_shards`` equal ones, and its shard if there were one more.
 
     A null text counts as empty; ``size`` is its UTF-8 bytes plus 8. Documents that share an id share a shard.
+    An empty table gives an empty result; other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     placed = documents.select(
@@ -71,4 +72,4 @@ def shard_documents(documents: DataFrame, n_shards: int = 24) -> DataFrame:
         shard_of(F.col("doc_id"), [1.0] * n_shards).alias("shard"),
         shard_of(F.col("doc_id"), [1.0] * (n_shards + 1)).alias("grown_shard"),
     )
-    return with_slots(placed, "doc_id")
+    return with_slots(placed, "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -127,9 +127,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, _UPPER, _LOWER), path
 
 
-def candidate_rules(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """All rules that would fit a URL, longest first: each domain suffix with each path start of a listed length."""
-    labels = F.split(host, r"\.")
+def candidate_rules(host: Column, path: Column, path_lengths: Sequence[int], most_labels: int) -> Column:
+    """All rules that would fit a URL, longest first: each domain suffix of up to ``most_labels`` labels with each
+    path start of a listed length."""
+    # The last labels are cut off first, so a host of very many is split no further.
+    end = F.substring_index(host, ".", -most_labels)
+    labels = F.split(end, r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]),
@@ -144,15 +147,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has ``rule`` (host and path, such as ``example.net/en/``) and ``verdict`` (``allow`` or
     ``block``). A URL without a fitting rule is on no list, so it is allowed with a null ``rule``; so is a null or
-    malformed URL. Of a rule listed twice with both verdicts, ``block`` holds. Repeated pages give repeated rows.
+    malformed URL. Of a rule listed twice with both verdicts, ``block`` holds. Repeated pages give repeated rows, and an
+    empty table an empty result.
     """
     spark: SparkSession = pages.sparkSession
     rules = rules.where(F.col("rule").isNotNull()).groupBy("rule").agg(F.max("verdict").alias("verdict"))
     lengths = [r[0] for r in rules.select((F.length("rule") - F.length(F.substring_index("rule", "/", 1))).alias("n"))
                .distinct().orderBy("n").collect()]
+    most_labels = rules.select(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0] or 1
     host, path = host_and_path(F.col("url"))
     asked = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "fits", candidate_rules(F.col("host"), F.col("path"), lengths) if lengths else F.array().cast("array<string>"))
+        "fits", candidate_rules(F.col("host"), F.col("path"), lengths, most_labels) if lengths else F.array().cast("array<string>"))
     hashed = rules.select(F.xxhash64("rule").alias("hash"), "verdict")
     listed = build_cascade(hashed.select("hash"), asked.select(F.explode("fits").alias("r")).select(F.xxhash64("r").alias("hash")))
     blocked = build_cascade(hashed.where("verdict = 'block'").select("hash"), hashed.select("hash"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,9 +23,12 @@ from aquaspark.session import new_output_dir
 #: Longest block of one record; a longer one goes on in continuation records.
 SEGMENT_BYTES = 32_768
 CHUNK_BYTES = 8192
+#: Records of about so many bytes are passed on together.
+WRITTEN_BYTES = 8_000_000
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
 _END = "\r\n\r\n"
+_BASE32_SHA1 = re.compile("sha1:[A-Za-z2-7]{32}")
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -79,17 +83,23 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
     id keeps it; of rows that share this id too, every one keeps it.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    # Short payloads get keys of their own, so that they spread over all tasks.
     rows = pages.select("page_id", "url", html.alias("payload")).withColumn(
-        "digest", F.when(F.octet_length("payload") >= revisit_bytes, F.sha1("payload")))
-    holders = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(
+        "digest", F.when(F.octet_length("payload") >= revisit_bytes, F.sha1("payload")).otherwise(F.concat_ws(":", F.lit("short"), "page_id", "url")))
+    holders = rows.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest").agg(
         F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            waiting, size = [], 0
             for page_id, url, payload, holder in zip(batch["page_id"], batch["url"], batch["payload"], batch["holder"], strict=True):
                 page_id, holder = (None if pd.isna(x) else int(x) for x in (page_id, holder))
-                records = page_records(page_id, url, bytes(payload), None if holder == page_id else holder, segment_bytes)
-                yield pd.DataFrame({"record": list(records)})
+                waiting.extend(page_records(page_id, url, bytes(payload), None if holder == page_id else holder, segment_bytes))
+                size += len(payload)
+                if size > WRITTEN_BYTES:
+                    yield pd.DataFrame({"record": waiting})
+                    waiting, size = [], 0
+            yield pd.DataFrame({"record": waiting})
 
     (rows.join(holders, "digest", "left").select("page_id", "url", "payload", "holder").mapInPandas(write, "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", _END).option("compression", "gzip").text(path))
@@ -117,7 +127,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     page that holds the payload.
 
     Only pages in several segments are shuffled. A missing segment, a wrong total length, broken framing or
-    another digest than the record's ends the job with ValueError.
+    another SHA-1 than the record's ends the job with ValueError. Archives from elsewhere can be read as well: records of other types, such as
+    ``warcinfo`` and ``request``, are skipped, page numbers are null, and what a revisit doesn't say of its payload is null too.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,6 +139,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for content in batch["content"]:
                 rows = []
                 for h, block in parse_records(gzip.decompress(content)):
+                    if h["warc-type"] not in ("response", "revisit", "continuation"):
+                        continue
                     rows.append((number(h.get("x-page-id")), h["warc-type"], number(h.get("x-refers-to-page-id")), h.get("warc-payload-digest"),
                                  h.get("warc-segment-origin-id", h["warc-record-id"]), number(h.get("warc-segment-number")),
                                  number(h.get("warc-segment-total-length")), block))
@@ -142,16 +155,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for r in batch.itertuples():
                 if pd.notna(r.total) and r.total != len(r.block) or r.segments != r.last:
                     raise ValueError(f"segments of {r.origin} are missing")
-                http, _, body = bytes(r.block).partition(b"\r\n\r\n")
-                fields = dict(line.lower().split(b": ", 1) for line in http.split(b"\r\n")[1:])
-                digest = base64.b32decode(r.digest.removeprefix("sha1:")).hex()
+                block = bytes(r.block)
+                http, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                fields = {k.strip().lower(): v.strip().lower() for k, _, v in (line.partition(b":") for line in http.split(b"\r\n")[1:])}
+                digest = base64.b32decode(r.digest[5:].upper()).hex() if isinstance(r.digest, str) and _BASE32_SHA1.fullmatch(r.digest) else None
                 if r.record_type == "revisit":
-                    out.append((r.page_id, int(fields[b"content-length"]), digest, "revisit", r.refers_to, None))
+                    size = fields.get(b"content-length")
+                    out.append((r.page_id, size and int(size), digest, "revisit", r.refers_to, None))
                     continue
                 payload = unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
-                if hashlib.sha1(payload).hexdigest() != digest:
+                own = hashlib.sha1(payload).hexdigest()
+                if own != (digest or own):
                     raise ValueError(f"the payload of {r.origin} has another digest")
-                out.append((r.page_id, len(payload), digest, "response", None, payload))
+                out.append((r.page_id, len(payload), own, "response", None, payload))
             yield pd.DataFrame(out, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
     names = [c.split()[0] for c in _RECORD.split(", ")]

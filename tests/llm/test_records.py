@@ -33,6 +33,12 @@ def test_url_rules(spark, base):
     assert got == {i: plain_verdict(u) for i, u in enumerate(urls)}
 
 
+def test_hosts_of_very_many_labels(spark):
+    urls = {1: "http://" + "a." * 10_000 + "example.net/en/x", 2: "http://" + "." * 10_000, 3: "http://" + "b" * 20_000 + ".org/fr/"}
+    got = url_filter.judge_urls(spark.createDataFrame(list(urls.items()), "page_id long, url string"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got.collect()} == {i: plain_verdict(u) for i, u in urls.items()}
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(20_000).select(F.xxhash64("id").alias("hash"), "id")
     cascade = url_filter.build_cascade(keys.where("id % 7 = 0").select("hash"), keys.select("hash"))
@@ -55,6 +61,23 @@ def test_archive_round_trip(spark, tmp_path):
         assert got[k].payload is None if k in (5, 6) else bytes(got[k].payload) == raw
 
 
+def test_archives_from_elsewhere(spark, tmp_path):
+    import base64
+    import gzip
+
+    # A made-up archive as other tools write them.
+    http = b"HTTP/1.1 200 OK\r\nContent-Type:text/html\r\n\r\n"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    records = [({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:1>"}, b"software: x"), ({"WARC-Type": "request", "WARC-Record-ID": "<urn:2>"}, b"GET / HTTP/1.1\r\n\r\n"),
+               ({"WARC-Type": "response", "WARC-Record-ID": "<urn:3>", "WARC-Payload-Digest": sha1}, http + b"hello"),
+               ({"WARC-Type": "response", "WARC-Record-ID": "<urn:4>", "WARC-Payload-Digest": "md5:00"}, http + b"bye"),
+               ({"WARC-Type": "response", "WARC-Record-ID": "<urn:5>"}, b"20200101 example.org 10.0.0.1"),
+               ({"WARC-Type": "revisit", "WARC-Record-ID": "<urn:6>"}, b"")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(warc.record(h, block) + b"\r\n\r\n") for h, block in records))
+    got = sorted(((r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.page_id) for r in warc.read_archive(spark, str(tmp_path)).collect()), key=str)
+    assert got == [("response", b"20200101 example.org 10.0.0.1", 29, None), ("response", b"bye", 3, None), ("response", b"hello", 5, None), ("revisit", None, None, None)]
+
+
 def test_broken_framing_is_refused():
     assert warc.unchunked(warc.chunked(b"abc" * 9000)) == b"abc" * 9000
     with pytest.raises(ValueError):
@@ -98,7 +121,7 @@ def test_slots_over_several_ranges(spark):
         assert own == list(range(len(own)))
 
 
-PARTS = [" ", "\n", "the", "a", "  ", "É", "é", "\t", "'s", "<s>", "▁", "<|endoftext|>", "ΑΣ", "x1", ".", ",", "...", "!", "\0", "THE", "\x1c", "\xa0", "İ", "中", "\u0301", " \n"]
+PARTS = ["\u0958", "\u09dc", "\u0958.", "\u09dc,", " ", "\n", "the", "a", "  ", "É", "é", "\t", "'s", "<s>", "▁", "<|endoftext|>", "ΑΣ", "x1", ".", ",", "...", "!", "\0", "THE", "\x1c", "\xa0", "İ", "中", "\u0301", " \n"]
 
 
 def random_texts(n):
@@ -138,3 +161,23 @@ def test_packing(spark):
 
 def test_tokenizer_folder_is_given():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_other_tokenizers_encode_whole_texts(tmp_path):
+    import json
+
+    rules = json.load(open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8"))
+    rules["normalizer"]["normalizers"].pop()
+    (tmp_path / "cased.json").write_text(json.dumps(rules), encoding="utf-8")
+    ids = packing.WordIds(str(tmp_path / "cased.json"))
+    assert not ids.apart
+    assert np.frombuffer(ids.encode("Some Words, here."), "<u4").tolist() == ids.tokenizer.encode("Some Words, here.", add_special_tokens=False).ids
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    results = [url_filter.judge_urls(pages, rules), warc.archive_pages(pages), sharding.shard_documents(docs), token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model")),
+               packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")), vector_search.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0)]
+    assert [df.count() for df in results] == [0] * len(results)

@@ -143,3 +143,17 @@ def test_empty_documents(spark):
     none = frame(spark, ODD).where("false")
     assert jaccard_join.near_duplicates(none).count() == 0
     assert repeated_text.remove_repeats(none).count() == 0
+
+
+def test_quality_without_enough_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None), (2, "more")], "doc_id long, text string").withColumn("score", F.lit("clash"))
+    labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
+    assert [(r.score, r.predicted) for r in quality.score_documents(docs, labels).collect()] == [(0.5, 0)] * 3
+    assert quality.good_documents(docs, labels).count() == 3
+    assert quality.score_documents(docs.where("false"), labels).count() == quality.good_documents(docs.where("false"), labels).count() == 0
+
+
+def test_the_whole_pipeline_on_nothing(spark, tmp_path):
+    for name, columns in (("documents", "doc_id long, text string, lang string, source string, n_chars long"), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
