@@ -11,16 +11,20 @@ from aquaspark.operators.common import nulls_last_key, null_safe_join
 DUPLICATE_KEY = ["org_id", "site_id", "start_date", "start_time", "characteristic"]
 
 
-def flag_duplicates(df: DataFrame, key: list[str] | None = None, flag: str = "flag_duplicated_row") -> DataFrame:
+def flag_duplicates(
+    df: DataFrame, key: list[str] | None = None, flag: str = "flag_duplicated_row", counted: DataFrame | None = None
+) -> DataFrame:
     """Flag every row whose key occurs more than once (null equal to null); remove none.
 
+    ``counted`` has the same keys as ``df`` and takes less work; by default keys are counted in ``df`` itself.
+
     Keys are counted with a partial aggregation and only repeated keys are joined back, so a
     key that holds many rows is reduced before the shuffle and split by adaptive skew handling
     in the join.
     """
     key = key or DUPLICATE_KEY
     repeated = (
-        df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+        (df if counted is None else counted).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1).select(*key, F.lit(True).alias(flag))
     )
     joined = null_safe_join(df, repeated, key, "left")

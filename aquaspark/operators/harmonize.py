@@ -159,5 +159,5 @@ def harmonize(
     formatted = format_columns(results)
     mapped = map_parameters(formatted, crosswalk, list(groups) if groups is not None else None)
     flagged = flag_missing_results(mapped, comment_phrases)
-    deduped = flag_duplicates(flagged) if keep_duplicates else exact_dedup(flagged)
+    deduped = flag_duplicates(flagged, counted=formatted) if keep_duplicates else exact_dedup(flagged)
     return apply_cleaners(deduped, DEFAULT_CLEANERS if cleaners is None else cleaners, unregistered)

@@ -270,9 +270,9 @@ def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
     ).groupBy("site_id", iso_date("start_date").alias("day")).agg(F.avg("value").alias("cfs")).where("site_id is not null and day is not null")
     wanted = nitrate.select("site_id", F.col("start_date").alias("day")).where("site_id is not null").distinct()
     days = wanted.join(flows, ["site_id", "day"], "full").withColumn("flow", F.when(F.col("cfs").isNotNull(), F.struct("day", "cfs")))
-    by_day = Window.partitionBy("site_id").orderBy("day")
-    before = F.last("flow", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("flow", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    # Both ways the nearest one is the last seen so far, so each window runs through a site's days once.
+    seen = lambda day: F.last("flow", ignorenulls=True).over(Window.partitionBy("site_id").orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
+    before, after = seen(F.col("day")), seen(F.col("day").desc())
     earlier = F.datediff("day", "before.day") <= F.datediff("after.day", "day")
     nearest = days.withColumns({"before": before, "after": after}).select(
         "site_id", F.col("day").alias("start_date"),
