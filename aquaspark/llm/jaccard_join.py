@@ -32,8 +32,10 @@ MOST_FREQUENT = 1 << 18
 FREQUENT_IN_TASK = 2
 #: Shapes that every shape is first held against.
 LEADERS = 6
+#: Ids of texts to compare that may go to every task (two numbers each, 32 MB).
+MOST_CHOSEN = 2_000_000
 #: Prefix entries in a bucket, about.
-BUCKET_ENTRIES = 500_000
+BUCKET_ENTRIES = 1_000_000
 _ORDERS = (np.uint64(0), np.uint64(0x5851F42D4C957F2D))
 
 
@@ -78,8 +80,8 @@ def frequent_shingles(documents: DataFrame, width: int = 5) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(kept[many].view(np.int64)), pa.array(counts[many])], names=["shingle", "n"])
 
     rows = documents.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = rows.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).collect()
-    return np.sort(np.array([r.shingle for r in rows], dtype=np.int64).view(np.uint64))
+    rows = rows.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def _described(documents: DataFrame, prefixes, width: int) -> DataFrame:
@@ -199,8 +201,10 @@ def _text_links(pairs: DataFrame, described: DataFrame, documents: DataFrame, wi
     """Links between texts that meet in rare shingles, from one document of each distinct text."""
     nodes = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
     chosen = described.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(nodes, "digest").select("doc_id", "digest")
-    # Written, it has a known size: while it is small, Spark broadcasts it and leaves the texts where they are.
+    # While there are few, the texts stay where they are; beyond that, both sides are shuffled.
     chosen = written(chosen, "chosen_texts")
+    if chosen.count() <= MOST_CHOSEN:
+        chosen = F.broadcast(chosen)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

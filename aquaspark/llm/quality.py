@@ -137,9 +137,8 @@ def good_documents(documents: DataFrame, labels: DataFrame, accept: float = 0.7)
 
     Without enough labels to learn from, nothing is rejected.
     """
-    known = labels.where(~held_out(F.col("doc_id")))
-    # Only labelled texts are looked at twice.
-    learnt = fit_discriminant(document_statistics(documents.join(known.select("doc_id").distinct(), "doc_id", "left_semi")), known)
+    statistics = written(document_statistics(documents), "text_statistics")
+    learnt = fit_discriminant(statistics, labels.where(~held_out(F.col("doc_id"))))
     if learnt is None:
         return documents
     model = documents.sparkSession.sparkContext.broadcast(learnt)

@@ -5,8 +5,8 @@ of its neighbours, built column by column: every round puts one more symbol of e
 suffixes sorted so far. Whole texts as rows would need as many rounds as the longest has bytes. So texts
 are first cut where their own bytes say, at *anchors*:
 
-1. Every window of the wanted length has an anchor, the 64-byte string in it with the lowest hash. Equal
-   windows have equal anchors at the same place. Only anchors that occur twice go on.
+1. Every window of the wanted length has an anchor, the 64-byte string in it with the lowest hash (in short windows, a third
+   of their length). Equal windows have equal anchors at the same place. Only anchors that occur twice go on.
 2. Windows that start close together share a long core. A row is the core as one symbol, with the few
    bytes to its left and right. Rows that share a core lie in one task.
 3. There, a window is repeated if its suffix has a long enough prefix in common with a neighbour's.
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquaspark.llm.tables import written
+from aquaspark.llm.tables import passing, written
 from aquaspark.llm.text_bytes import BLOCK_BYTES, text_blocks, window_hashes
 
 _ANCHOR = 64
@@ -41,12 +41,13 @@ def anchored_windows(offsets: np.ndarray, data: np.ndarray, length: int) -> Iter
     """
     for begin in range(0, max(1, len(data) - length + 1), BLOCK_BYTES * 2):
         part = data[begin:begin + BLOCK_BYTES * 2 + length - 1]
-        hashes = window_hashes(part, _ANCHOR)
+        size = min(_ANCHOR, length // 3)
+        hashes = window_hashes(part, size)
         n = len(part) - length + 1
         if n <= 0:
             continue
         places = np.arange(len(hashes), dtype=np.uint64)
-        lowest, span, width = (hashes >> _PLACE_BITS << _PLACE_BITS) | places, 1, length - _ANCHOR + 1
+        lowest, span, width = (hashes >> _PLACE_BITS << _PLACE_BITS) | places, 1, length - size + 1
         while span * 2 <= width:
             lowest, span = np.minimum(lowest[:-span], lowest[span:]), span * 2
         lowest = np.minimum(lowest[:n], lowest[width - span:width - span + n])
@@ -194,9 +195,11 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
                     text = np.searchsorted(offsets, anchor, side="right") - 1
                     yield pa.RecordBatch.from_arrays([pa.array(keys[row + text]), pa.array(anchor - offsets[text]), pa.array(gram)], names=["key", "anchor", "gram"])
 
-    anchors = written(keyed.select("key", "text").mapInArrow(run, "key long, anchor long, gram long"), "anchors")
-    repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = anchors.join(repeated, "gram").groupBy("key").agg(F.collect_set(F.struct("anchor", (F.col("n") > MOST_ROWS).alias("many"))).alias("found"))
+    # Anchors of all texts take much room and are of no use later.
+    with passing(keyed.select("key", "text").mapInArrow(run, "key long, anchor long, gram long"), "anchors") as anchors:
+        repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        found = written(anchors.join(repeated, "gram").select("key", "anchor", (F.col("n") > MOST_ROWS).alias("many")), "repeated_anchors")
+    found = found.groupBy("key").agg(F.collect_set(F.struct("anchor", "many")).alias("found"))
     split = written(keyed.join(found, "key", "left").select(
         "doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.when(F.col("found").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
         F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), F.col("found.anchor").alias("anchors"), F.col("found.many").alias("many")), "anchored")

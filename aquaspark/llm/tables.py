@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquaspark.session import new_output_dir
@@ -11,9 +14,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once below ``spark.checkpoint.dir`` and read back, so that later steps, and
     retries after a lost executor, start from the files."""
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, new_output_dir(df.sparkSession, job))
+
+
+@contextmanager
+def passing(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """As :func:`written`, for a large table that only serves to write the next: its files go at the end of the block."""
+    spark, path = df.sparkSession, new_output_dir(df.sparkSession, job)
+    yield _stored(df, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
