@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aquaspark.functions.text import iso_date
 from aquaspark.operators import spatial
 from aquaspark.operators.common import cut_lineage, null_safe_join
+from aquaspark.operators.nearest import nearest_points, site_positions
 
 
 def usable(harmonized: DataFrame) -> DataFrame:
@@ -256,6 +257,25 @@ def site_trends(harmonized: DataFrame) -> DataFrame:
     )
 
 
+def discharge_rows(harmonized: DataFrame) -> DataFrame:
+    """Dated measurements of stream discharge in cubic feet per second, with their ``day``."""
+    return harmonized.where(
+        (F.col("characteristic") == "Stream discharge") & (F.col("unit") == "ft3/s") & F.col("value").isNotNull() & ~F.col("flag_missing_result")
+    ).withColumn("day", iso_date("start_date")).where("day is not null")
+
+
+def nearest_discharge_site(harmonized: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each site with usable nitrate results but no discharge of its own, the nearest site that measures discharge.
+
+    Sites without a usable position are left out on both sides. Records are reduced to one row per site first.
+    """
+    nitrate = F.col("parameter") == "nitrate"
+    sites = cut_lineage(usable(harmonized).where(nitrate).select("site_id", F.lit(False).alias("flow")).unionByName(
+        discharge_rows(harmonized).select("site_id", F.lit(True).alias("flow"))).groupBy("site_id").agg(F.max("flow").alias("flow")))
+    placed = cut_lineage(site_positions(stations).join(sites, "site_id"))
+    return nearest_points(placed.where("not flow"), placed.where("flow"))
+
+
 def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
     """Each usable nitrate result with the discharge of its site's nearest day of measurement; of two
     equally near days the earlier.
@@ -265,9 +285,7 @@ def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
     nitrate = usable(harmonized).where(F.col("parameter") == "nitrate").select(
         "result_id", "site_id", F.col("sample_date").alias("start_date"), "characteristic", "value", "unit", "loaded_at"
     )
-    flows = harmonized.where(
-        (F.col("characteristic") == "Stream discharge") & (F.col("unit") == "ft3/s") & F.col("value").isNotNull() & ~F.col("flag_missing_result")
-    ).groupBy("site_id", iso_date("start_date").alias("day")).agg(F.avg("value").alias("cfs")).where("site_id is not null and day is not null")
+    flows = discharge_rows(harmonized).groupBy("site_id", "day").agg(F.avg("value").alias("cfs")).where("site_id is not null")
     wanted = nitrate.select("site_id", F.col("start_date").alias("day")).where("site_id is not null").distinct()
     days = wanted.join(flows, ["site_id", "day"], "full").withColumn("flow", F.when(F.col("cfs").isNotNull(), F.struct("day", "cfs")))
     # Both ways the nearest one is the last seen so far, so each window runs through a site's days once.

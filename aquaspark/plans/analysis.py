@@ -151,6 +151,12 @@ def nitrate_with_discharge(spark: SparkSession, base: str) -> DataFrame:
     return stats.nitrate_with_discharge(table)
 
 
+def nearest_discharge_site(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest site with discharge for each nitrate site that has none, as load estimates need."""
+    table = harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate"])
+    return stats.nearest_discharge_site(table, inputs.stations(spark, base))
+
+
 def nondetect_site_medians(spark: SparkSession, base: str) -> DataFrame:
     """Median nutrient concentrations per site, with results below the detection limit counted as such."""
     return stats.nondetect_medians(harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate", "phosphorus", "ammonia"]))
