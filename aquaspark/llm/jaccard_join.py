@@ -8,7 +8,8 @@ Frequent shingles come last in every order, so that rare ones decide. Some texts
 frequent shingles, and their prefixes reach into those. Such texts meet there as *shapes*: texts with
 the same frequent shingles and the same size have one shape, because they overlap alike with anything
 that shares no rare shingle with them. Shapes are first held against one leader each, which joins up large
-families of copies, and then only against shapes of other families. So no family is turned into pairs.
+families of copies, and then only against shapes of other families, by what tells them apart from a shape that both
+resemble. So no family is turned into pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquaspark.llm.set_differences import differences, pairs_by_differences
 from aquaspark.llm.tables import written
 from aquaspark.llm.text_bytes import mix, shingle_sets
 from aquaspark.operators.components import connected_components
@@ -254,7 +256,17 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
     grouped = entries.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")).drop("component")
     mixed = grouped.groupBy("orders", "shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("orders", "shingle")
     left = written(grouped.join(mixed, ["orders", "shingle"]), "shape_prefixes")
-    one, other = (left.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "own_words", "family")]) for k in (1, 2))
+
+    # Each list of shapes has a reference, again one with few shingles of its own. Shapes close to it are told apart by their differences from it.
+    references = left.groupBy("orders", "shingle").agg(F.min(F.struct("own_words", F.xxhash64("node"), "node"))["node"].alias("ref"))
+    listed = written(left.join(references, ["orders", "shingle"]), "shape_prefixes")
+    known = written(differences(listed.select("node", "ref").distinct(), shapes, percent), "differences")
+    near = known.where("differ is not null").join(listed.select("node", "family").distinct(), "node")
+    certain, among_near = pairs_by_differences(near, percent)
+
+    # Two shapes that are both far from it are compared if they meet under every order.
+    apart = listed.join(known.where("not close").select("node", "ref"), ["node", "ref"])
+    one, other = (apart.select("orders", "shingle", *[F.col(c).alias(f"{c}{k}") for c in ("node", "n", "own_words", "family")]) for k in (1, 2))
     # Only frequent shingles can be common, so both shapes need enough of them.
     enough = (100 + percent) * F.least(F.col("n1") - F.col("own_words1"), F.col("n2") - F.col("own_words2")) >= percent * (F.col("n1") + F.col("n2"))
     pairs = one.join(other, ["orders", "shingle"]).where(
@@ -262,7 +274,7 @@ def _shape_links(described: DataFrame, percent: int) -> DataFrame:
         & (100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2")) & enough)
     pairs = pairs.groupBy(F.col("node1").alias("a"), F.col("node2").alias("b")).agg(F.bit_or("orders").alias("orders")).where(
         F.col("orders") == (1 << len(_ORDERS)) - 1).select("a", "b")
-    return first.unionByName(_similar(pairs, shapes, percent))
+    return first.unionByName(certain).unionByName(_similar(pairs.unionByName(among_near).distinct(), shapes, percent))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
