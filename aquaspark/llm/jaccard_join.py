@@ -36,6 +36,8 @@ FREQUENT_IN_TASK = 2
 LEADERS = 6
 #: Ids of texts to compare that may go to every task (two numbers each, 32 MB).
 MOST_CHOSEN = 2_000_000
+#: Texts whose prefix entries a task holds at once.
+TEXTS_AT_ONCE = 2000
 #: Prefix entries in a bucket, about.
 BUCKET_ENTRIES = 1_000_000
 _ORDERS = (np.uint64(0), np.uint64(0x5851F42D4C957F2D))
@@ -74,7 +76,11 @@ def frequent_shingles(documents: DataFrame, width: int = 5) -> np.ndarray:
                     own.append(shingles)
             if own:
                 # Counting goes on over batches for what has been met twice.
-                found, n = np.unique(np.concatenate(own), return_counts=True)
+                found = np.concatenate(own)
+                del own
+                found.sort()
+                starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+                found, n = found[starts], np.diff(starts, append=len(found))
                 again = np.isin(found, kept, assume_unique=True) | (n > 1)
                 kept, at = np.unique(np.concatenate([kept, found[again]]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n[again]])).astype(np.int64)
@@ -115,9 +121,9 @@ def _prefix_entries(documents: DataFrame, prefixes, width: int, buckets: int) ->
     """The rare shingles of all prefixes, packed by order and range of hashes, with set hash and size on a log scale."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (batch["text"].slice(k, TEXTS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             shingle, node, size, order = [], [], [], []
-            for _, shingles in shingle_sets(batch["text"], width):
+            for _, shingles in shingle_sets(texts, width):
                 if not len(shingles):
                     continue
                 rare, _, first = prefixes.value.split(shingles)

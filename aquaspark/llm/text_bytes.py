@@ -69,7 +69,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray, signs: np.ndarray = _IN_W
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     before[inner], after[inner - 1] = False, False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(1 << max(len(data), BLOCK_BYTES).bit_length())
+    up, down = _powers(1 << (max(len(data), BLOCK_BYTES) - 1).bit_length())
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_FOLDED[data] * up[:len(data)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
@@ -106,7 +106,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndar
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """The hash of every ``width``-byte string of ``data``, by where it starts."""
     n = max(0, len(data) - width + 1)
-    up, down = _powers(1 << max(len(data), BLOCK_BYTES).bit_length())
+    up, down = _powers(1 << (max(len(data), BLOCK_BYTES) - 1).bit_length())
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
     return mix((total[len(total) - n:] - total[:n]) * down[:n])
