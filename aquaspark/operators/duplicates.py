@@ -1,16 +1,31 @@
-"""Duplicate handling beyond exact deduplication: flag repeated keys, keep one row per key."""
+"""Duplicate handling: remove exact copies, flag repeated keys, keep one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquaspark.operators.common import nulls_last_key, null_safe_join
+from aquaspark.operators.common import nulls_last_key, null_safe_join, split_repeated
 
 # Columns that identify one measurement when checking for duplicates.
 DUPLICATE_KEY = ["org_id", "site_id", "start_date", "start_time", "characteristic"]
 
 
+# Columns that tell most results apart; copies of a row share them.
+VERSION_KEY = ["result_id", "loaded_at"]
+
+
+def exact_dedup(df: DataFrame) -> DataFrame:
+    """Rows equal in every column (null equal to null) collapse to one.
+
+    Only rows that share the id and load time of another one are compared as a whole, so the others aren't shuffled.
+    """
+    if not set(VERSION_KEY) <= set(df.columns):
+        return df.distinct()
+    repeated, single = split_repeated(df, VERSION_KEY)
+    return single.unionByName(repeated.distinct())
+
+
 def flag_duplicates(
     df: DataFrame, key: list[str] | None = None, flag: str = "flag_duplicated_row", counted: DataFrame | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.functions.text import BLANK_MARKERS, contains_any_ci, null_blank_markers, parse_number
-from aquaspark.operators.duplicates import flag_duplicates
+from aquaspark.operators.duplicates import exact_dedup, flag_duplicates
 from aquaspark.schema import IDENTITY_COLUMNS, NUMERIC_COLUMNS, PROTECTED_TAIL, require_columns
 
 log = logging.getLogger(__name__)
@@ -126,11 +126,6 @@ def flag_missing_results(
     return df.withColumn("flag_missing_result", F.coalesce(flag, F.lit(False)))
 
 
-def exact_dedup(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (null equal to null) collapse to one."""
-    return df.distinct()
-
-
 def dedup_report(df: DataFrame, by: str = "characteristic") -> DataFrame:
     """Per ``by`` value: input rows, rows left after exact deduplication and rows removed."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
@@ -150,14 +145,16 @@ def harmonize(
     unregistered: str = "pass",
     keep_duplicates: bool = False,
 ) -> DataFrame:
-    """format_columns → map_parameters → flag_missing_results → exact_dedup → unit cleaners.
+    """Format columns, map parameters, flag missing results, remove exact copies, then convert units.
 
     ``keep_duplicates`` removes no row; ``flag_duplicated_row`` then marks those whose key repeats.
     """
     from aquaspark.operators.units import DEFAULT_CLEANERS, apply_cleaners
 
-    formatted = format_columns(results)
+    # Formatting keeps every text, so rows are copies after it just if they are once blanks are null: the
+    # work on numbers, parameters and flags is left to the rows that stay.
+    formatted = format_columns(results if keep_duplicates else exact_dedup(null_blanks(results)))
     mapped = map_parameters(formatted, crosswalk, list(groups) if groups is not None else None)
     flagged = flag_missing_results(mapped, comment_phrases)
-    deduped = flag_duplicates(flagged, counted=formatted) if keep_duplicates else exact_dedup(flagged)
+    deduped = flag_duplicates(flagged, counted=formatted) if keep_duplicates else flagged
     return apply_cleaners(deduped, DEFAULT_CLEANERS if cleaners is None else cleaners, unregistered)

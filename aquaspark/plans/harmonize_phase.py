@@ -13,7 +13,7 @@ from aquaspark.operators.harmonize import harmonize
 from aquaspark.operators.units import Cleaner
 from aquaspark.operators.vocabulary import group_names
 from aquaspark.sources import versions
-from aquaspark.sources.storage import read_summary_csv, write_summary_csv
+from aquaspark.sources.storage import read_summary_csv, unsorted_writes, write_summary_csv
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ def run_harmonize(
     """
     harmonized = harmonize(results, crosswalk, groups, cleaners)
     table_path = f"{out_dir}/harmonized"
-    versions.write_table(harmonized, table_path, ["parameter"])
+    with unsorted_writes(spark):
+        versions.write_table(harmonized, table_path, ["parameter"])
     table = versions.read_table(spark, table_path, harmonized.schema)
     n_input = results.count()
     # The record summary is one small pass over the written table; its total is the row count.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, most: int = 16) -> Iterator[None]:
+    """Within it, a task that writes rows of up to ``most`` partitions keeps a file open for each, instead of
+    sorting its rows by partition first. Such a sort would hold, or spill, all that the task writes."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> str:
     """Write a summary log as a single CSV file with a header, ``NA`` for null.
 
@@ -45,11 +59,12 @@ def read_summary_csv(spark: SparkSession, path: str, schema: T.StructType | str)
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> str:
     """Write Parquet partitioned by ``partition_by`` without a shuffle.
 
-    Rows are only sorted within each task, so every task writes one file per partition value it
-    holds and a heavy value is spread over all tasks instead of one. Overwriting replaces the whole
+    Every task writes one file per partition value it
+    holds, so a heavy value is spread over all tasks instead of one. Overwriting replaces the whole
     table, whatever the session's overwrite mode, so no partition of an earlier run stays.
     """
-    df.sortWithinPartitions(*partition_by).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    with unsorted_writes(df.sparkSession):
+        df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return path
 
 
