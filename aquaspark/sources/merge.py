@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions.text import utc_date
+from aquaspark.operators.duplicates import exact_dedup
 from aquaspark.sources import versions
 
 BUCKET = "bucket"
@@ -82,19 +83,22 @@ def merge_into(
     n_buckets: int = DEFAULT_BUCKETS,
     period: str | None = None,
     most_batches: int = MOST_BATCHES,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path``; ``reduce`` turns rows with the partition columns into the
     rows that stand for them.
 
     ``period`` adds the load period above the bucket; use it only when rows that the reduction
     combines always share their ``loaded_at`` (as exact copies do). A table keeps the layout it
-    was created with.
+    was created with. ``finish`` adds columns to the reduced rows where they are written, so that these aren't
+    shuffled; it keeps the number of rows and the partition columns.
     """
-    stored, parts = _stored(updates.schema, period)
+    finish = finish or (lambda rows: rows)
+    stored, parts = _stored(finish(updates).schema, period)
     staged = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
     if period:
         staged = staged.withColumn(LOAD_PERIOD, load_period(period))
-    versions.add_rows(_rebalanced(reduce(staged).select(*stored.names), parts), path, parts)
+    versions.add_rows(finish(_rebalanced(reduce(staged), parts)).select(*stored.names), path, parts)
     crowded = versions.current(spark, path).where(lambda own: len(own) > most_batches)
     if crowded.folders:
         whole = reduce(versions.read_table(spark, path, stored, crowded)).select(*stored.names)
@@ -123,4 +127,4 @@ def latest_by(keys: Sequence[str], order: str) -> Reduction:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Reduction keeping one copy of every distinct row (partition columns included, which are
     functions of the row)."""
-    return df.distinct()
+    return exact_dedup(df)

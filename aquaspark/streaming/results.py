@@ -128,10 +128,12 @@ def harmonize_stream(
     spark = stream.sparkSession
     lookup = hz.parameter_lookup(crosswalk, list(groups))
 
+    def finish(rows: DataFrame) -> DataFrame:
+        return hz.flag_missing_results(hz.attach_parameters(hz.format_columns(rows), lookup))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mapped = hz.attach_parameters(hz.format_columns(batch), lookup)
-        flagged = hz.flag_missing_results(mapped)
-        merge_into(spark, target, flagged, ["result_id"], distinct_rows, n_buckets, period)
+        # Once blanks are null, rows are copies just if they are after formatting.
+        merge_into(spark, target, hz.null_blanks(batch), ["result_id"], distinct_rows, n_buckets, period, finish=finish)
 
     return _start(stream.writeStream.foreachBatch(merge).outputMode("append"), checkpoint, available_now, processing_time)
 
