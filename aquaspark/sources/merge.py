@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaspark.functions.text import utc_date
+from aquaspark.operators.common import split_repeated
 from aquaspark.operators.duplicates import exact_dedup
 from aquaspark.sources import versions
 
@@ -119,7 +120,9 @@ def latest_by(keys: Sequence[str], order: str) -> Reduction:
     def reduce(df: DataFrame) -> DataFrame:
         rest = [c for c in df.columns if c not in keys and c != BUCKET]
         best = F.max(F.struct(F.col(order).alias("__o"), F.struct(*rest).alias("__row")))
-        return df.groupBy(*keys, BUCKET).agg(best.alias("__b")).select(*keys, BUCKET, "__b.__row.*")
+        repeated, single = split_repeated(df, list(keys))
+        latest = repeated.groupBy(*keys, BUCKET).agg(best.alias("__b")).select(*keys, BUCKET, "__b.__row.*")
+        return single.unionByName(latest)
 
     return reduce
 
