@@ -261,7 +261,7 @@ def run_request(spark: SparkSession, base: inputs.Source, request: Request = DEF
     out = out_dir or new_output_dir(spark, "request")
     inv_frame = inventory_frame(spark, base, request).checkpoint()
     if inv_frame.isEmpty():
-        raise EmptyInventory("no site of the request holds matching records")
+        raise EmptyInventory("the inventory is empty: no site of the request holds matching records")
     inv = _write_read(spark, inv_frame, f"{out}/inventory")
     expected = inventory.inventory_summary(inv)
     write_summary_csv(expected, f"{out}/inventory_summary", ["characteristic"])

@@ -40,7 +40,7 @@ def update_request(spark: SparkSession, source: inputs.Source, request: Request,
     """
     found = cut_lineage(download.inventory_frame(spark, source, request))
     if found.isEmpty():
-        raise download.EmptyInventory("no site of the request holds matching records")
+        raise download.EmptyInventory("the inventory is empty: no site of the request holds matching records")
     wanted = found.select(*PAIR, F.col("result_count").alias("n"))
 
     # What is stored counts, not what an earlier plan says, so this also mends an update that stopped halfway.
