@@ -15,6 +15,12 @@ DUPLICATE_KEY = ["org_id", "site_id", "start_date", "start_time", "characteristi
 VERSION_KEY = ["result_id", "loaded_at"]
 
 
+def unsigned_zeros(df: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, its equal. Rows that were compared as a whole come out so, and all others should match them."""
+    doubles = {name for name, kind in df.dtypes if kind == "double"}
+    return df.select(*[(F.col(c) + F.lit(0.0)).alias(c) if c in doubles else F.col(c) for c in df.columns])
+
+
 def exact_dedup(df: DataFrame) -> DataFrame:
     """Rows equal in every column (null equal to null) collapse to one.
 
@@ -23,7 +29,7 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     if not set(VERSION_KEY) <= set(df.columns):
         return df.distinct()
     repeated, single = split_repeated(df, VERSION_KEY)
-    return single.unionByName(repeated.distinct())
+    return unsigned_zeros(single).unionByName(repeated.distinct())
 
 
 def flag_duplicates(

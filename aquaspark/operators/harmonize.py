@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquaspark.functions.text import BLANK_MARKERS, contains_any_ci, null_blank_markers, parse_number
-from aquaspark.operators.duplicates import exact_dedup, flag_duplicates
+from aquaspark.operators.duplicates import exact_dedup, flag_duplicates, unsigned_zeros
 from aquaspark.schema import IDENTITY_COLUMNS, NUMERIC_COLUMNS, PROTECTED_TAIL, require_columns
 
 log = logging.getLogger(__name__)
@@ -153,7 +153,7 @@ def harmonize(
 
     # Formatting keeps every text, so rows are copies after it just if they are once blanks are null: the
     # work on numbers, parameters and flags is left to the rows that stay.
-    formatted = format_columns(results if keep_duplicates else exact_dedup(null_blanks(results)))
+    formatted = format_columns(results) if keep_duplicates else unsigned_zeros(format_columns(exact_dedup(null_blanks(results))))
     mapped = map_parameters(formatted, crosswalk, list(groups) if groups is not None else None)
     flagged = flag_missing_results(mapped, comment_phrases)
     deduped = flag_duplicates(flagged, counted=formatted) if keep_duplicates else flagged

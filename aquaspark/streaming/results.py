@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aquaspark.functions.text import iso_date, utc_date
 from aquaspark.operators import harmonize as hz
+from aquaspark.operators.duplicates import unsigned_zeros
 from aquaspark.operators.units import apply_cleaners
 from aquaspark.sources.merge import DEFAULT_BUCKETS, distinct_rows, latest_by, merge_into, read_merged
 
@@ -129,7 +130,7 @@ def harmonize_stream(
     lookup = hz.parameter_lookup(crosswalk, list(groups))
 
     def finish(rows: DataFrame) -> DataFrame:
-        return hz.flag_missing_results(hz.attach_parameters(hz.format_columns(rows), lookup))
+        return hz.flag_missing_results(hz.attach_parameters(unsigned_zeros(hz.format_columns(rows)), lookup))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Once blanks are null, rows are copies just if they are after formatting.

@@ -13,16 +13,17 @@ from aquaspark.sources.storage import unsorted_writes
 
 
 def rows(df):
-    return Counter(map(tuple, df.collect()))
+    return Counter(str(tuple(row)) for row in df.collect())
 
 
 @pytest.fixture(scope="module")
 def results(spark, base):
-    """Results with exact copies, copies that only differ in how a blank is written, and rows without id."""
+    """Results with exact copies, copies that only differ in how a blank is written, negative zeros, and rows without id."""
     read = spark.read.parquet(f"{base}/wq_results.parquet").limit(2000).cache()
     blank = read.where("unit is null").limit(50).withColumn("unit", F.lit("NA"))
+    zero = read.limit(60).withColumns({"result_id": F.concat("result_id", F.lit("-z")), "value": F.lit("-0.0")})
     nameless = read.limit(40).withColumn("result_id", F.lit(None).cast("string"))
-    return read.union(read.limit(30)).union(blank).union(nameless).union(nameless).cache()
+    return read.union(read.limit(30)).union(blank).union(zero).union(nameless).union(nameless).cache()
 
 
 @pytest.mark.parametrize("bits", [common.FILTER_BITS, 64])
@@ -31,7 +32,7 @@ def test_only_repeated_keys_are_set_apart(spark, monkeypatch, bits):
     df = spark.createDataFrame([(f"k{i}", None, i) for i in range(3000)] + [("k7", None, -1), (None, None, 1), (None, None, 2)], "a string, b string, n int")
     repeated, single = common.split_repeated(df, ["a", "b"])
     assert rows(repeated) + rows(single) == rows(df)
-    assert {("k7", None, 7), ("k7", None, -1), (None, None, 1), (None, None, 2)} <= set(rows(repeated))
+    assert {("k7", None, 7), ("k7", None, -1), (None, None, 1), (None, None, 2)} <= {tuple(row) for row in repeated.collect()}
     # With room in the filter, no other row moves.
     assert bits == 64 or repeated.count() == 4
 
