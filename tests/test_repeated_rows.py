@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aquaspark.operators import common
 from aquaspark.operators.duplicates import exact_dedup
 from aquaspark.operators.harmonize import flag_missing_results, format_columns, harmonize, map_parameters
+from aquaspark.plans import jobs
 from aquaspark.sources.merge import latest_by
 from aquaspark.sources.storage import unsorted_writes
 
@@ -43,6 +44,11 @@ def test_copies_are_removed_without_moving_single_rows(spark, results):
     assert single.count() > 1500 and repeated.count() < 600
 
 
+def test_deduplicated_rows_are_stored_as_a_compressed_table(spark, base):
+    files = jobs.exact_dedup(spark, base).inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
+
+
 def test_harmonized_rows_equal_those_with_copies_removed_last(spark, base, results):
     crosswalk = spark.read.parquet(f"{base}/param_crosswalk.parquet")
     last = flag_missing_results(map_parameters(format_columns(results), crosswalk, ["temperature"])).distinct()
