@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aquaspark.functions.text import ISO_DATE, iso_date
+from aquaspark.functions.text import iso_date
 
 
 @dataclass(frozen=True)
@@ -60,20 +60,20 @@ class Request:
     def date_predicate(self, column: str = "start_date") -> Column:
         c = F.col(column)
         # Plain string bounds reach the Parquet scan as pushed filters; the format and calendar
-        # checks refine them.
-        pred = c.rlike(ISO_DATE) & iso_date(c).isNotNull()
+        # checks cost far more for each row, so they only refine what the bounds leave.
+        pred = c.isNotNull()
         if self.start_date:
             pred = pred & (c >= F.lit(self.start_date))
         if self.end_date:
             pred = pred & (c <= F.lit(self.end_date))
-        return pred
+        return pred & iso_date(c).isNotNull()
 
     def media_predicate(self, column: str = "media") -> Column:
         return F.col(column).isin(list(self.media))
 
     def result_predicate(self, names: list[str]) -> Column:
         """Media, date and characteristic filters on the results table."""
-        return self.media_predicate() & self.date_predicate() & F.col("characteristic").isin(names)
+        return self.media_predicate() & F.col("characteristic").isin(names) & self.date_predicate()
 
 
 DEFAULT_REQUEST = Request()

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from aquaspark.functions.text import is_bad_id
 from aquaspark.operators import batching, extract, inventory
-from aquaspark.operators.common import cut_lineage, null_safe_join
+from aquaspark.operators.common import null_safe_join
 from aquaspark.operators.harmonize import harmonize
 from aquaspark.plans import download, inputs
 from aquaspark.plans.harmonize_phase import RECORD_SUMMARY_SCHEMA, record_summary
 from aquaspark.plans.request import Request
+from aquaspark.session import new_output_dir
 from aquaspark.sources import versions
-from aquaspark.sources.storage import exists, read_summary_csv, write_summary_csv
+from aquaspark.sources.storage import exists, read_summary_csv, write_summary_csv, write_table
 
 PAIR = ["site_id", "characteristic"]
 
 
+def _stored_pairs(pairs: DataFrame) -> DataFrame:
+    """A table of pairs written and read back. Its size is known then, so while it is small, results that meet it aren't shuffled."""
+    path = write_table(pairs, new_output_dir(pairs.sparkSession, "update_pairs"))
+    return pairs.sparkSession.read.schema(pairs.schema).parquet(path)
+
+
 def _replace_pairs(stored: DataFrame, path: str, part: str, gone: DataFrame, new: DataFrame) -> None:
     """Take the pairs ``gone`` out of a stored table and put in the rows ``new``, both at once.
 
@@ -38,7 +45,7 @@ def update_request(spark: SparkSession, source: inputs.Source, request: Request,
     to be those of the earlier request. A stop leaves each table as it was or as it should be, and the next update does the
     rest. Fails without changing anything if the new request finds no site.
     """
-    found = cut_lineage(download.inventory_frame(spark, source, request))
+    found = _stored_pairs(download.inventory_frame(spark, source, request))
     if found.isEmpty():
         raise download.EmptyInventory("the inventory is empty: no site of the request holds matching records")
     wanted = found.select(*PAIR, F.col("result_count").alias("n"))
@@ -47,15 +54,15 @@ def update_request(spark: SparkSession, source: inputs.Source, request: Request,
     schema = inputs.results(spark, source).withColumn("download_grp", F.lit("")).schema
     records_path, table_path = f"{out_dir}/records", f"{out_dir}/harmonized"
     records = versions.read_table(spark, records_path, schema)
-    stored = cut_lineage(records.groupBy(*PAIR, "download_grp").agg(F.count(F.lit(1)).alias("n")))
-    good = cut_lineage(stored.join(wanted, [*PAIR, "n"]).select(*PAIR, "download_grp"))
+    stored = _stored_pairs(records.groupBy(*PAIR, "download_grp").agg(F.count(F.lit(1)).alias("n")))
+    good = _stored_pairs(stored.join(wanted, [*PAIR, "n"]).select(*PAIR, "download_grp"))
     gone = stored.join(good, PAIR, "left_anti").select(*PAIR)
 
     # New batches are labelled by the update that made them, so no label is used twice.
     counts = inventory.site_counts(found)
     update = versions.current(spark, records_path).number + 1
     missing = counts.join(good, PAIR, "left_anti")
-    plan = cut_lineage(batching.plan_batches(missing).withColumn("download_grp", F.concat("download_grp", F.lit(f"_u{update}"))))
+    plan = _stored_pairs(batching.plan_batches(missing).withColumn("download_grp", F.concat("download_grp", F.lit(f"_u{update}"))))
     new = extract.cluster_by_batch(download.extract_frame(spark, source, plan, request))
     _replace_pairs(records, records_path, "download_grp", gone, new)
     records = versions.read_table(spark, records_path, schema)
@@ -67,7 +74,7 @@ def update_request(spark: SparkSession, source: inputs.Source, request: Request,
     anew = lambda rows: harmonize(rows.drop("download_grp"), crosswalk, groups)
     table_schema = anew(records.limit(0)).schema
     table = versions.read_table(spark, table_path, table_schema)
-    there = cut_lineage(table.select(*PAIR).distinct())
+    there = _stored_pairs(table.select(*PAIR).distinct())
     stays = good.select(*PAIR).join(there, PAIR, "left_semi")
     rows = anew(records.join(stays, PAIR, "left_anti"))
     _replace_pairs(table, table_path, "parameter", there.join(stays, PAIR, "left_anti"), rows)

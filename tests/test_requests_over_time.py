@@ -39,6 +39,14 @@ def earlier_stations(stations):
     return stations.withColumn("lon", F.when(moved, F.lit(100.0)).otherwise(F.col("lon")))
 
 
+def test_an_update_takes_few_pairs_from_the_results_without_shuffling_them(spark, now, tmp_path, monkeypatch):
+    frames, extract_frame = [], download.extract_frame
+    monkeypatch.setattr(download, "extract_frame", lambda *given: frames.append(extract_frame(*given)) or frames[-1])
+    updates.update_request(spark, now, Request(), str(tmp_path / "request"))
+    plan = frames[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_an_updated_request_equals_a_new_run(spark, now, tmp_path):
     out = str(tmp_path / "request")
     download.run_request(spark, replace(now, wq_stations=earlier_stations(now.wq_stations)), Request(aoi_id=("aoi_piedmont", "aoi_sound")), out)
