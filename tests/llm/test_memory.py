@@ -1,5 +1,8 @@
 """What a task holds at once doesn't grow with the number of texts."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,3 +29,9 @@ def test_shared_shingles_are_counted_in_blocks():
     counts.count()
     # 2 and 3 are met twice in the first block, and once each in the next.
     assert dict(zip(counts.shared.tolist(), counts.n.tolist(), strict=True)) == {2: 3, 3: 3}
+
+
+def test_workers_that_clean_texts_load_no_pandas():
+    modules = ", ".join(f"aquaspark.llm.{m}" for m in ("quality", "jaccard_join", "repeated_text", "decontaminate"))
+    loaded = subprocess.run([sys.executable, "-c", f"import sys, {modules}; print('pandas' in sys.modules)"], capture_output=True, text=True, check=True)
+    assert loaded.stdout.strip() == "False"
