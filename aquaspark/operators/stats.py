nitrate_with_discharge: harmonize only the records it needs, and once

Symptom: The query harmonized the whole results table three times and then kept about an eighth of its rows.
Evidence: On 3 million results it read 21.0 million rows in 7 scans. Numbers were parsed for every row, since the parameter is only known after the crosswalk join and can't reach the scan as a filter.
Fix: Filter by the names of nitrate and discharge before harmonizing, and store the few columns needed of those records before they are read three times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2995 -> 506 s, shuffle 0.95 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 1.94 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 302 -> 154 MB; at 6 GB of input CPU 16507 -> 1135 s, shuffle 9.23 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 29.95 -> 11.67 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 3325 -> 442 s, shuffle 1.04 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 1.93 GB, longest task 75 -> 6 s, peak JVM execution memory of a task 302 -> 146 MB.

@@ -257,10 +257,14 @@ def site_trends(harmonized: DataFrame) -> DataFrame:
     )
 
 
+#: The characteristic that discharge is reported under.
+STREAM_DISCHARGE = "Stream discharge"
+
+
 def discharge_rows(harmonized: DataFrame) -> DataFrame:
     """Dated measurements of stream discharge in cubic feet per second, with their ``day``."""
     return harmonized.where(
-        (F.col("characteristic") == "Stream discharge") & (F.col("unit") == "ft3/s") & F.col("value").isNotNull() & ~F.col("flag_missing_result")
+        (F.col("characteristic") == STREAM_DISCHARGE) & (F.col("unit") == "ft3/s") & F.col("value").isNotNull() & ~F.col("flag_missing_result")
     ).withColumn("day", iso_date("start_date")).where("day is not null")
 
 
@@ -280,12 +284,17 @@ def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
     """Each usable nitrate result with the discharge of its site's nearest day of measurement; of two
     equally near days the earlier.
 
-    The search for the nearest day runs over days, not records, so a busy site stays small.
+    The search for the nearest day runs over days, not records, so a busy site stays small. The records are read three
+    times, so they are stored first, which harmonizes them once.
     """
-    nitrate = usable(harmonized).where(F.col("parameter") == "nitrate").select(
+    kinds = (F.col("parameter") == "nitrate") | (F.col("characteristic") == STREAM_DISCHARGE)
+    records = cut_lineage(harmonized.where(kinds).select(
+        "result_id", "site_id", "start_date", "characteristic", "value", "unit", "loaded_at", "parameter", "flag_missing_result"
+    ))
+    nitrate = usable(records).where(F.col("parameter") == "nitrate").select(
         "result_id", "site_id", F.col("sample_date").alias("start_date"), "characteristic", "value", "unit", "loaded_at"
     )
-    flows = discharge_rows(harmonized).groupBy("site_id", "day").agg(F.avg("value").alias("cfs")).where("site_id is not null")
+    flows = discharge_rows(records).groupBy("site_id", "day").agg(F.avg("value").alias("cfs")).where("site_id is not null")
     wanted = nitrate.select("site_id", F.col("start_date").alias("day")).where("site_id is not null").distinct()
     days = wanted.join(flows, ["site_id", "day"], "full").withColumn("flow", F.when(F.col("cfs").isNotNull(), F.struct("day", "cfs")))
     # Both ways the nearest one is the last seen so far, so each window runs through a site's days once.

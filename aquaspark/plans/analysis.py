@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aquaspark.operators import clusters, refresh, spatial, stats, unit_inference
 from aquaspark.operators.harmonize import harmonize
+from aquaspark.operators.vocabulary import group_names
 from aquaspark.plans import inputs
 from aquaspark.session import ensure_checkpoint_dir, new_output_dir
 from aquaspark.sources import tables
@@ -146,9 +147,15 @@ def site_trends(spark: SparkSession, base: str) -> DataFrame:
     return stats.site_trends(inputs.harmonized(spark, base))
 
 
+def _nitrate_and_discharge(spark: SparkSession, base: str) -> DataFrame:
+    """The harmonized table with only the characteristics that load estimates need, so that no other row is worked on."""
+    results, crosswalk = inputs.all_results(spark, base), inputs.crosswalk(spark, base)
+    names = [*group_names(crosswalk, ["nitrate"]), stats.STREAM_DISCHARGE]
+    return harmonize(results.where(F.col("characteristic").isin(names)), crosswalk, ["nitrate"])
+
+
 def nitrate_with_discharge(spark: SparkSession, base: str) -> DataFrame:
-    table = harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate"])
-    return stats.nitrate_with_discharge(table)
+    return stats.nitrate_with_discharge(_nitrate_and_discharge(spark, base))
 
 
 def nearest_discharge_site(spark: SparkSession, base: str) -> DataFrame:
