nearest_discharge_site: harmonize only the records it needs, and once

Symptom: The query harmonized the whole results table twice to find which sites have nitrate results and which have discharge.
Evidence: On 3 million results it read 15.0 million rows in 5 scans and parsed the numbers of every row, while about an eighth of the rows are nitrate or discharge.
Fix: Filter by the names of nitrate and discharge before harmonizing, and store those records in a few columns before both kinds are read from them. The list of sites, which is read once, is no longer stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1603 -> 672 s, shuffle 3.64 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.95 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9885 -> 2553 s, shuffle 34.53 -> 30.17 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 11.73 GB, longest task 61 -> 37 s, peak JVM execution memory of a task 571 -> 503 MB; with hot keys, at 1 GB of input CPU 2115 -> 660 s, shuffle 4.02 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.94 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -268,14 +268,24 @@ def discharge_rows(harmonized: DataFrame) -> DataFrame:
     ).withColumn("day", iso_date("start_date")).where("day is not null")
 
 
+def _stored_records(harmonized: DataFrame, *more: str) -> DataFrame:
+    """The nitrate and discharge records, in the columns that :func:`usable` and :func:`discharge_rows` read and ``more``.
+
+    They are read several times, so they are stored, which harmonizes them once.
+    """
+    kinds = (F.col("parameter") == "nitrate") | (F.col("characteristic") == STREAM_DISCHARGE)
+    return cut_lineage(harmonized.where(kinds).select(
+        "site_id", "start_date", "characteristic", "value", "unit", "parameter", "flag_missing_result", *more))
+
+
 def nearest_discharge_site(harmonized: DataFrame, stations: DataFrame) -> DataFrame:
     """For each site with usable nitrate results but no discharge of its own, the nearest site that measures discharge.
 
     Sites without a usable position are left out on both sides. Records are reduced to one row per site first.
     """
-    nitrate = F.col("parameter") == "nitrate"
-    sites = cut_lineage(usable(harmonized).where(nitrate).select("site_id", F.lit(False).alias("flow")).unionByName(
-        discharge_rows(harmonized).select("site_id", F.lit(True).alias("flow"))).groupBy("site_id").agg(F.max("flow").alias("flow")))
+    nitrate, records = F.col("parameter") == "nitrate", _stored_records(harmonized)
+    sites = usable(records).where(nitrate).select("site_id", F.lit(False).alias("flow")).unionByName(
+        discharge_rows(records).select("site_id", F.lit(True).alias("flow"))).groupBy("site_id").agg(F.max("flow").alias("flow"))
     placed = cut_lineage(site_positions(stations).join(sites, "site_id"))
     return nearest_points(placed.where("not flow"), placed.where("flow"))
 
@@ -284,13 +294,9 @@ def nitrate_with_discharge(harmonized: DataFrame) -> DataFrame:
     """Each usable nitrate result with the discharge of its site's nearest day of measurement; of two
     equally near days the earlier.
 
-    The search for the nearest day runs over days, not records, so a busy site stays small. The records are read three
-    times, so they are stored first, which harmonizes them once.
+    The search for the nearest day runs over days, not records, so a busy site stays small.
     """
-    kinds = (F.col("parameter") == "nitrate") | (F.col("characteristic") == STREAM_DISCHARGE)
-    records = cut_lineage(harmonized.where(kinds).select(
-        "result_id", "site_id", "start_date", "characteristic", "value", "unit", "loaded_at", "parameter", "flag_missing_result"
-    ))
+    records = _stored_records(harmonized, "result_id", "loaded_at")
     nitrate = usable(records).where(F.col("parameter") == "nitrate").select(
         "result_id", "site_id", F.col("sample_date").alias("start_date"), "characteristic", "value", "unit", "loaded_at"
     )

@@ -160,8 +160,7 @@ def nitrate_with_discharge(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_discharge_site(spark: SparkSession, base: str) -> DataFrame:
     """The nearest site with discharge for each nitrate site that has none, as load estimates need."""
-    table = harmonize(inputs.all_results(spark, base), inputs.crosswalk(spark, base), ["nitrate"])
-    return stats.nearest_discharge_site(table, inputs.stations(spark, base))
+    return stats.nearest_discharge_site(_nitrate_and_discharge(spark, base), inputs.stations(spark, base))
 
 
 def nondetect_site_medians(spark: SparkSession, base: str) -> DataFrame:

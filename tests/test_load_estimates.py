@@ -28,6 +28,8 @@ def made_up(spark, base, tmp_path_factory):
     given = {**{c: F.col(c) for c in made.columns}, "loaded_at": F.lit(datetime.datetime(2024, 1, 1))}
     made.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in results.schema]).write.parquet(f"{folder}/wq_results.parquet")
     inputs.crosswalk(spark, base).write.parquet(f"{folder}/param_crosswalk.parquet")
+    places = [("a", 10.0, 50.0), ("b", 11.0, 50.0), ("c", 12.0, 50.0), ("unused", 11.0, 50.0)]
+    spark.createDataFrame([(*p, "WGS84") for p in places], "site_id string, lon double, lat double, datum string").write.parquet(f"{folder}/wq_stations.parquet")
     return folder
 
 
@@ -43,8 +45,9 @@ def _scans_of(monkeypatch, job, spark, base) -> int:
     return _scans(job(spark, base)) + sum(stored)
 
 
-def test_results_are_harmonized_once_for_nitrate_and_discharge(spark, base, monkeypatch):
-    assert _scans_of(monkeypatch, analysis.nitrate_with_discharge, spark, base) == _scans(inputs.harmonized(spark, base))
+@pytest.mark.parametrize("job", [analysis.nitrate_with_discharge, analysis.nearest_discharge_site])
+def test_results_are_harmonized_once_for_nitrate_and_discharge(spark, base, monkeypatch, job):
+    assert _scans_of(monkeypatch, job, spark, base) == _scans(inputs.harmonized(spark, base))
 
 
 def test_odd_results_with_discharge(spark, made_up):
@@ -53,3 +56,7 @@ def test_odd_results_with_discharge(spark, made_up):
         "n1": ("a", 2.0, "mg/l", "2020-01-03", 25.0, -2), "n2": ("a", 0.5, "mg/L", "2020-01-03", 25.0, -2),
         "n3": ("b", 3.0, "mg/l", "None", None, None), "n4": (None, 4.0, "mg/l", "None", None, None),
     }
+
+
+def test_odd_results_and_the_nearest_site_with_discharge(spark, made_up):
+    assert [(r.site_id, r.nearest_site_id) for r in analysis.nearest_discharge_site(spark, made_up).collect()] == [("b", "a")]
