harmonize_records: look for blank markers once

Symptom: Harmonizing took most of the CPU time of the query, far more than reading and writing the same rows.
Evidence: The plan replaced blank markers in every text column before copies are removed, and again when columns are formatted. On 3 million results, harmonizing without the second pass took 46 to 53 CPU seconds instead of 113 to 115, in one session and with nothing written.
Fix: Formatting no longer looks for markers that are null already.
Effect: at 1 GB of input CPU 1402 -> 1020 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7236 -> 4521 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 21.87 -> 21.87 GB, longest task 81 -> 34 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1510 -> 1086 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 82 -> 45 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -153,7 +153,8 @@ def harmonize(
 
     # Formatting keeps every text, so rows are copies after it just if they are once blanks are null: the
     # work on numbers, parameters and flags is left to the rows that stay.
-    formatted = format_columns(results) if keep_duplicates else unsigned_zeros(format_columns(exact_dedup(null_blanks(results))))
+    # They stay null, so formatting needn't look for blanks again.
+    formatted = format_columns(results) if keep_duplicates else unsigned_zeros(format_columns(exact_dedup(null_blanks(results)), markers=[]))
     mapped = map_parameters(formatted, crosswalk, list(groups) if groups is not None else None)
     flagged = flag_missing_results(mapped, comment_phrases)
     deduped = flag_duplicates(flagged, counted=formatted) if keep_duplicates else flagged

@@ -97,6 +97,13 @@ def test_harmonization_runs_without_python_and_broadcasts_the_crosswalk(spark, b
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
 
 
+def test_harmonization_looks_for_blank_markers_once(spark, base):
+    h = hz.harmonize(read_table(spark, base, "wq_results"), read_table(spark, base, "param_crosswalk"), GROUPS)
+    plan = h._jdf.queryExecution().optimizedPlan().toString()
+    # Once where rows are read that may be copies, and once where the others are.
+    assert plan.count("CASE WHEN org_id#") == 2
+
+
 def test_results_are_counted_before_they_meet_the_stations(spark, base):
     plan = download.inventory_counts(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     # The plan is a tree printed from the top: what comes later runs earlier.
